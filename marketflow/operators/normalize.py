@@ -100,49 +100,76 @@ def _measure_columns(texts: dict[N.Measure, Column | None]) -> tuple[list[Column
     return cols, overflow
 
 
-def normalize_json(df: DataFrame, item: str, fields: FieldMap, batch_ts) -> DataFrame:
-    """Add the common-quote columns to rows holding a JSON record as variant ``item``."""
+_EXPRESSIONS: dict[tuple, list[list[Column]]] = {}
+
+
+def _json_stages(item: str, fields: FieldMap) -> list[list[Column]]:
+    """The normalizer's projections for one field map, in three stages.
+
+    The first stage pulls each field out of the variant once; the later ones
+    work on those columns.  The run clock is read from column ``_batch_ts``,
+    so the expressions depend only on the field map and are built once per
+    Spark context.
+    """
     v = F.col(item)
-    batch = as_timestamp(batch_ts)
-    symbol_v, name_v = J.field(v, fields.symbol), J.field(v, fields.name)
-    identity = T.identity_reason_json(symbol_v, name_v)
-    symbol = T.canonical_symbol(J.string_field(v, fields.symbol))
-    name = T.canonical_name(J.string_field(v, fields.name))
 
-    def text(path):
-        return None if path is None else N.decimal_text_from_variant(J.field(v, path))
+    def sub(path):
+        return J.field(v, path) if path else F.lit(None).cast("variant")
 
-    measures, overflow = _measure_columns(
-        {
-            N.PRICE: text(fields.price),
-            N.MARKET_CAP: text(fields.market_cap),
-            N.VOLUME: text(fields.volume),
-            N.CHANGE: text(fields.change),
-        }
-    )
-    event_ts = (
-        times.parse_event_time(J.field(v, fields.last_updated))
-        if fields.last_updated
-        else F.lit(None).cast("timestamp")
-    )
-    staged = df.select(
-        "*",
+    first = [
         J.scalar_text(v, fields.provider_id).alias("provider_id"),
-        symbol.alias("symbol"),
-        name.alias("name"),
+        sub(fields.symbol).alias("_symbol_v"),
+        sub(fields.name).alias("_name_v"),
+        sub(fields.last_updated).alias("_updated_v"),
+    ]
+    texts = {}
+    for m, path in (
+        (N.PRICE, fields.price), (N.MARKET_CAP, fields.market_cap),
+        (N.VOLUME, fields.volume), (N.CHANGE, fields.change),
+    ):
+        if path:
+            first.append(N.decimal_text_from_variant(J.field(v, path)).alias(f"_{m.column}_text"))
+            texts[m] = F.col(f"_{m.column}_text")
+    measures, overflow = _measure_columns(texts)
+    symbol_v, name_v = F.col("_symbol_v"), F.col("_name_v")
+
+    def as_string(c):
+        return F.when(J.kind(c) == "STRING", F.try_variant_get(c, "$", "string"))
+
+    second = [
+        T.canonical_symbol(as_string(symbol_v)).alias("symbol"),
+        T.canonical_name(as_string(name_v)).alias("name"),
         *measures,
-        event_ts.alias("event_ts"),
-        identity.alias("identity_reason"),
+        times.parse_event_time(F.col("_updated_v")).alias("event_ts"),
+        T.identity_reason_json(symbol_v, name_v).alias("identity_reason"),
         overflow.alias("_overflow"),
-    )
-    return staged.select(
-        *[c for c in staged.columns if c not in ("_overflow",)],
-        times.fill_timestamp(F.col("event_ts"), batch).alias("timestamp"),
+    ]
+    third = [
+        times.fill_timestamp(F.col("event_ts"), F.col("_batch_ts")).alias("timestamp"),
         F.col("event_ts").isNull().alias("stamped"),
         _reject(F.col("identity_reason"), F.col("symbol"), F.col("name"), F.col("_overflow")).alias(
             "reject_reason"
         ),
-    ).select(*[c for c in df.columns], *NORMALIZED)
+    ]
+    return [first, second, third]
+
+
+def _context_key() -> str:
+    from pyspark import SparkContext
+
+    sc = SparkContext._active_spark_context
+    return sc.applicationId if sc is not None else ""
+
+
+def normalize_json(df: DataFrame, item: str, fields: FieldMap, batch_ts) -> DataFrame:
+    """Add the common-quote columns to rows holding a JSON record as variant ``item``."""
+    key = (_context_key(), item, fields)
+    if key not in _EXPRESSIONS:
+        _EXPRESSIONS[key] = _json_stages(item, fields)
+    first, second, third = _EXPRESSIONS[key]
+    staged = df.withColumn("_batch_ts", as_timestamp(batch_ts)).select("*", *first)
+    staged = staged.select("*", *second).select("*", *third)
+    return staged.select(*df.columns, *NORMALIZED)
 
 
 def normalize_text(df: DataFrame, batch_ts) -> DataFrame:

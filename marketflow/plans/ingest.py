@@ -180,7 +180,7 @@ def ingest_source(wh: Warehouse, tables, feed: Feed, batch_ts, *, run_id: int |
         _advance(wh, feed, rid, new_mark, checkpoints, clock)
         hook("etl_checkpoints")
         return RunResult(feed.source, rid, R.SUCCESS, n, v, None, old_mark, new_mark)
-    except _Crash:
+    except Crash:
         raise
     except Exception as exc:  # the run is recorded as failed and the cycle goes on
         message = f"{type(exc).__name__}: {exc}"[:MAX_ERROR]
@@ -188,11 +188,8 @@ def ingest_source(wh: Warehouse, tables, feed: Feed, batch_ts, *, run_id: int |
         return RunResult(feed.source, rid, R.FAILED, 0, 0, message, old_mark, old_mark)
 
 
-class _Crash(BaseException):
-    """Raised by test hooks to stop a run the way a lost driver would: nothing more is written."""
-
-
-Crash = _Crash
+class Crash(Exception):
+    """Raised from a hook to stop a run the way a lost driver would: nothing more is written."""
 
 
 def _finish(wh, rid, feed, batch, clock, status, n, v, error=None) -> None:

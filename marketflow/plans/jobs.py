@@ -684,3 +684,21 @@ def join_catalog_tickers(spark: SparkSession, folder: str, n: int = 100) -> Data
 
 def csv_row_ids(spark: SparkSession, folder: str) -> DataFrame:
     return CSV.csv_row_ids(landing(spark, folder).table("csv_drops"))
+
+
+# ------------------------------------------------------------------ streaming
+def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each feed as its own stream, run once to the end of its input; the facts the streams wrote."""
+    from marketflow.streaming import ingest_stream as S
+
+    wh = warehouse(spark, folder, "stream-ingest")
+    S.run_streams(spark, wh, folder)
+    return S.stream_facts(wh)
+
+
+def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The records the streams drop as late: event time at or before the mark in force."""
+    from marketflow.streaming import ingest_stream as S
+
+    _ready(spark)
+    return S.late_records(spark, folder)
