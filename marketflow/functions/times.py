@@ -29,35 +29,25 @@ END_EPOCH_SECONDS = 253402300800
 MICROS_PER_SECOND = 1_000_000
 
 
+# Every accepted spelling is rewritten to this one before a single strict parse.
+CANONICAL_PATTERN = "yyyy-MM-dd'T'HH:mm[:ss[.SSSSSS]]XXX"
+
+
 def _iso_text_to_timestamp(s: Column) -> Column:
+    """Accepted ISO text to an instant: gate by pattern, rewrite to one form, parse once.
+
+    The compact form gets its separators, a space becomes 'T', a bare date
+    becomes midnight and zone-less text gets 'Z', so the parse never depends
+    on the session time zone.  The strict parser rejects impossible dates,
+    hour 24, second 60, year 0 and offsets beyond 18 hours.
+    """
     iso = F.coalesce(s.rlike(ISO_TIME), F.lit(False))
     compact = F.coalesce(s.rlike(COMPACT_TIME), F.lit(False))
-
-    def part(i: int, j: int | None = None) -> Column:
-        if j is None:
-            return F.regexp_extract(s, ISO_TIME, i)
-        return F.when(iso, F.regexp_extract(s, ISO_TIME, i)).otherwise(
-            F.regexp_extract(s, COMPACT_TIME, j)
-        )
-
-    def or_zero(c: Column) -> Column:
-        return F.when(c == "", F.lit("00")).otherwise(c)
-
-    year = part(1, 1).cast("int")
-    month = part(2, 2).cast("int")
-    day = part(3, 3).cast("int")
-    hour = or_zero(part(4, 4)).cast("int")
-    minute = or_zero(part(5, 5)).cast("int")
-    second_text = or_zero(part(6, 6))
-    fraction = F.when(iso, F.rpad(F.regexp_extract(s, ISO_TIME, 7), 6, "0")).otherwise("000000")
-    seconds = F.concat(second_text, F.lit("."), fraction).cast(DecimalType(8, 6))
-    zone_text = F.when(iso, F.regexp_extract(s, ISO_TIME, 8)).otherwise(F.lit(""))
-    zone = F.when(zone_text.isin("", "Z"), F.lit("UTC")).otherwise(zone_text)
-    offset_ok = (zone == "UTC") | (F.substring(zone_text, 2, 2).cast("int") <= 18)
-    usable = (iso | compact) & (year >= 1) & (second_text.cast("int") <= 59) & offset_ok
-    return F.when(
-        usable, F.try_make_timestamp(year, month, day, hour, minute, seconds, zone)
-    )
+    t = F.when(compact, F.regexp_replace(s, COMPACT_TIME, "$1-$2-$3T$4:$5:$6")).otherwise(s)
+    t = F.regexp_replace(t, r"^(\d{4}-\d{2}-\d{2}) ", "$1T")
+    t = F.when(F.length(t) == 10, F.concat(t, F.lit("T00:00"))).otherwise(t)
+    t = F.when(t.rlike(r"(Z|[+-]\d{2}:\d{2})$"), t).otherwise(F.concat(t, F.lit("Z")))
+    return F.when(iso | compact, F.try_to_timestamp(t, F.lit(CANONICAL_PATTERN)))
 
 
 def _epoch_text_to_timestamp(number_text: Column) -> Column:
