@@ -13,6 +13,7 @@ of the same source.
 
 from __future__ import annotations
 
+import tempfile
 import time
 import uuid
 
@@ -51,6 +52,11 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and spark.sparkContext.master.startswith("local"):
+        # A local session has one machine, so a folder of its own is shared by
+        # every task; it becomes the session's checkpoint folder as well.
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marketflow-"))
+        base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError("spark.checkpoint.dir must name a folder shared by the cluster")
     return f"{base.rstrip('/')}/marketflow/{purpose}-{uuid.uuid4().hex}"
