@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -46,22 +48,46 @@ def boolean_field(v: Column, path: str) -> Column:
     return F.when(kind(sub) == "BOOLEAN", F.try_variant_get(sub, "$", "boolean"))
 
 
-def scalar_text(v: Column, path: str) -> Column:
+def scalar_text(v: Column, path: str, text: Column | None = None) -> Column:
     """A leaf value as text: a string's contents, a number's digits, true or false.
 
     Null when the path is missing at any level, passes through a non-object,
     or ends at null, an object or an array.  Numbers are rendered from the
-    variant's own decimal, so they are never rounded through a double.
+    variant's own decimal, so they are never rounded through a double; given
+    the JSON ``text`` the variant was parsed from, they keep their written form
+    as well (trailing zeros, exponent), see ``written_number``.
     """
     sub = field(v, path)
     rendered = F.to_json(sub)
+    number = rendered
+    if text is not None:
+        number = F.coalesce(written_number(text, path, sub), rendered)
     return (
         F.when(rendered.startswith('"'), F.try_variant_get(sub, "$", "string"))
         .when(rendered.isin("true", "false"), rendered)
-        .when(rendered.rlike(JSON_NUMBER), rendered)
+        .when(rendered.rlike(JSON_NUMBER), number)
     )
 
 
+# A JSON number token, as it may be written.
+_NUMBER_TOKEN = r"-?\d+(?:\.\d+)?(?:[eE][+-]?\d+)?"
+
+
+def written_number(text: Column, path: str, value: Column) -> Column:
+    """The number at ``path`` exactly as written in the JSON ``text``.
+
+    A variant keeps a number's value, not its spelling (``-1.0`` comes back as
+    ``-1``).  The candidates are the number tokens written after the path's
+    last key; the first one equal in value to the parsed ``value`` is the
+    written form.  Null when none is (the caller then falls back to the value).
+    """
+    key = re.escape(path.rsplit(".", 1)[-1])
+    tokens = F.regexp_extract_all(text, F.lit(rf'"{key}"\s*:\s*({_NUMBER_TOKEN})'), F.lit(1))
+    target = F.try_variant_get(value, "$", "double")
+    same = F.filter(tokens, lambda t: t.try_cast("double") == target)
+    return F.get(same, 0)
+
+
 def raw_text(v: Column, path: str) -> Column:
     """The value at ``path`` as JSON text, null when the key is absent."""
     return F.to_json(field(v, path))

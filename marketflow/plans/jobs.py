@@ -180,13 +180,14 @@ def align_time_zones(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extract_json_fields(spark: SparkSession, folder: str) -> DataFrame:
-    b = F.col("body")
-    return _bodies(spark, folder).select(
+    b, text = F.col("body"), F.col("body_text")
+    bodies = C.ticker_bodies(landing(spark, folder).table("paprika_tickers"), keep_text=True)
+    return bodies.select(
         "response_id",
-        J.scalar_text(b, "$.quotes.USD.price").alias("price"),
-        J.scalar_text(b, "$.quotes.USD.market_cap").alias("market_cap"),
-        J.scalar_text(b, "$.quotes.USD.volume_24h").alias("volume_24h"),
-        J.scalar_text(b, "$.quotes.USD.percent_change_24h").alias("percent_change_24h"),
+        *[
+            J.scalar_text(b, f"$.quotes.USD.{k}", text).alias(k)
+            for k in ("price", "market_cap", "volume_24h", "percent_change_24h")
+        ],
     )
 
 

@@ -40,10 +40,16 @@ def catalog_head(catalog: DataFrame, n: int = 100) -> DataFrame:
     )
 
 
-def ticker_bodies(tickers: DataFrame) -> DataFrame:
-    """Tickers whose body is a JSON object with at least one field, body kept as a variant."""
+def ticker_bodies(tickers: DataFrame, keep_text: bool = False) -> DataFrame:
+    """Tickers whose body is a JSON object with at least one field, body kept as a variant.
+
+    With ``keep_text`` the body as landed is kept too, as ``body_text``.
+    """
+    text = [F.col("body").alias("body_text")] if keep_text else []
     return (
-        tickers.select("response_id", "poll", "coin_ref", "fetched_at", F.try_parse_json("body").alias("body"))
+        tickers.select(
+            "response_id", "poll", "coin_ref", "fetched_at", F.try_parse_json("body").alias("body"), *text
+        )
         .where(J.is_nonempty_object(F.col("body")))
     )
 

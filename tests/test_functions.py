@@ -151,6 +151,20 @@ def test_scalar_text_keeps_written_digits(spark):
     }
 
 
+def test_scalar_text_keeps_the_written_spelling_of_numbers(spark):
+    body = (
+        '{"price": 7, "quotes": {"USD": {"price": -1.0, "market_cap": 1e-7, "volume_24h": 2.50E+3,'
+        ' "percent_change_24h": 12345678901234567890.123456789012345678}}}'
+    )
+    df = spark.createDataFrame([(body,)], "j string").select("j", F.try_parse_json("j").alias("v"))
+    keys = ("price", "market_cap", "volume_24h", "percent_change_24h")
+    row = df.select(*[J.scalar_text(F.col("v"), f"$.quotes.USD.{k}", F.col("j")).alias(k) for k in keys]).first()
+    assert row.asDict() == {
+        "price": "-1.0", "market_cap": "1e-7", "volume_24h": "2.50E+3",
+        "percent_change_24h": "12345678901234567890.123456789012345678",
+    }
+
+
 def test_object_text_keeps_nulls_and_order(spark):
     import json
 
