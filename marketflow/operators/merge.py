@@ -54,12 +54,11 @@ def resolve_coin_ids(quotes: DataFrame, coins: DataFrame) -> DataFrame:
     )
 
 
-def stored_keys_near(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """The stored fact keys that could collide with the batch.
+def batch_span(batch: DataFrame):
+    """(sources, first, last): the batch's sources and quote-time range, or None when empty.
 
-    The stored table is pruned to the batch's sources and time span (literals,
-    so Parquet filters and partition pruning apply), then semi-joined with the
-    batch keys; at scale the huge side is scanned once and never shuffled whole.
+    One small aggregate; the values become literals, so filters built from
+    them reach the Parquet reader and partition pruning.
     """
     span = batch.agg(
         F.unix_micros(F.min("timestamp")).alias("lo"),
@@ -67,11 +66,26 @@ def stored_keys_near(stored: DataFrame, batch: DataFrame) -> DataFrame:
         F.collect_set("source").alias("sources"),
     ).first()
     if span is None or span["lo"] is None:
+        return None
+    return sorted(span["sources"]), utc_from_micros(span["lo"]), utc_from_micros(span["hi"])
+
+
+def stored_keys_near(stored: DataFrame, batch: DataFrame, span=None) -> DataFrame:
+    """The stored fact keys that could collide with the batch.
+
+    The stored table is pruned to the batch's sources and time span (literals,
+    so Parquet filters and partition pruning apply), then semi-joined with the
+    batch keys; at scale the huge side is scanned once and never shuffled whole.
+    ``span`` is ``batch_span(batch)`` when the caller already has it.
+    """
+    span = span if span is not None else batch_span(batch)
+    if span is None:
         return stored.select(*KEY).limit(0)
+    sources, first, last = span
     near = stored.where(
-        F.col("source").isin(*span["sources"])
-        & (F.col("timestamp") >= as_timestamp(utc_from_micros(span["lo"])))
-        & (F.col("timestamp") <= as_timestamp(utc_from_micros(span["hi"])))
+        F.col("source").isin(*sources)
+        & (F.col("timestamp") >= as_timestamp(first))
+        & (F.col("timestamp") <= as_timestamp(last))
     )
     return near.join(batch.select(*KEY).distinct(), KEY, "left_semi")
 

@@ -35,7 +35,7 @@ from marketflow.operators import merge as M
 from marketflow.operators import runs as R
 from marketflow.operators.normalize import as_timestamp
 from marketflow.plans.feeds import DEFAULT_FEEDS, FILE_GATE, RECORD_GATE, Feed
-from marketflow.sources.tables import Warehouse, read_parquet
+from marketflow.sources.tables import DAY, Warehouse, read_parquet
 
 MAX_ERROR = 4000
 
@@ -103,9 +103,11 @@ def _new_mark(feed: Feed, old_mark, batch_ts, files_read: int | None, max_event_
 
 
 def _write_facts(wh: Warehouse, valid: DataFrame, batch_ts, run_id: int, hook) -> None:
+    span = M.batch_span(valid)
     for table, id_col, with_change in (("market_data", "quote_id", True), ("prices", "price_id", False)):
-        stored = wh.facts(table)
-        near = M.stored_keys_near(stored, valid)
+        # Only the stored facts of the batch's sources and days can collide with it.
+        stored = wh.facts(table, span=span) if span is not None else wh.facts(table)
+        near = M.stored_keys_near(stored, valid, span)
         fresh = M.new_facts(valid, near, batch_ts, with_change=with_change)
         key_id = ids.long_id(F.lit(table), F.col("coin_id"), F.unix_micros("timestamp"), F.col("source"))
         cols = [f.name for f in schemas.STORED[table].fields]
@@ -158,8 +160,10 @@ def ingest_source(wh: Warehouse, tables, feed: Feed, batch_ts, *, run_id: int |
         )
         done = wh.appended("raw_records", schemas.RAW_RECORDS)
         if done is not None:
+            # The run's raw rows all sit in its own ingest day's partitions.
+            mine = done.where((F.col("run_id") == rid) & (F.col(DAY) == F.lit(batch.date())))
             raw = raw.join(
-                done.where(F.col("run_id") == rid).select("source", "batch_id", "page", "pos"),
+                mine.select("source", "batch_id", "page", "pos"),
                 ["source", "batch_id", "page", "pos"],
                 "left_anti",
             )

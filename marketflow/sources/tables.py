@@ -16,23 +16,32 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
+from datetime import timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from marketflow import schemas
 
-# Where the appended part of each table lives, and how it is partitioned.
+# How the appended part of each large table is partitioned: by source, then by
+# the UTC day of its time column, so a run reads back only the days it touches.
 PARTITIONING = {
-    "market_data": ("source",),
-    "prices": ("source",),
-    "raw_records": ("source",),
+    "market_data": ("source", "day"),
+    "prices": ("source", "day"),
+    "raw_records": ("source", "day"),
 }
+DAY_OF = {"market_data": "timestamp", "prices": "timestamp", "raw_records": "ingested_at"}
+DAY = "day"
 COMMIT = "_commit"
 
 
+def utc_day(ts: Column) -> Column:
+    """The UTC calendar day of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
+
+
 def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
     """Read a Parquet dataset with a declared schema; None if the path does not exist."""
     try:
@@ -95,7 +104,10 @@ class Warehouse:
     # ----------------------------------------------------------------- writes
     def append(self, name: str, df: DataFrame) -> None:
         """Append rows to a table; one write per table per batch."""
-        writer = df.withColumn(COMMIT, F.lit(time.time_ns() // 1000)).write.mode("append")
+        df = df.withColumn(COMMIT, F.lit(time.time_ns() // 1000))
+        if name in DAY_OF:
+            df = df.withColumn(DAY, utc_day(F.col(DAY_OF[name])))
+        writer = df.write.mode("append")
         parts = PARTITIONING.get(name)
         if parts:
             writer = writer.partitionBy(*parts)
@@ -121,7 +133,14 @@ class Warehouse:
         return created
 
     # ------------------------------------------------------------------ reads
-    def _layered(self, name: str, schema: StructType, keep: tuple[str, ...] = ()) -> DataFrame:
+    def _layered(self, name: str, schema: StructType, keep: tuple[str, ...] = (),
+                 span: tuple | None = None) -> DataFrame:
+        """Snapshot rows and appended rows as one DataFrame.
+
+        ``span`` = (sources, first, last) keeps only rows of those sources whose
+        time lies in [first, last]; on the appended part it also selects the
+        source and day partitions, so other folders are never listed or read.
+        """
         cols = [f.name for f in schema.fields]
         extra_schema = StructType(
             schema.fields
@@ -131,12 +150,16 @@ class Warehouse:
         parts = []
         seed = self._seed_part(name, schema)
         if seed is not None:
+            if span is not None:
+                seed = seed.where(_in_span(name, span))
             parts.append(
                 seed.select(*cols, *[F.lit(None).cast("bigint").alias(k) for k in keep],
                             F.lit(0).cast("bigint").alias(COMMIT))
             )
         added = self.appended(name, extra_schema)
         if added is not None:
+            if span is not None:
+                added = added.where(_in_span(name, span) & _in_days(span))
             parts.append(added.select(*cols, *keep, COMMIT))
         if not parts:
             return self.spark.createDataFrame([], extra_schema).select(*cols, *keep, COMMIT)
@@ -155,9 +178,13 @@ class Warehouse:
             return self._layered(name, schemas.RAW_RECORDS).drop(COMMIT)
         return self._layered(name, schemas.STORED[name]).drop(COMMIT)
 
-    def facts(self, name: str) -> DataFrame:
-        """``market_data`` or ``prices`` rows, with the writing run's id (null for old rows)."""
-        return self._layered(name, schemas.STORED[name], keep=("run_id",)).drop(COMMIT)
+    def facts(self, name: str, span: tuple | None = None) -> DataFrame:
+        """``market_data`` or ``prices`` rows, with the writing run's id (null for old rows).
+
+        ``span`` = (sources, first, last) restricts them to those sources and
+        quote times, pruning the appended part by partition.
+        """
+        return self._layered(name, schemas.STORED[name], keep=("run_id",), span=span).drop(COMMIT)
 
     def coins(self) -> DataFrame:
         """The coin dimension: the newest change row of each (source, symbol)."""
@@ -189,6 +216,19 @@ class Warehouse:
         return untouched.unionByName(fold_run_events(replayed.unionByName(events)))
 
 
+def _in_span(name: str, span: tuple) -> Column:
+    sources, first, last = span
+    t = F.col(DAY_OF[name])
+    return F.col("source").isin(*sources) & (t >= F.lit(first).cast("timestamp")) & (t <= F.lit(last).cast("timestamp"))
+
+
+def _in_days(span: tuple) -> Column:
+    _, first, last = span
+    return F.col(DAY).between(
+        F.lit(first.astimezone(timezone.utc).date()), F.lit(last.astimezone(timezone.utc).date())
+    )
+
+
 class Landing:
     """Landed feed tables (pages, catalog entries, tickers, CSV file versions) in one folder."""
 
