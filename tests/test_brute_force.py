@@ -204,3 +204,51 @@ def test_incremental_rules(spark, case):
         {k: (pid, BATCH_TS) for s in sources for k, _, pid in runs[s]},
         {rkey(r): (r.source_id, B.utc(r.ingested_at)) for r in jobs.land_raw(spark, folder, BATCH_TS).collect()},
     )
+
+
+RUN_COLUMNS = ("run_id", "source_name", "status", "started_at", "completed_at", "records_ingested",
+               "records_normalized", "error_message", "run_metadata")
+STATE_FIELDS = ("last_ingested_id", "last_ingested_timestamp", "last_successful_timestamp", "last_run_id",
+                "checkpoint_data")
+
+
+def run_row(r: dict):
+    return tuple(B.utc(r[c]) if c in ("started_at", "completed_at") else r[c] for c in RUN_COLUMNS)
+
+
+def state_row(s: dict):
+    return (s["version"], s["last_ingested_id"], B.utc(s["last_ingested_timestamp"]),
+            B.utc(s["last_successful_timestamp"]), s["last_run_id"], s["checkpoint_data"], B.utc(s["updated_at"]))
+
+
+def test_run_rules(spark, case):
+    folder, t = case
+    swept, ledger = {}, {}
+    for r in t.read("etl_runs"):
+        s = dict(r)
+        if (s["status"] or "").strip().upper() == "RUNNING" and s["completed_at"] is None:
+            s.update(status="FAILED", completed_at=BATCH_TS, error_message="Interrupted due to restart")
+        swept[r["run_id"]] = run_row(s)
+        if r["completed_at"] is not None:
+            ok = (r["status"] or "").upper() == "SUCCESS"
+            counts = (r["records_ingested"], r["records_normalized"]) if ok else (0, 0)
+            e = dict(r, records_ingested=counts[0], records_normalized=counts[1], run_metadata=None)
+        else:
+            e = dict(r, status="RUNNING", completed_at=None, error_message=None, run_metadata=None)
+        ledger[r["run_id"]] = run_row(e)
+    same(swept, {r.run_id: run_row(r.asDict()) for r in jobs.fail_interrupted_runs(spark, folder, BATCH_TS).collect()})
+    same(ledger, {r.run_id: run_row(r.asDict()) for r in jobs.run_ledger(spark, folder).collect()})
+
+
+def test_checkpoint_patch(spark, case):
+    folder, t = case
+    state = {}
+    for c in sorted(t.read("etl_checkpoints"), key=lambda c: c["version"]):
+        s = state.setdefault(c["source_name"], {"version": 0, "updated_at": None, **dict.fromkeys(STATE_FIELDS)})
+        s["version"], s["updated_at"] = max(s["version"], c["version"]), c["updated_at"]
+        s.update({f: c[f] for f in STATE_FIELDS if c[f] is not None})
+    patched = dict(state.get("coingecko", {"version": 0, **dict.fromkeys(STATE_FIELDS)}))
+    patched.update(version=patched["version"] + 1, updated_at=BATCH_TS, last_ingested_id="page-7")
+    want = {k: state_row(v) for k, v in state.items()} | {"coingecko": state_row(patched)}
+    got = jobs.patch_checkpoints(spark, folder, "coingecko", last_ingested_id="page-7", now=BATCH_TS).collect()
+    same(want, {r.source_name: state_row(r.asDict()) for r in got})
