@@ -54,18 +54,26 @@ def reconcile_fact_tables(market_data: DataFrame, prices: DataFrame) -> DataFram
 
 
 def _violations(df: DataFrame, table: str, checks: list[tuple[str, Column]]) -> DataFrame:
+    """One (table, row, reason) per check a row fails, all checks in a single pass over ``df``."""
     row_id = F.col(df.columns[0]).cast("string")
-    parts = [
-        df.where(cond).select(F.lit(table).alias("table_name"), row_id.alias("row_id"), F.lit(reason).alias("reason"))
-        for reason, cond in checks
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    reasons = F.filter(
+        F.array(*[F.when(cond, F.lit(reason)) for reason, cond in checks]), lambda r: r.isNotNull()
+    )
+    return df.select(
+        F.lit(table).alias("table_name"), row_id.alias("row_id"), F.explode(reasons).alias("reason")
+    )
 
 
 def _null_any(cols: list[str]) -> Column:
     return reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols])
 
 
+def _with_known(df: DataFrame, ref: str, ids: DataFrame, id_col: str) -> DataFrame:
+    """``df`` with ``_known``: whether its non-null ``ref`` occurs in ``ids`` (distinct, small)."""
+    known = ids.select(F.col(id_col).alias(ref)).distinct().withColumn("_known", F.lit(True))
+    return df.join(known, ref, "left").withColumn("_known", F.coalesce("_known", F.lit(False)))
+
+
 def _duplicated(df: DataFrame, key: list[str], table: str) -> DataFrame:
     id_col = df.columns[0]
     dup = df.groupBy(*key).count().where(F.col("count") > 1).select(*key)
@@ -81,10 +89,11 @@ def check_constraints(coins: DataFrame, market_data: DataFrame, prices: DataFram
 
     Reasons: required_null, too_long (characters, not bytes), orphan (a fact
     whose coin is missing, a checkpoint whose run is missing) and
-    duplicate_key (every row of a repeated natural key).
+    duplicate_key (every row of a repeated natural key).  Row-level checks and
+    the orphan lookup share one pass over each table; the lookup side (coin or
+    run ids) is a distinct key set that Catalyst broadcasts when it is small.
+    Duplicates need a count per key first, then a semi-join back.
     """
-    coin_ids = coins.select("coin_id").distinct()
-    run_ids = runs.select(F.col("run_id").alias("last_run_id")).distinct()
     out = [
         _violations(
             coins,
@@ -101,41 +110,34 @@ def check_constraints(coins: DataFrame, market_data: DataFrame, prices: DataFram
         _duplicated(coins, ["symbol", "source"], "coins"),
     ]
     for name, facts in (("market_data", market_data), ("prices", prices)):
+        id_col = facts.columns[0]
+        looked_up = _with_known(
+            facts.select(id_col, "coin_id", "price_usd", "timestamp", "source"), "coin_id", coins, "coin_id"
+        )
         out.append(
             _violations(
-                facts,
+                looked_up.select(id_col, *[c for c in looked_up.columns if c != id_col]),
                 name,
                 [
                     ("required_null", _null_any(["coin_id", "price_usd", "timestamp", "source"])),
                     ("too_long", F.length("source") > SOURCE_MAX),
+                    ("orphan", F.col("coin_id").isNotNull() & ~F.col("_known")),
                 ],
             )
         )
-        orphans = facts.where(F.col("coin_id").isNotNull()).join(coin_ids, "coin_id", "left_anti")
-        out.append(
-            orphans.select(
-                F.lit(name).alias("table_name"), F.col(facts.columns[0]).cast("string").alias("row_id"),
-                F.lit("orphan").alias("reason"),
-            )
-        )
         out.append(_duplicated(facts, KEY, name))
+    looked_up = _with_known(checkpoints, "last_run_id", runs, "run_id")
     out.append(
         _violations(
-            checkpoints,
+            looked_up.select("patch_id", *[c for c in looked_up.columns if c != "patch_id"]),
             "etl_checkpoints",
             [
                 ("required_null", F.col("source_name").isNull()),
                 ("too_long", F.length("source_name") > SOURCE_MAX),
+                ("orphan", F.col("last_run_id").isNotNull() & ~F.col("_known")),
             ],
         )
     )
-    orphan_cp = checkpoints.where(F.col("last_run_id").isNotNull()).join(run_ids, "last_run_id", "left_anti")
-    out.append(
-        orphan_cp.select(
-            F.lit("etl_checkpoints").alias("table_name"), F.col("patch_id").cast("string").alias("row_id"),
-            F.lit("orphan").alias("reason"),
-        )
-    )
     return reduce(DataFrame.unionByName, out).distinct()
 
 
