@@ -370,9 +370,20 @@ def marks(t: Tables) -> dict:
     return out
 
 
-def gated_records(t: Tables) -> dict:
-    """source -> [(landed key, Quote, provider id)] as one incremental run takes them."""
-    mk = marks(t)
+def _id_text(record):
+    """A record's own id field as text (a number keeps its digits), else None."""
+    v = record.get("id")
+    return v if isinstance(v, str) else None
+
+
+def gated_records(t: Tables, use_marks: bool = True) -> dict:
+    """source -> [(landed key, Quote, provider id, record id)] as one incremental run takes them.
+
+    The provider id is what the raw table keeps (the coin_ref for tickers);
+    the record id is the id field of the record itself.  Without
+    ``use_marks`` no record is dropped as old.
+    """
+    mk = marks(t) if use_marks else {}
 
     def new(source, ev):
         m = mk.get(source)
@@ -387,25 +398,24 @@ def gated_records(t: Tables) -> dict:
     for poll, page, pos, e in t.items:
         q = t.quotes[("coingecko", poll, page, pos)]
         if page <= 3 and page < stop.get(poll, 1 << 30) and new("coingecko", q.event_ts):
-            pid = e.get("id")
-            gecko.append((("coingecko", poll, page, pos), q, pid if isinstance(pid, str) else None))
+            gecko.append((("coingecko", poll, page, pos), q, _id_text(e), _id_text(e)))
     by_ref = {}
-    for row, _ in t.tickers:
-        by_ref.setdefault((row["poll"], row["coin_ref"]), []).append(row)
+    for row, body in t.tickers:
+        by_ref.setdefault((row["poll"], row["coin_ref"]), []).append((row, body))
     paprika = []
-    for c in t.read("paprika_catalog"):
+    for c in sorted(t.read("paprika_catalog"), key=lambda c: (c["poll"], c["pos"])):
         entry, ok = loads(c["entry"])
         ref = entry.get("id") if ok and isinstance(entry, dict) and is_text(entry.get("id")) else None
         if c["pos"] >= 100 or ref is None:
             continue
-        for row in by_ref.get((c["poll"], ref), []):
+        for row, body in sorted(by_ref.get((c["poll"], ref), []), key=lambda rb: rb[0]["response_id"]):
             q = t.quotes[("coinpaprika", row["poll"], 0, row["response_id"])]
             if new("coinpaprika", q.event_ts):
-                paprika.append((("coinpaprika", c["poll"], 0, c["pos"]), q, row["coin_ref"]))
+                paprika.append((("coinpaprika", c["poll"], 0, c["pos"]), q, row["coin_ref"], _id_text(body)))
     cm = mk.get("csv")
     files = {d["file_id"] for d in t.read("csv_drops") if cm is None or utc(d["modified_at"]) > cm}
     rows = [
-        (("csv", f, 0, n), t.quotes[("csv", f, 0, n)], csv_row_id(h, x, n))
-        for f, _, n, h, x in t.csv_rows if f in files
+        (("csv", f, 0, n), t.quotes[("csv", f, 0, n)], csv_row_id(h, x, n), None)
+        for f, _, n, h, x in sorted(t.csv_rows, key=lambda r: (r[1], r[0], r[2])) if f in files
     ]
     return {"coingecko": gecko, "coinpaprika": paprika, "csv": rows, "_files": len(files)}

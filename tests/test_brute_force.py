@@ -191,18 +191,19 @@ def test_incremental_rules(spark, case):
         return q.reject_reason is None and q.price is not None
 
     same(
-        {s: (len(runs[s]), sum(valid(q) for _, q, _ in runs[s])) for s in sources},
+        {s: (len(runs[s]), sum(valid(q) for _, q, _, _ in runs[s])) for s in sources},
         {r.source: (r.ingested, r.normalized) for r in jobs.ingest_counts(spark, folder, BATCH_TS).collect()},
     )
     want = {}
     for s in ("coingecko", "coinpaprika"):
-        times = [B.utc(q.event_ts) for _, q, _ in runs[s] if valid(q) and q.event_ts is not None]
+        times = [B.utc(q.event_ts) for _, q, _, _ in runs[s] if valid(q) and q.event_ts is not None]
         want[s] = (mk.get(s), max(times) if times else mk.get(s))
     want["csv"] = (mk.get("csv"), BATCH_TS if runs["_files"] else mk.get("csv"))
     same(want, {r.source: (B.utc(r.old_mark), B.utc(r.new_mark)) for r in jobs.high_water_marks(spark, folder, BATCH_TS).collect()})
-    same(
-        {k: (pid, BATCH_TS) for s in sources for k, _, pid in runs[s]},
-        {rkey(r): (r.source_id, B.utc(r.ingested_at)) for r in jobs.land_raw(spark, folder, BATCH_TS).collect()},
+    # A coin listed twice in a poll pairs with each of its tickers at both positions, so keys may repeat.
+    landed = jobs.land_raw(spark, folder, BATCH_TS).collect()
+    assert sorted(((rkey(r), r.source_id, B.utc(r.ingested_at)) for r in landed), key=str) == sorted(
+        ((k, pid, BATCH_TS) for s in sources for k, _, pid, _ in runs[s]), key=str
     )
 
 
@@ -252,3 +253,45 @@ def test_checkpoint_patch(spark, case):
     want = {k: state_row(v) for k, v in state.items()} | {"coingecko": state_row(patched)}
     got = jobs.patch_checkpoints(spark, folder, "coingecko", last_ingested_id="page-7", now=BATCH_TS).collect()
     same(want, {r.source_name: state_row(r.asDict()) for r in got})
+
+
+@pytest.mark.parametrize("source", ["coingecko", "coinpaprika", "csv"])
+def test_one_ingest_run_appends_first_arrivals_of_new_keys(spark, case, source):
+    folder, t = case
+    stored = {(m["coin_id"], B.utc(m["timestamp"]), m["source"]) for m in t.read("market_data")}
+    want = {}
+    for _, q, _, _ in B.gated_records(t)[source]:
+        if q.reject_reason is None and q.price is not None:
+            key = (B.coin_id(source, q.symbol), B.utc(q.timestamp), source)
+            if key not in stored and key not in want:
+                want[key] = tuple(norm(m) for m in q.measures) + (BATCH_TS,)
+    job = getattr(jobs, f"ingest_{source}")
+    got = {
+        (r.coin_id, B.utc(r.timestamp), r.source): (norm(r.price_usd), norm(r.market_cap_usd), norm(r.volume_24h_usd),
+                                                  norm(r.price_change_24h), B.utc(r.created_at))
+        for r in job(spark, folder, BATCH_TS).collect()
+    }
+    same(want, got)
+
+
+def test_late_records_are_those_at_or_before_the_mark_in_force(spark, case):
+    folder, t = case
+    mk = B.marks(t)
+    want = []
+    for source in ("coingecko", "coinpaprika"):
+        by_poll = {}
+        for key, q, _, rid in B.gated_records(t, use_marks=False)[source]:
+            by_poll.setdefault(key[1], []).append((key, q, rid))
+        mark = mk.get(source)
+        for poll in sorted(by_poll):
+            best = None
+            for key, q, pid in by_poll[poll]:
+                ev = B.utc(q.event_ts)
+                if ev is not None and mark is not None and ev <= mark:
+                    want.append((key, pid, ev, mark))
+                elif q.reject_reason is None and q.price is not None and ev is not None:
+                    best = ev if best is None else max(best, ev)
+            if best is not None:
+                mark = best if mark is None else max(mark, best)
+    got = [(rkey(r), r.provider_id, B.utc(r.event_ts), B.utc(r.mark)) for r in jobs.stream_late_data(spark, folder).collect()]
+    assert sorted(got, key=str) == sorted(want, key=str)
