@@ -295,3 +295,39 @@ def test_late_records_are_those_at_or_before_the_mark_in_force(spark, case):
                 mark = best if mark is None else max(mark, best)
     got = [(rkey(r), r.provider_id, B.utc(r.event_ts), B.utc(r.mark)) for r in jobs.stream_late_data(spark, folder).collect()]
     assert sorted(got, key=str) == sorted(want, key=str)
+
+
+def test_raw_quote_search_ranks_the_newest_first_arrivals(spark, case):
+    folder, t = case
+    quotes = {k: q for k, q in B.priced(t).items() if k[0] == "coingecko"}
+    first = {}
+    for k in sorted(quotes):
+        q = quotes[k]
+        first.setdefault((q.symbol, B.utc(q.timestamp)), k)
+    names = B.last_name_per_coin(t)
+
+    def shown(d):
+        return None if d is None or d == 0 else float(d)
+
+    for s, n in (("", 50), ("a", 7)):
+        hits = [k for (symbol, _), k in first.items() if s.upper() in symbol]
+        hits.sort(key=lambda k: (-B.utc(quotes[k].timestamp).timestamp(), quotes[k].symbol, k))
+        want = []
+        for rank, k in enumerate(hits[:n], start=1):
+            q = quotes[k]
+            want.append((rank, q.symbol, names[("coingecko", q.symbol)][0], float(q.price),
+                         shown(q.measures[1]), shown(q.measures[2]), shown(q.measures[3]), B.utc(q.timestamp)))
+        got = [tuple(r)[:-1] + (B.utc(r.timestamp),) for r in jobs.raw_quote_search(spark, folder, s, n, BATCH_TS).collect()]
+        assert sorted(got) == want
+
+
+def test_a_cycle_reports_each_source_run(spark, case):
+    folder, t = case
+    runs = B.gated_records(t)
+
+    def valid(q):
+        return q.reject_reason is None and q.price is not None
+
+    want = {s: (len(runs[s]), sum(valid(q) for _, q, _, _ in runs[s]), None) for s in ("coingecko", "coinpaprika", "csv")}
+    got = {r.source: (r.ingested, r.normalized, r.error) for r in jobs.ingest_all(spark, folder, BATCH_TS).collect()}
+    same(want, got)
