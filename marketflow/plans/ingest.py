@@ -35,7 +35,7 @@ from marketflow.operators import merge as M
 from marketflow.operators import runs as R
 from marketflow.operators.normalize import as_timestamp
 from marketflow.plans.feeds import DEFAULT_FEEDS, FILE_GATE, RECORD_GATE, Feed
-from marketflow.sources.tables import DAY, Warehouse, read_parquet
+from marketflow.sources.tables import Warehouse, read_parquet
 
 MAX_ERROR = 4000
 
@@ -158,10 +158,10 @@ def ingest_source(wh: Warehouse, tables, feed: Feed, batch_ts, *, run_id: int |
             "raw_data", as_timestamp(batch).alias("ingested_at"),
             F.lit(rid).cast("bigint").alias("run_id"),
         )
-        done = wh.appended("raw_records", schemas.RAW_RECORDS)
+        # A redo finds the run's earlier raw rows in its own source and ingest-day folder.
+        done = wh.appended("raw_records", schemas.RAW_RECORDS, ([feed.source], batch, batch))
         if done is not None:
-            # The run's raw rows all sit in its own ingest day's partitions.
-            mine = done.where((F.col("run_id") == rid) & (F.col(DAY) == F.lit(batch.date())))
+            mine = done.where(F.col("run_id") == rid)
             raw = raw.join(
                 mine.select("source", "batch_id", "page", "pos"),
                 ["source", "batch_id", "page", "pos"],

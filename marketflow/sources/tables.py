@@ -16,7 +16,7 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
-from datetime import timezone
+from datetime import timedelta, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -42,10 +42,17 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
-    """Read a Parquet dataset with a declared schema; None if the path does not exist."""
+def read_parquet(spark: SparkSession, path: str, schema: StructType, base: str | None = None) -> DataFrame | None:
+    """Read a Parquet dataset with a declared schema; None if the path does not exist.
+
+    ``base`` is the table root when ``path`` names some of its partition
+    folders, so the partition columns are still read from the folder names.
+    """
+    reader = spark.read.schema(schema)
+    if base is not None:
+        reader = reader.option("basePath", base)
     try:
-        return spark.read.schema(schema).parquet(path)
+        return reader.parquet(path)
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
             return None
@@ -88,9 +95,23 @@ class Warehouse:
             return None
         return read_parquet(self.spark, f"{self.seed}/{name}.parquet", schema)
 
-    def appended(self, name: str, schema: StructType) -> DataFrame | None:
-        """Rows appended under ``root`` (with any extra columns they carry)."""
-        return read_parquet(self.spark, self.path(name), schema)
+    def appended(self, name: str, schema: StructType, span: tuple | None = None) -> DataFrame | None:
+        """Rows appended under ``root`` (with any extra columns they carry).
+
+        With ``span`` = (sources, first, last) only the source and day folders
+        in that range are listed and read, so a run's cost does not grow with
+        the history kept beside it.
+        """
+        if span is None or name not in DAY_OF:
+            return read_parquet(self.spark, self.path(name), schema)
+        sources, first, last = span
+        day, end = first.astimezone(timezone.utc).date(), last.astimezone(timezone.utc).date()
+        days = []
+        while day <= end:
+            days.append(day.isoformat())
+            day += timedelta(days=1)
+        glob = f"{self.path(name)}/source={{{','.join(sources)}}}/{DAY}={{{','.join(days)}}}"
+        return read_parquet(self.spark, glob, schema, base=self.path(name))
 
     def exists(self, name: str) -> bool:
         schema = schemas.STORED.get(name, schemas.RAW_RECORDS)
@@ -156,10 +177,10 @@ class Warehouse:
                 seed.select(*cols, *[F.lit(None).cast("bigint").alias(k) for k in keep],
                             F.lit(0).cast("bigint").alias(COMMIT))
             )
-        added = self.appended(name, extra_schema)
+        added = self.appended(name, extra_schema, span)
         if added is not None:
             if span is not None:
-                added = added.where(_in_span(name, span) & _in_days(span))
+                added = added.where(_in_span(name, span))
             parts.append(added.select(*cols, *keep, COMMIT))
         if not parts:
             return self.spark.createDataFrame([], extra_schema).select(*cols, *keep, COMMIT)
@@ -222,13 +243,6 @@ def _in_span(name: str, span: tuple) -> Column:
     return F.col("source").isin(*sources) & (t >= F.lit(first).cast("timestamp")) & (t <= F.lit(last).cast("timestamp"))
 
 
-def _in_days(span: tuple) -> Column:
-    _, first, last = span
-    return F.col(DAY).between(
-        F.lit(first.astimezone(timezone.utc).date()), F.lit(last.astimezone(timezone.utc).date())
-    )
-
-
 class Landing:
     """Landed feed tables (pages, catalog entries, tickers, CSV file versions) in one folder."""
 

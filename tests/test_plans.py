@@ -71,11 +71,16 @@ def test_per_key_choices_combine_before_the_shuffle(spark, folder, name):
     assert not re.search(r"windowspecdefinition\((coin_id|source)#", plan)
 
 
-def test_anti_join_reads_only_the_batch_days(spark, folder):
+def test_anti_join_reads_only_the_batch_days(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
     wh = jobs.warehouse(spark, folder, "plan-check")
     batch_ts = datetime(2025, 4, 1, tzinfo=timezone.utc)
-    assert IG.ingest_source(wh, jobs.landing(spark, folder), FD.FEEDS["coingecko"], batch_ts).status == "SUCCESS"
-    span = (["coingecko"], datetime(2025, 3, 25, tzinfo=timezone.utc), datetime(2025, 3, 26, tzinfo=timezone.utc))
-    plan = plan_of(wh.facts("market_data", span))
-    appended = next(line for line in plan.splitlines() if "FileScan" in line and "PartitionFilters: [is" in line)
-    assert "(source" in appended and "day" in appended
+    result = IG.ingest_source(wh, jobs.landing(spark, folder), FD.FEEDS["coingecko"], batch_ts)
+    assert result.status == "SUCCESS"
+    written = IG.appended_facts(wh, result.run_id).select("timestamp").distinct().collect()
+    days = {r.timestamp.astimezone(timezone.utc).date().isoformat() for r in written}
+    assert len(days) > 1
+    first = min(r.timestamp for r in written).astimezone(timezone.utc)
+    span = (["coingecko"], first, first)
+    files = [f for f in wh.facts("market_data", span).inputFiles() if wh.root.rsplit("/", 1)[-1] in f]
+    assert files and all(f"/source=coingecko/day={first.date().isoformat()}/" in f for f in files)
