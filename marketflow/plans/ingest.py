@@ -86,14 +86,25 @@ def _run_state(wh: Warehouse, run_id: int) -> tuple[str | None, int, int]:
     return (row["status"] or "").upper(), row["records_ingested"] or 0, row["records_normalized"] or 0
 
 
-def _batch_stats(staged: DataFrame) -> tuple[int, int, int | None]:
+def _batch_stats(staged: DataFrame) -> tuple[int, int, int | None, tuple | None]:
+    """Counts, greatest usable event time and the facts' span of a staged batch, in one job.
+
+    The span (sources, first and last quote time of the valid records) is what
+    ``merge.batch_span`` gives for the fact writes.
+    """
     valid = F.col("reject_reason").isNull() & F.col("price_usd").isNotNull()
     row = staged.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(valid).alias("v"),
         F.unix_micros(F.max(F.when(valid & ~F.col("stamped"), F.col("event_ts")))).alias("m"),
+        F.unix_micros(F.min(F.when(valid, F.col("timestamp")))).alias("lo"),
+        F.unix_micros(F.max(F.when(valid, F.col("timestamp")))).alias("hi"),
+        F.collect_set(F.when(valid, F.col("source"))).alias("sources"),
     ).first()
-    return row["n"], row["v"], row["m"]
+    span = None
+    if row["lo"] is not None:
+        span = (sorted(row["sources"]), utc_from_micros(row["lo"]), utc_from_micros(row["hi"]))
+    return row["n"], row["v"], row["m"], span
 
 
 def _new_mark(feed: Feed, old_mark, batch_ts, files_read: int | None, max_event_us):
@@ -102,12 +113,14 @@ def _new_mark(feed: Feed, old_mark, batch_ts, files_read: int | None, max_event_
     return utc_from_micros(max_event_us) if max_event_us is not None else old_mark
 
 
-def _write_facts(wh: Warehouse, valid: DataFrame, batch_ts, run_id: int, hook) -> None:
-    span = M.batch_span(valid)
+def _write_facts(wh: Warehouse, valid: DataFrame, batch_ts, run_id: int, hook, span) -> None:
     for table, id_col, with_change in (("market_data", "quote_id", True), ("prices", "price_id", False)):
-        # Only the stored facts of the batch's sources and days can collide with it.
-        stored = wh.facts(table, span=span) if span is not None else wh.facts(table)
-        near = M.stored_keys_near(stored, valid, span)
+        if span is None:
+            # No valid record, so nothing can collide and nothing is appended.
+            near = valid.select(*M.KEY).limit(0)
+        else:
+            # Only the stored facts of the batch's sources and days can collide with it.
+            near = M.stored_keys_near(wh.facts(table, span=span), valid, span)
         fresh = M.new_facts(valid, near, batch_ts, with_change=with_change)
         key_id = ids.long_id(F.lit(table), F.col("coin_id"), F.unix_micros("timestamp"), F.col("source"))
         cols = [f.name for f in schemas.STORED[table].fields]
@@ -174,10 +187,9 @@ def ingest_source(wh: Warehouse, tables, feed: Feed, batch_ts, *, run_id: int |
         wh.append("coins", M.coin_changes(wh.coins(), names, batch))
         hook("coins")
 
-        valid = M.priced(staged)
-        _write_facts(wh, valid, batch, rid, hook)
+        n, v, max_us, span = _batch_stats(staged)
+        _write_facts(wh, M.priced(staged), batch, rid, hook, span)
 
-        n, v, max_us = _batch_stats(staged)
         new_mark = _new_mark(feed, old_mark, batch, built.files, max_us)
         _finish(wh, rid, feed, batch, clock, R.SUCCESS, n, v)
         hook("run_finish")
