@@ -250,15 +250,14 @@ def rewind_and_replay(spark: SparkSession, folder: str, source: str = "coingecko
 
 
 def _every_ticker(tables) -> DataFrame:
-    from pyspark.sql import Window
+    from marketflow.operators.ordinals import slice_positions
 
     bodies = C.ticker_bodies(tables.table("paprika_tickers"))
-    # A poll holds a bounded number of tickers, so numbering them per poll is cheap.
-    in_poll = Window.partitionBy("poll").orderBy("response_id")
-    return bodies.select(
-        F.col("poll").alias("batch_id"), F.lit(0).alias("page"),
-        (F.row_number().over(in_poll) - 1).alias("pos"), F.col("body").alias("item"),
-    )
+    # Tickers arrive in response order within a poll.  A poll may hold any
+    # share of the table, so the order is kept as (page, pos) pairs over range
+    # slices rather than one number that sorts the whole poll in one task.
+    placed = slice_positions(bodies, ["poll"], ["response_id"], "page", "pos")
+    return placed.select(F.col("poll").alias("batch_id"), "page", "pos", F.col("body").alias("item"))
 
 
 # A further feed plugged in without ingestion code: every usable ticker,

@@ -274,6 +274,28 @@ def test_one_ingest_run_appends_first_arrivals_of_new_keys(spark, case, source):
     same(want, got)
 
 
+def test_a_plugged_in_feed_appends_first_arrivals_of_every_usable_ticker(spark, case):
+    folder, t = case
+    mark = B.marks(t).get("ledgerfeed")
+    stored = {(m["coin_id"], B.utc(m["timestamp"]), m["source"]) for m in t.read("market_data")}
+    want = {}
+    for row, _ in sorted(t.tickers, key=lambda rb: (rb[0]["poll"], rb[0]["response_id"])):
+        q = t.quotes[("coinpaprika", row["poll"], 0, row["response_id"])]
+        if q.reject_reason is not None or q.price is None:
+            continue
+        if mark is not None and q.event_ts is not None and B.utc(q.event_ts) <= mark:
+            continue
+        key = (B.coin_id("ledgerfeed", q.symbol), B.utc(q.timestamp), "ledgerfeed")
+        if key not in stored and key not in want:
+            want[key] = tuple(norm(m) for m in q.measures) + (BATCH_TS,)
+    got = {
+        (r.coin_id, B.utc(r.timestamp), r.source): (norm(r.price_usd), norm(r.market_cap_usd), norm(r.volume_24h_usd),
+                                                  norm(r.price_change_24h), B.utc(r.created_at))
+        for r in jobs.custom_source(spark, folder, BATCH_TS).collect()
+    }
+    same(want, got)
+
+
 def test_late_records_are_those_at_or_before_the_mark_in_force(spark, case):
     folder, t = case
     mk = B.marks(t)
