@@ -22,12 +22,14 @@ def top_market_pages(pages: DataFrame, n: int = 3) -> DataFrame:
 
     A page is empty if its body is null or an array with no elements; an
     unreadable page does not stop the poll.  ``items`` is the array length,
-    null for unreadable or non-array bodies.  Pages of one poll are few, so
-    the per-poll window is small.
+    null for unreadable or non-array bodies.  Pages past ``n`` are dropped
+    first, in the scan, since an empty page beyond them cannot stop an earlier
+    one; so the per-poll window holds at most ``n`` pages however large a
+    poll is.
     """
     if n < 1:
         raise ValueError("n must be at least 1")
-    p = distinct_pages(pages).select(
+    p = distinct_pages(pages.where(F.col("page") <= n)).select(
         "poll", "page", "fetched_at", "body", F.size(_items_array("body")).alias("_n")
     )
     items = F.when(F.col("_n") >= 0, F.col("_n"))
@@ -35,7 +37,7 @@ def top_market_pages(pages: DataFrame, n: int = 3) -> DataFrame:
     stop = F.min(F.when(empty, F.col("page"))).over(Window.partitionBy("poll"))
     return (
         p.withColumn("_stop", stop)
-        .where((F.col("page") <= n) & (F.col("_stop").isNull() | (F.col("page") < F.col("_stop"))))
+        .where(F.col("_stop").isNull() | (F.col("page") < F.col("_stop")))
         .select("poll", "page", "fetched_at", items.cast("int").alias("items"), "body")
     )
 
