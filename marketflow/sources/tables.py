@@ -128,8 +128,13 @@ class Warehouse:
         df = df.withColumn(COMMIT, F.lit(time.time_ns() // 1000))
         if name in DAY_OF:
             df = df.withColumn(DAY, utc_day(F.col(DAY_OF[name])))
-        writer = df.write.mode("append")
         parts = PARTITIONING.get(name)
+        if parts:
+            # Group rows by their folder before writing, so each source-day gets
+            # a few files instead of one per task; adaptive execution splits a
+            # hot folder into several tasks and merges small ones.
+            df = df.hint("rebalance", *parts)
+        writer = df.write.mode("append")
         if parts:
             writer = writer.partitionBy(*parts)
         writer.parquet(self.path(name))
