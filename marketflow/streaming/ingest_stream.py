@@ -35,7 +35,7 @@ from marketflow.operators import checkpoints as CP
 from marketflow.operators import runs as R
 from marketflow.plans import feeds as FD
 from marketflow.plans import ingest as IG
-from marketflow.sources.tables import Landing, Warehouse
+from marketflow.sources.tables import Landing, Warehouse, scratch_dir
 
 MAX_ATTEMPTS = 50
 
@@ -214,32 +214,40 @@ def late_records(spark: SparkSession, folder: str, marks: DataFrame | None = Non
     The mark in force for a poll is the starting mark raised by the greatest
     usable event time of every earlier poll (a failed-free stream only ever
     raises it), so it is a running maximum over one row per poll rather than
-    a replay of the stream.
+    a replay of the stream.  The landed bodies are parsed once, into a narrow
+    table of keys, event times and validity under the session's checkpoint
+    folder; the per-poll marks and the late rows are both read from it.
     """
     landing = Landing(spark, folder)
     changes = marks if marks is not None else landing_checkpoints(spark, folder)
-    out = []
-    for source in ("coingecko", "coinpaprika"):
-        records = _items_with_ids(landing, source)
-        start = CP.mark_of(changes, source)
-        start_col = F.lit(None).cast("timestamp") if start is None else F.lit(start).cast("timestamp")
-        valid = F.col("reject_reason").isNull() & F.col("price_usd").isNotNull() & F.col("event_ts").isNotNull()
-        per_poll = records.groupBy("batch_id").agg(F.max(F.when(valid, F.col("event_ts"))).alias("_m"))
-        # One row per poll: the running maximum needs no partitioning.
-        earlier = Window.orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
-        in_force = per_poll.select(
-            "batch_id", F.greatest(start_col, F.max("_m").over(earlier)).alias("mark")
+    sources = ("coingecko", "coinpaprika")
+    valid = F.col("reject_reason").isNull() & F.col("price_usd").isNotNull() & F.col("event_ts").isNotNull()
+    parts = [
+        _items_with_ids(landing, source).select(
+            F.lit(source).alias("source"), "batch_id", F.col("page").cast("int").alias("page"),
+            F.col("pos").cast("int").alias("pos"), "provider_id", "event_ts", valid.alias("_valid"),
         )
-        dropped = records.join(in_force, "batch_id").where(
-            F.col("event_ts").isNotNull() & F.col("mark").isNotNull() & (F.col("event_ts") <= F.col("mark"))
-        )
-        out.append(
-            dropped.select(
-                F.lit(source).alias("source"), "batch_id", F.col("page").cast("int").alias("page"),
-                F.col("pos").cast("int").alias("pos"), "provider_id", "event_ts", "mark",
-            )
-        )
-    return out[0].unionByName(out[1])
+        for source in sources
+    ]
+    path = scratch_dir(spark, "late-records")
+    parts[0].unionByName(parts[1]).write.parquet(path)
+    parsed = spark.read.parquet(path)
+
+    start = F.lit(None).cast("timestamp")
+    for source in sources:
+        mark = CP.mark_of(changes, source)
+        if mark is not None:
+            start = F.when(F.col("source") == source, F.lit(mark).cast("timestamp")).otherwise(start)
+    per_poll = parsed.groupBy("source", "batch_id").agg(
+        F.max(F.when(F.col("_valid"), F.col("event_ts"))).alias("_m")
+    )
+    # One row per source and poll: the running maximum over them is small.
+    earlier = Window.partitionBy("source").orderBy("batch_id").rowsBetween(Window.unboundedPreceding, -1)
+    in_force = per_poll.select("source", "batch_id", F.greatest(start, F.max("_m").over(earlier)).alias("mark"))
+    dropped = parsed.join(in_force, ["source", "batch_id"]).where(
+        F.col("event_ts").isNotNull() & F.col("mark").isNotNull() & (F.col("event_ts") <= F.col("mark"))
+    )
+    return dropped.select("source", "batch_id", "page", "pos", "provider_id", "event_ts", "mark")
 
 
 def _items_with_ids(landing: Landing, source: str) -> DataFrame:
