@@ -84,3 +84,25 @@ def test_anti_join_reads_only_the_batch_days(spark, data_dir):
     span = (["coingecko"], first, first)
     files = [f for f in wh.facts("market_data", span).inputFiles() if wh.root.rsplit("/", 1)[-1] in f]
     assert files and all(f"/source=coingecko/day={first.date().isoformat()}/" in f for f in files)
+
+
+def test_market_pages_past_the_fetch_limit_are_dropped_in_the_scan(spark, folder):
+    df = jobs.top_market_pages(spark, folder, 3)
+    formatted = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    assert "LessThanOrEqual(page,3)" in formatted
+
+
+def test_late_records_parse_the_landed_bodies_once(spark, folder):
+    plan = plan_of(jobs.stream_late_data(spark, folder))
+    # The result reads only the narrow parsed copy, never the landed tables again.
+    assert "body" not in plan and "entry" not in plan
+    assert plan.count("FileScan parquet") == 2
+
+
+def test_ticker_positions_are_numbered_per_range_slice(spark, folder):
+    from marketflow.plans.jobs import TICKER_ARCHIVE
+
+    built = TICKER_ARCHIVE.records(jobs.landing(spark, folder), None, datetime(2025, 4, 1, tzinfo=timezone.utc))
+    plan = plan_of(built.records)
+    assert "rangepartitioning(poll" in plan
+    assert re.search(r"Window \[row_number\(\).*\[poll#\d+L, page#\d+\]", plan)
