@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import tempfile
 
 from conftest import utc
 from landed import page, quote
@@ -109,3 +110,23 @@ def test_scan_modified_files_is_strict(spark):
     )
     assert sorted(r.file_id for r in CSV.scan_modified_files(drops, utc(2025, 3, 2)).collect()) == [3]
     assert CSV.scan_modified_files(drops, None).count() == 3
+
+
+def test_ensure_tables_creates_only_missing_tables_with_declared_schemas(spark, folder, sf001):
+    from marketflow.sources.tables import Warehouse
+
+    empty = Warehouse(spark, folder)
+    made = empty.ensure_tables()
+    assert made == ["coins", "market_data", "prices", "etl_checkpoints", "run_events", "raw_records"]
+    for name in ("coins", "market_data", "prices", "etl_checkpoints"):
+        t = empty.table(name)
+        assert t.schema == schemas.STORED[name], name
+        assert t.count() == 0, name
+    assert empty.ensure_tables() == []
+
+    # Over a snapshot that already holds the stored tables, only the tables
+    # the snapshot lacks are created, and no stored row changes.
+    seeded = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), seed=sf001)
+    before = seeded.table("market_data").count()
+    assert seeded.ensure_tables() == ["raw_records"]
+    assert seeded.table("market_data").count() == before
