@@ -100,16 +100,28 @@ def _batch_keys(spark: SparkSession, micro: DataFrame, sf: StreamFeed, landing:
     keys = micro.groupBy(sf.batch_key).agg(
         clock.alias("_clock"), *[F.min(c).alias(f"_o{i}") for i, c in enumerate(sf.order)]
     )
-    if sf.feed.source == "coinpaprika":
-        # A poll's clock is the latest fetch among its catalog entries and tickers.
-        tickers = landing.table("paprika_tickers").groupBy("poll").agg(F.max("fetched_at").alias("_t"))
-        keys = keys.join(tickers, "poll", "left").withColumn("_clock", F.greatest("_clock", "_t"))
     rows = (
         keys.orderBy(*[f"_o{i}" for i in range(len(sf.order))])
         .select(sf.batch_key, F.unix_micros("_clock").alias("us"))
         .collect()
     )
-    return [(r[0], r["us"]) for r in rows]
+    found = [(r[0], r["us"]) for r in rows]
+    if sf.feed.source == "coinpaprika" and found:
+        # A poll's clock is the latest fetch among its catalog entries and
+        # tickers.  Only this micro-batch's polls are read, as a literal filter
+        # the Parquet scan applies, so the cost does not grow with the history.
+        polls = [k for k, _ in found]
+        fetched = (
+            landing.table("paprika_tickers")
+            .where(F.col("poll").isin(polls))
+            .groupBy("poll")
+            .agg(F.unix_micros(F.max("fetched_at")).alias("us"))
+            .collect()
+        )
+        latest = {r["poll"]: r["us"] for r in fetched}
+        found = [(k, max((u for u in (us, latest.get(k)) if u is not None), default=None))
+                 for k, us in found]
+    return found
 
 
 def _attempt_run_id(wh: Warehouse, source: str, batch_ts, key) -> int | None:

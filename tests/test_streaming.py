@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from marketflow.functions.times import utc_from_micros
@@ -13,20 +14,32 @@ from marketflow.plans import jobs
 from marketflow.streaming import ingest_stream as S
 
 
-def test_stream_equals_one_run_per_poll(spark, data_dir):
+def _poll_tables(landing, source):
+    """Each poll's landed tables and its run time: the latest fetch among its rows."""
+    names = {"coingecko": ["gecko_pages"], "coinpaprika": ["paprika_catalog", "paprika_tickers"]}[source]
+    fetched = None
+    for name in names:
+        t = landing.table(name).select("poll", "fetched_at")
+        fetched = t if fetched is None else fetched.unionByName(t)
+    polls = fetched.groupBy("poll").agg(F.unix_micros(F.max("fetched_at")).alias("us")).orderBy("poll").collect()
+    for row in polls:
+        tables = {n: landing.table(n).where(F.col("poll") == row["poll"]) for n in names}
+        yield FD.FrameTables(tables), utc_from_micros(row["us"])
+
+
+@pytest.mark.parametrize("source", ["coingecko", "coinpaprika"])
+def test_stream_equals_one_run_per_poll(spark, data_dir, source):
     folder = os.path.join(data_dir, "sf0.001")
     landing = jobs.landing(spark, folder)
 
-    streamed = jobs.warehouse(spark, folder, "stream")
-    query = S.start_stream(spark, streamed, folder, "coingecko", once=True)
+    streamed = jobs.warehouse(spark, folder, f"stream-{source}")
+    query = S.start_stream(spark, streamed, folder, source, once=True)
     query.awaitTermination()
 
-    batched = jobs.warehouse(spark, folder, "batches")
-    pages = landing.table("gecko_pages")
-    polls = pages.groupBy("poll").agg(F.unix_micros(F.max("fetched_at")).alias("us")).orderBy("poll").collect()
-    for row in polls:
-        one_poll = FD.FrameTables({"gecko_pages": pages.where(F.col("poll") == row["poll"])})
-        result = IG.ingest_source(batched, one_poll, FD.COINGECKO, utc_from_micros(row["us"]))
+    batched = jobs.warehouse(spark, folder, f"batches-{source}")
+    polls = list(_poll_tables(landing, source))
+    for one_poll, batch_ts in polls:
+        result = IG.ingest_source(batched, one_poll, FD.FEEDS[source], batch_ts)
         assert result.status == "SUCCESS", result.error
 
     def facts(wh):
