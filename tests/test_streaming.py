@@ -53,3 +53,27 @@ def test_stream_equals_one_run_per_poll(spark, data_dir, source):
     assert new_runs.where(F.col("status") == "SUCCESS").count() == len(polls)
     stored_patches = jobs.stored(spark, folder, "etl_checkpoints").count()
     assert streamed.table("etl_checkpoints").count() - stored_patches == len(polls)
+
+
+def test_ticker_poll_clock_is_the_latest_fetch_of_the_poll(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    landing = jobs.landing(spark, folder)
+    read = []
+
+    class Recording:
+        def table(self, name):
+            df = landing.table(name)
+            read.append((name, df))
+            return df
+
+    catalog = landing.table("paprika_catalog")
+    poll = catalog.agg(F.min("poll")).first()[0]
+    micro = catalog.where(F.col("poll") == poll)
+    keys = S._batch_keys(spark, micro, S.STREAM_FEEDS["coinpaprika"], Recording())
+
+    fetched = micro.select("fetched_at").unionByName(
+        landing.table("paprika_tickers").where(F.col("poll") == poll).select("fetched_at")
+    )
+    expected = fetched.agg(F.unix_micros(F.max("fetched_at"))).first()[0]
+    assert keys == [(poll, expected)]
+    assert "paprika_tickers" in [name for name, _ in read]
