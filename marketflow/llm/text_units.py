@@ -1,0 +1,21 @@
+"""Cutting texts where every byte-level BPE with the common split pattern cuts them too."""
+
+from __future__ import annotations
+
+import re
+
+#: Characters with the Unicode property White_Space.
+SPACE = "\t-\r \x85\xa0  -     　"
+_UNIT = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+_UNUSUAL = re.compile(f"[{SPACE}]{{2}}|\0")
+
+
+def units(text: str) -> list[str]:
+    """The text in pieces: a word with the space before it, or white space that no word takes.
+
+    No token crosses these borders, and a piece has the same tokens wherever it stands. Empty
+    pieces may be among them.
+    """
+    if _UNUSUAL.search(text):
+        return _UNIT.findall(text)
+    return text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")

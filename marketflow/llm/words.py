@@ -102,6 +102,27 @@ class Words:
         return at, mix(total[at])
 
 
+def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
+    """Hash of the bytes in each span [start, end); an empty span has that of no bytes."""
+    power, inverse = _powers_to(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_LETTERS[_LOWER if lower else _SAME][data] * power[: len(data)], out=sums[1:])
+    return mix((sums[end] - sums[start]) * inverse[start])
+
+
+def repeats(row: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which entries have a value that occurs in their row again, and which of them are not its first."""
+    key = value ^ mix(row.astype(np.uint64) + np.uint64(1))
+    bucket = (key >> np.uint64(44)).astype(np.int64)
+    maybe = np.flatnonzero(np.bincount(bucket, minlength=1)[bucket] > 1) if len(key) else np.zeros(0, np.int64)
+    order = maybe[np.argsort(key[maybe], kind="stable")]
+    same = key[order[1:]] == key[order[:-1]]
+    again, later = np.zeros(len(key), bool), np.zeros(len(key), bool)
+    later[order[1:][same]] = True
+    again[order[1:][same]] = again[order[:-1][same]] = True
+    return again, later
+
+
 def split_words(texts: pa.Array, breaks: np.ndarray, lower: bool = False) -> Words:
     """Words of each text; null has none. ``lower`` folds A-Z before hashing."""
     data, offsets = text_bytes(texts)
@@ -116,9 +137,6 @@ def split_words(texts: pa.Array, breaks: np.ndarray, lower: bool = False) -> Wor
     begins[edges] = inside[edges]
     ends[edges - 1] = inside[edges - 1]
     start, end = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    power, inverse = _powers_to(n + 1)
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_LETTERS[_LOWER if lower else _SAME][data] * power[:n], out=sums[1:])
-    hashes = mix((sums[end] - sums[start]) * inverse[start])
+    hashes = span_hashes(data, start, end, lower)
     row = np.searchsorted(offsets, start, "right") - 1
     return Words(data, offsets, start, end, row, np.searchsorted(start, offsets), hashes)
