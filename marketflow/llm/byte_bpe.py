@@ -18,8 +18,8 @@ import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
+from marketflow.llm.shared import with_columns
 from marketflow.llm.text_units import SPACE, units
 from marketflow.llm.words import slices
 
@@ -185,7 +185,7 @@ def encode(docs: DataFrame, ranks: str, pattern: str = PATTERN) -> DataFrame:
             ids = pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(found), "<i4"))
             yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, "token_ids"])
 
-    return docs.mapInArrow(scan, _with(docs, "token_ids array<int>"))
+    return docs.mapInArrow(scan, with_columns(docs, "token_ids array<int>"))
 
 
 def decode(encoded: DataFrame, ranks: str) -> DataFrame:
@@ -202,9 +202,5 @@ def decode(encoded: DataFrame, ranks: str) -> DataFrame:
             found = [None if ids is None else b"".join(map(tokens.__getitem__, ids.values.to_numpy().tolist())) for ids in batch.column("token_ids")]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())], [*batch.schema.names, "decoded"])
 
-    return encoded.mapInArrow(scan, _with(encoded, "decoded binary"))
+    return encoded.mapInArrow(scan, with_columns(encoded, "decoded binary"))
 
-
-def _with(df: DataFrame, column: str) -> StructType:
-    """The schema of df with one more column."""
-    return StructType([*df.schema.fields, *StructType.fromDDL(column).fields])

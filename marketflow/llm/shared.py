@@ -1,8 +1,9 @@
-"""Intermediate tables in the folder that the whole cluster shares."""
+"""Helpers for tables: intermediate results and schemas."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from marketflow.sources.tables import scratch_dir
 
@@ -16,3 +17,8 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def with_columns(df: DataFrame, columns: str) -> StructType:
+    """The schema of df with more columns behind its own, given as "name type, ..."."""
+    return StructType([*df.schema.fields, *StructType.fromDDL(columns).fields])
