@@ -196,3 +196,15 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(names, pa.string()), pa.array(scores)], [*batch.schema.names, "lang_pred", "score"])
 
     return docs.mapInArrow(scan, with_columns(docs, "lang_pred string, score double"))
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float) -> DataFrame:
+    """docs, in its own columns, without those of UNKNOWN language or a lower score."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            names, scores = shared.value.predict(batch.column("text").to_pylist())
+            yield batch.filter(pa.array((np.array(names) != UNKNOWN) & (scores >= min_score)))
+
+    return docs.mapInArrow(scan, docs.schema)

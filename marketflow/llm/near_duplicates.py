@@ -245,6 +245,20 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     return found.select("doc_id", F.col("n").alias("n_shingles"), own.alias("component_id"), F.coalesce(F.col("doc_id") == own, F.lit(True)).alias("kept"))
 
 
+def keep_first(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
+    """docs, in its own columns, with one document of each group of near-duplicates.
+
+    If an id occurs more than once, one of its kept rows stays. Documents without an id all stay.
+    """
+    found = near_duplicates(docs, shingle_words, percent).where("doc_id is not null")
+    ids = written(found.groupBy("doc_id").agg(F.count("*").alias("_rows_of_id"), F.max("kept").alias("_any_kept")).where("_rows_of_id > 1 or not _any_kept"), "dropped").withColumnRenamed("doc_id", "_repeated_id")
+    small = ids.count() <= BROADCAST_IDS
+    judged = docs.join(F.broadcast(ids) if small else ids, docs["doc_id"] == ids["_repeated_id"], "left")
+    once = judged.where("_repeated_id is null").select(*(docs[c] for c in docs.columns))
+    repeated = judged.where("_any_kept").select(*(docs[c] for c in docs.columns)).dropDuplicates(["doc_id"])
+    return once.unionByName(repeated)
+
+
 def _full_sets(docs: DataFrame, classes: DataFrame, candidates: DataFrame, shingle_words: int) -> DataFrame:
     """The full sets of all classes in candidate groups, from one document of each."""
     wanted = written(classes.join(candidates, classes["class"] == candidates["node"]).select(F.col("first").alias("doc_id"), F.col("class").alias("wanted"), "label"), "wanted")
