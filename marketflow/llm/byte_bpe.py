@@ -26,7 +26,7 @@ from marketflow.llm.words import slices
 #: Split pattern of the rank files; \s stands for Unicode white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose ids a task keeps, at about 200 bytes each, before it starts anew.
-KEPT_WORDS = 800_000
+KEPT_WORDS = 400_000
 #: Beginnings of words whose tables are kept have this many bytes, or up to four times as many.
 HEAD_BYTES = 4
 
@@ -71,7 +71,7 @@ class BytePairs:
         """Whether token may stand after last in an encoding."""
         pair = last * len(self.tokens) + token
         if (known := self._follows.get(pair)) is None:
-            if len(self._follows) > 2_000_000:
+            if len(self._follows) > 500_000:
                 self._follows.clear()
             known = self._follows[pair] = self._merged(self.tokens[last] + self.tokens[token]) == [last, token]
         return known

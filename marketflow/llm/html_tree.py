@@ -73,10 +73,10 @@ def read_page(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
         if tag == "br":
             parts.append(" ")
         elif match[1]:
-            if tag in _ENDS_P:
-                end_block()
             for depth in range(len(stack) - 1, 0, -1):
                 if stack[depth][0] == tag:
+                    if tag in _ENDS_P:
+                        end_block()
                     del stack[depth:]
                     break
                 if stack[depth][0] in CONTAINERS and tag not in CONTAINERS:

@@ -141,8 +141,8 @@ def _join_block(key, node, size, offsets, values, alike) -> tuple[np.ndarray, np
         both += has @ has.T
     i, j = np.nonzero(np.triu((both > 0) & (key[:, None] == key[None, :]), 1))
     label = np.arange(n)
-    for at in range(0, len(i), 200_000):
-        a, b = i[at : at + 200_000], j[at : at + 200_000]
+    for at in range(0, len(i), 20_000):
+        a, b = i[at : at + 20_000], j[at : at + 20_000]
         ok = alike(a, b, both[a, b].astype(np.int64), size, offsets, values)
         both[a[~ok], b[~ok]] = 0
     ok = both[i, j] > 0

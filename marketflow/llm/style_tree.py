@@ -103,7 +103,7 @@ def site_branches(pages: DataFrame) -> DataFrame:
     nodes = entropy("text").join(entropy("shape").drop("pages"), ["host", "path"]).where(F.col("pages") >= MIN_PAGES)
     nodes = nodes.select("host", "path", (F.greatest("text", "shape") / F.log("pages")).alias("importance"))
     whole = nodes.where("path = 0").select("host", F.col("importance").alias("whole"))
-    low = nodes.where("path <> 0").join(whole, "host").where(F.col("importance") < MIN_IMPORTANCE * F.col("whole"))
+    low = nodes.where("path <> 0").join(whole, "host").where(F.col("importance") + 1e-9 < MIN_IMPORTANCE * F.col("whole"))
     return low.groupBy("host").agg(F.collect_set("path").alias("cut"))
 
 

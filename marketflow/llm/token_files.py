@@ -32,9 +32,9 @@ from marketflow.llm.word_packing import blocks_of, pack, unpack
 from marketflow.llm.words import slices
 
 #: Ids after which a file ends; a document is never split over files.
-FILE_IDS = 4_000_000
+FILE_IDS = 2_000_000
 #: Words whose ids a task keeps, at about 200 bytes each, before it starts anew.
-KEPT_WORDS = 800_000
+KEPT_WORDS = 400_000
 _NAME = b"S8BTOKEN"
 
 

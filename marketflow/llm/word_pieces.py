@@ -20,7 +20,7 @@ from marketflow.llm.shared import with_columns
 from marketflow.llm.words import slices
 
 #: Words whose counts a task keeps, at about 150 bytes each, before it starts anew.
-KEPT_WORDS = 1_000_000
+KEPT_WORDS = 500_000
 
 
 class PieceCounter(dict):

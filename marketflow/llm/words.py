@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Bytes of text worked on at once; a longer single text is worked on alone.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 #: Bytes that end a word: ASCII white space.
 SPACES = np.zeros(256, bool)
@@ -106,7 +106,9 @@ def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: boo
     """Hash of the bytes in each span [start, end); an empty span has that of no bytes."""
     power, inverse = _powers_to(len(data) + 1)
     sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_LETTERS[_LOWER if lower else _SAME][data] * power[: len(data)], out=sums[1:])
+    np.take(_LETTERS[_LOWER if lower else _SAME], data, out=sums[1:], mode="clip")
+    sums[1:] *= power[: len(data)]
+    np.cumsum(sums, out=sums)
     return mix((sums[end] - sums[start]) * inverse[start])
 
 
