@@ -153,8 +153,11 @@ def _join_block(key, node, size, offsets, values, alike) -> tuple[np.ndarray, np
             break
         np.minimum.at(label, i, low)
         np.minimum.at(label, j, low)
-    moved = np.flatnonzero(label != np.arange(n))
-    return node[moved], node[label[moved]]
+    # Lists with the same members name the same smallest one, so their edges are the same too.
+    smallest = np.full(n, np.iinfo(np.int64).max)
+    np.minimum.at(smallest, label, node)
+    moved = np.flatnonzero(smallest[label] != node)
+    return node[moved], smallest[label[moved]]
 
 
 def _join_blocks(rows: DataFrame, alike: Callable) -> DataFrame:
