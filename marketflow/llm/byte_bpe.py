@@ -13,6 +13,7 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from functools import lru_cache
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +26,9 @@ from marketflow.llm.words import slices
 
 #: Split pattern of the rank files; \s stands for Unicode white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words whose ids a task keeps, at about 200 bytes each, before it starts anew.
+#: Words whose ids a Python worker keeps, at about 200 bytes each, before it starts anew.
 KEPT_WORDS = 400_000
+KEPT_HEADS = 100_000
 #: Beginnings of words whose tables are kept have this many bytes, or up to four times as many.
 HEAD_BYTES = 4
 
@@ -98,16 +100,15 @@ class BytePairs:
 
     def _table(self, data: bytes) -> list[int]:
         """The table of data, grown from those of its beginnings, which many words share."""
-        last: list[int] = []
-        for end in range(HEAD_BYTES, min(len(data), 4 * HEAD_BYTES + 1), HEAD_BYTES):
-            if (kept := self._heads.get(data[:end])) is None:
-                if len(self._heads) > KEPT_WORDS // 4:
-                    self._heads.clear()
-                kept = last.copy()
-                self.extend(data, kept, end)
-                self._heads[data[:end]] = kept
-            last = kept
-        last = last.copy()
+        cut, kept = min((len(data) - 1) // HEAD_BYTES, 4) * HEAD_BYTES, None
+        while cut and (kept := self._heads.get(data[:cut])) is None:
+            cut -= HEAD_BYTES
+        last = kept.copy() if kept else []
+        while len(last) < 4 * HEAD_BYTES and len(last) + HEAD_BYTES < len(data):
+            self.extend(data, last, len(last) + HEAD_BYTES)
+            if len(self._heads) > KEPT_HEADS:
+                self._heads.clear()
+            self._heads[data[: len(last)]] = last.copy()
         self.extend(data, last, len(data))
         return last
 
@@ -155,8 +156,14 @@ class _Words(dict):
         self.pairs, self.pattern = pairs, regex.compile(pattern.replace(r"[^\s", f"[^{SPACE}").replace(r"\s", f"[{SPACE}]").replace(r"\S", f"[^{SPACE}]"))
 
     def __missing__(self, word: str) -> bytes:
-        ids = [i for piece in self.pattern.findall(word) for i in self.pairs.encode(piece.encode())]
-        found = self[word] = np.array(ids, "<u4").tobytes()
+        letters = word.isalpha() or word[1:].isalpha() and word[0] == " "  # one match, as most words are
+        pieces = None if letters else self.pattern.findall(word)
+        if letters or len(pieces) == 1:
+            ids = self.pairs.encode(word.encode())
+            found = pack(f"<{len(ids)}I", *ids)
+        else:
+            found = b"".join(map(self.__getitem__, pieces))
+        self[word] = found
         return found
 
 
@@ -166,11 +173,11 @@ def _words(ranks: str, pattern: str) -> _Words:
     return _Words(BytePairs.load(ranks), pattern)
 
 
-def encode(docs: DataFrame, ranks: str, pattern: str = PATTERN) -> DataFrame:
+def encode(docs: DataFrame, ranks: str, pattern: str = PATTERN, kept_words: int = KEPT_WORDS) -> DataFrame:
     """docs, in its own columns, with the text as ids: a last column token_ids (array<int>).
 
     ranks is the text of a rank file. Each match of the split pattern is encoded separately.
-    A null text has no ids. An earlier column token_ids is replaced.
+    More kept_words save time where workers have the memory. A null text has no ids. An earlier column token_ids is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     docs = docs.drop("token_ids")
@@ -178,7 +185,7 @@ def encode(docs: DataFrame, ranks: str, pattern: str = PATTERN) -> DataFrame:
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _words(shared.value, pattern)
         for batch in slices(batches, "text"):
-            if len(words) > KEPT_WORDS:
+            if len(words) > kept_words:
                 words.clear()
             found = [b"".join(map(words.__getitem__, units(t))) if t else b"" for t in batch.column("text").to_pylist()]
             ends = np.cumsum([0, *map(len, found)]) // 4

@@ -68,7 +68,7 @@ def rank_file(path: str | None = None) -> str:
 def token_digests(spark: SparkSession, folder: str, ranks: str | None = None) -> DataFrame:
     """Digests of every document's ids and of the bytes that they decode to."""
     ranks = rank_file(ranks)
-    encoded = byte_bpe.encode(_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text")), ranks)
+    encoded = byte_bpe.encode(_table(spark, folder, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text")), ranks, kept_words=1_000_000)
     decoded = byte_bpe.decode(encoded.drop("text"), ranks)
     return decoded.select("doc_id", F.size("token_ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

@@ -18,6 +18,7 @@ and then renamed. A task that runs again writes the same files, so lost executor
 from __future__ import annotations
 
 import os
+import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -33,8 +34,8 @@ from marketflow.llm.words import slices
 
 #: Ids after which a file ends; a document is never split over files.
 FILE_IDS = 2_000_000
-#: Words whose ids a task keeps, at about 200 bytes each, before it starts anew.
-KEPT_WORDS = 400_000
+#: Words whose ids a Python worker keeps, at about 200 bytes each, before it starts anew.
+KEPT_WORDS = 1_000_000
 _NAME = b"S8BTOKEN"
 
 
@@ -55,9 +56,9 @@ def _encode(texts: list[str | None], definition: str, end_id: int | None) -> tup
     if len(known) > KEPT_WORDS:
         known.clear()
     cut = [units(t) if t else [] for t in texts]
-    new = sorted({u for c in cut for u in c} - known.keys())
+    new = sorted(set().union(*cut) - known.keys())
     for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-        known[word] = np.array(found.ids, "<u4").tobytes()
+        known[word] = struct.pack(f"<{len(found)}I", *found.ids)
     end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
     found = [b"".join(map(known.__getitem__, c)) + end for c in cut]
     return np.frombuffer(b"".join(found), "<u4"), np.array([len(f) // 4 for f in found], np.int64)
