@@ -78,21 +78,19 @@ def written_number(text: Column, path: str, value: Column) -> Column:
 
     A variant keeps a number's value, not its spelling (``-1.0`` comes back as
     ``-1``).  The candidates are the number tokens written after the path's
-    last key; the first one equal in value to the parsed ``value`` is the
+    last key, inside the objects before it; the first one equal in value to the parsed ``value`` is the
     written form.  Null when none is (the caller then falls back to the value).
     """
-    key = re.escape(path.rsplit(".", 1)[-1])
+    *parents, key = map(re.escape, path.removeprefix("$.").split("."))
+    if parents:  # only what comes after the objects that the path goes through
+        inside = r"[\s\S]*?".join(rf'"{p}"\s*:\s*\{{' for p in parents)
+        text = F.regexp_extract(text, rf"{inside}([\s\S]*)", 1)
     tokens = F.regexp_extract_all(text, F.lit(rf'"{key}"\s*:\s*({_NUMBER_TOKEN})'), F.lit(1))
     target = F.try_variant_get(value, "$", "double")
     same = F.filter(tokens, lambda t: t.try_cast("double") == target)
     return F.get(same, 0)
 
 
-def raw_text(v: Column, path: str) -> Column:
-    """The value at ``path`` as JSON text, null when the key is absent."""
-    return F.to_json(field(v, path))
-
-
 def _json_scalar(s: Column) -> Column:
     """A string as a JSON string literal, or ``null``, escaped by Spark's JSON writer."""
     one = F.to_json(F.array(s))

@@ -9,8 +9,9 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from marketflow.functions.text import NAME_MAX, SYMBOL_MAX
 from marketflow.schemas import FACT_KEY
@@ -141,13 +142,40 @@ def check_constraints(coins: DataFrame, market_data: DataFrame, prices: DataFram
     return reduce(DataFrame.unionByName, out).distinct()
 
 
-def quarantine(df: DataFrame, violations: DataFrame, table: str) -> tuple[DataFrame, DataFrame]:
-    """Split a table into its clean rows and its violating rows (with their reasons)."""
-    id_col = df.columns[0]
-    bad = violations.where(F.col("table_name") == table).groupBy("row_id").agg(
-        F.sort_array(F.collect_set("reason")).alias("reasons")
-    )
-    keyed = df.withColumn("_row_id", F.col(id_col).cast("string"))
-    clean = keyed.join(bad, keyed["_row_id"] == bad["row_id"], "left_anti").drop("_row_id")
-    flagged = keyed.join(bad, keyed["_row_id"] == bad["row_id"], "inner").drop("_row_id", "row_id")
-    return clean, flagged
+def quarantine(tables: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Split coins, market_data and prices into clean and violating rows, written below ``folder``.
+
+    Clean rows go to ``folder/clean/<table>``, the others whole to
+    ``folder/quarantine/<table>`` with the first reason that applies:
+    required_null, too_long, orphan (no clean coin has the fact's coin_id), or
+    duplicate_key (a row of the same key was stored earlier).  Keys hold few
+    rows each, so ranking them leaves no task with many.  Returns table_name,
+    row_id, reason and row_data of the rows taken out.
+    """
+    spark = tables["coins"].sparkSession
+    checks = {
+        "coins": (["symbol", "name", "source"], ["symbol", "source"],
+                  (F.length("symbol") > SYMBOL_MAX) | (F.length("name") > NAME_MAX) | (F.length("source") > SOURCE_MAX)),
+        "market_data": (["coin_id", "price_usd", "timestamp", "source"], KEY, F.length("source") > SOURCE_MAX),
+        "prices": (["coin_id", "price_usd", "timestamp", "source"], KEY, F.length("source") > SOURCE_MAX),
+    }
+    taken, coins = [], None
+    for name, (required, key, too_long) in checks.items():
+        df = tables[name]
+        row_id, columns = df.columns[0], df.columns
+        reason = F.when(_null_any(required), F.lit("required_null")).when(too_long, F.lit("too_long"))
+        if coins is not None:
+            df = _with_known(df, "coin_id", coins, "coin_id")
+            reason = reason.when(~F.col("_known"), F.lit("orphan"))
+        stored_order = Window.partitionBy("_reason", *key).orderBy("created_at", row_id)
+        judged = df.withColumn("_reason", reason).withColumn("_place", F.row_number().over(stored_order))
+        judged = judged.withColumn("_reason", F.coalesce("_reason", F.when(F.col("_place") > 1, F.lit("duplicate_key"))))
+        judged.select(*columns, F.col("_reason").alias("reason")).write.partitionBy("reason").parquet(f"{folder}/judged/{name}")
+        judged = spark.read.schema(StructType([*tables[name].schema.fields, StructField("reason", StringType())])).parquet(f"{folder}/judged/{name}")
+        judged.where("reason is null").drop("reason").write.parquet(f"{folder}/clean/{name}")
+        judged.where("reason is not null").write.parquet(f"{folder}/quarantine/{name}")
+        bad = spark.read.schema(judged.schema).parquet(f"{folder}/quarantine/{name}")
+        taken.append(bad.select(F.lit(name).alias("table_name"), F.col(row_id).cast("string").alias("row_id"), "reason", F.to_json(F.struct(*columns)).alias("row_data")))
+        if coins is None:
+            coins = spark.read.schema(tables[name].schema).parquet(f"{folder}/clean/{name}")
+    return reduce(DataFrame.unionByName, taken)

@@ -70,6 +70,19 @@ def batch_span(batch: DataFrame):
     return sorted(span["sources"]), utc_from_micros(span["lo"]), utc_from_micros(span["hi"])
 
 
+def facts_near(stored: DataFrame, batch: DataFrame, span=None) -> DataFrame:
+    """The stored facts of the batch's sources and time span, by literal filters that prune the scan."""
+    span = span if span is not None else batch_span(batch)
+    if span is None:
+        return stored.limit(0)
+    sources, first, last = span
+    return stored.where(
+        F.col("source").isin(*sources)
+        & (F.col("timestamp") >= as_timestamp(first))
+        & (F.col("timestamp") <= as_timestamp(last))
+    )
+
+
 def stored_keys_near(stored: DataFrame, batch: DataFrame, span=None) -> DataFrame:
     """The stored fact keys that could collide with the batch.
 
@@ -78,16 +91,7 @@ def stored_keys_near(stored: DataFrame, batch: DataFrame, span=None) -> DataFram
     batch keys; at scale the huge side is scanned once and never shuffled whole.
     ``span`` is ``batch_span(batch)`` when the caller already has it.
     """
-    span = span if span is not None else batch_span(batch)
-    if span is None:
-        return stored.select(*KEY).limit(0)
-    sources, first, last = span
-    near = stored.where(
-        F.col("source").isin(*sources)
-        & (F.col("timestamp") >= as_timestamp(first))
-        & (F.col("timestamp") <= as_timestamp(last))
-    )
-    return near.join(batch.select(*KEY).distinct(), KEY, "left_semi")
+    return facts_near(stored, batch, span).join(batch.select(*KEY).distinct(), KEY, "left_semi")
 
 
 def anti_join_existing(batch: DataFrame, stored: DataFrame) -> DataFrame:

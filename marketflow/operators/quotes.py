@@ -29,10 +29,11 @@ def like_pattern(s: str) -> str:
     character stands for that character (Spark rejects such escapes, so the
     backslash is dropped); a trailing lone backslash is matched literally.
     """
-    text = re.sub(r"\\(?=[^%_\\])", "", s.upper())
-    if re.search(r"(?<!\\)(\\\\)*\\$", text):
-        text = text + "\\"
-    return f"%{text}%"
+    def escaped(match: re.Match) -> str:
+        char = match[1]
+        return "\\" + (char or "\\") if char in ("", "%", "_", "\\") else char
+
+    return f"%{re.sub(r'\\(.?)', escaped, s.upper(), flags=re.DOTALL)}%"
 
 
 def filter_symbol(coins: DataFrame, s: str | None) -> DataFrame:

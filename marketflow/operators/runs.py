@@ -9,7 +9,7 @@ aggregates and top-k queries; none brings run rows to the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketflow import schemas
@@ -22,7 +22,7 @@ MAX_RECENT = 100
 
 
 def _status_is(value: str) -> Column:
-    return F.upper(F.trim(F.col("status"))) == value
+    return F.upper(F.col("status")) == value
 
 
 def run_events(runs: DataFrame) -> DataFrame:
@@ -51,28 +51,28 @@ def fold_run_events(events: DataFrame) -> DataFrame:
 
     Source and start time come from the start event.  With a finish event the
     status, completion time and message come from the newest one, and the
-    counts too if it succeeded (else 0 and 0); without one the run is RUNNING
+    counts too if it succeeded or was swept while open (else 0 and 0); without one the run is RUNNING
     with its counts as stored.
     """
     is_start = F.col("event") == "start"
-    is_finish = F.col("event") == "finish"
+    is_finish = F.col("event").isin("finish", "sweep")
     agg = events.groupBy("run_id").agg(
         F.min_by(
             F.struct("source_name", "started_at", "records_ingested", "records_normalized"),
             F.when(is_start, F.col("version")),
         ).alias("s"),
         F.max_by(
-            F.struct("status", "completed_at", "records_ingested", "records_normalized", "error_message"),
-            F.when(is_finish, F.struct("version", "completed_at")),
+            F.struct("status", "completed_at", "records_ingested", "records_normalized", "error_message", "event"),
+            F.when(is_finish, F.struct("version", "completed_at", "status")),
         ).alias("f"),
     )
     finished = F.col("f").isNotNull()
-    success = F.upper(F.trim(F.col("f.status"))) == SUCCESS
+    counted = (F.upper(F.trim(F.col("f.status"))) == SUCCESS) | (F.col("f.event") == "sweep")
 
     def count(name: str) -> Column:
         return (
             F.when(~finished, F.col(f"s.{name}"))
-            .when(success, F.col(f"f.{name}"))
+            .when(counted, F.col(f"f.{name}"))
             .otherwise(F.lit(0))
             .cast("bigint")
         )
@@ -120,7 +120,7 @@ def finish_event(spark, run_id: int, source: str, started_at, completed_at, stat
 
 
 def _open(started_before=None) -> Column:
-    cond = _status_is(RUNNING) & F.col("completed_at").isNull()
+    cond = (F.upper(F.trim(F.col("status"))) == RUNNING) & F.col("completed_at").isNull()
     if started_before is not None:
         cond = cond & (F.col("started_at") < as_timestamp(started_before))
     return cond
@@ -151,7 +151,7 @@ def fail_interrupted_runs(runs: DataFrame, now, started_before=None) -> DataFram
 def interrupted_finish_events(runs: DataFrame, now, started_before=None) -> DataFrame:
     """Finish events that store the sweep: one per open run."""
     return runs.where(_open(started_before)).select(
-        "run_id", F.lit(1).cast("bigint").alias("version"), F.lit("finish").alias("event"),
+        "run_id", F.lit(1).cast("bigint").alias("version"), F.lit("sweep").alias("event"),
         "source_name", F.lit(FAILED).alias("status"), "started_at",
         as_timestamp(now).alias("completed_at"), "records_ingested", "records_normalized",
         F.lit(RESTART_MESSAGE).alias("error_message"),
@@ -233,7 +233,8 @@ def latest_failure(runs: DataFrame) -> DataFrame:
 
 def count_open_runs(runs: DataFrame) -> DataFrame:
     """How many runs are still RUNNING and never completed."""
-    return runs.agg(F.count_if(_open()).cast("bigint").alias("open_runs"))
+    still_open = _status_is(RUNNING) & F.col("completed_at").isNull()
+    return runs.agg(F.count_if(still_open).cast("bigint").alias("open_runs"))
 
 
 def filter_runs(runs: DataFrame, status: str | None = None, unfinished: bool | None = None,
@@ -330,3 +331,21 @@ def run_report(runs: DataFrame, source: str | None = None, limit: int = 10) -> D
 
 def empty_runs(spark) -> DataFrame:
     return spark.createDataFrame([], schemas.ETL_RUNS)
+
+
+def raw_records_by_run(records: DataFrame, runs: DataFrame, run: int | None = None) -> DataFrame:
+    """Raw records with their run's status and ``landed_before``; of one run, or of all.
+
+    A record has landed before if another run holds the same one in a row
+    stored earlier.  A record is landed a few times at most, so each window is small.
+    """
+    same = Window.partitionBy("source", "batch_id", "page", "pos", "response_id").orderBy("ingested_at", "raw_id")
+    before = same.rowsBetween(Window.unboundedPreceding, -1)
+    other = (F.min("run_id").over(before) != F.col("run_id")) | (F.max("run_id").over(before) != F.col("run_id"))
+    marked = records.withColumn("landed_before", F.coalesce(other, F.lit(False)))
+    if run is not None:
+        marked = marked.where(F.col("run_id") == run)
+    status = runs.groupBy("run_id").agg(F.lower(F.max("status")).alias("status"))
+    return marked.join(status, "run_id", "left").select(
+        "raw_id", "run_id", "source", "batch_id", "page", "pos", "response_id", "source_id", "raw_data", "ingested_at", "status", "landed_before"
+    )

@@ -7,7 +7,7 @@ writes, so each one is made harmless to repeat:
 
 * the normalized batch is materialized once into the run's staging folder
   before the first write, so later writes to the tables it reads cannot change
-  what the run computes, and a redo of the same run reads the same batch;
+  what the run computes; a redo of an unfinished run works it out again;
 * raw rows are anti-joined on (run, record) against rows the run already wrote;
 * coins are written only when new or renamed, facts only when their key is not
   stored, so a redo appends nothing twice;
@@ -37,7 +37,8 @@ from marketflow.operators.normalize import as_timestamp
 from marketflow.plans.feeds import DEFAULT_FEEDS, FILE_GATE, RECORD_GATE, Feed
 from marketflow.sources.tables import Warehouse, read_parquet
 
-MAX_ERROR = 4000
+
+RECORD_KEY = ["source", "batch_id", "page", "pos"]
 
 
 def utc_now() -> datetime:
@@ -74,6 +75,14 @@ class RunResult:
     new_mark: datetime | None
 
 
+@dataclass(frozen=True)
+class Earlier:
+    """What earlier runs over a part of the same batch left: the mark before them and their raw rows."""
+
+    mark: datetime | None
+    landed: DataFrame
+
+
 def _no_hook(step: str) -> None:
     return None
 
@@ -132,14 +141,16 @@ def _write_facts(wh: Warehouse, valid: DataFrame, batch_ts, run_id: int, hook, s
 
 
 def ingest_source(wh: Warehouse, tables, feed: Feed, batch_ts, *, run_id: int | None = None,
-                  clock: Callable[[], datetime] = utc_now,
+                  clock: Callable[[], datetime] = utc_now, earlier: Earlier | None = None,
                   hook: Callable[[str], None] = _no_hook) -> RunResult:
     """Run ``feed`` once over ``tables`` (a landing folder or a micro-batch) into ``wh``.
 
     ``batch_ts`` is the run's clock: stamped records, created_at and the run's
     start time all take it.  ``hook(step)`` is called after every write.  A
     failure closes the run FAILED with counts 0 and 0 and the error message;
-    earlier writes stay, and the mark does not move.
+    earlier writes stay, and the mark does not move.  With ``earlier`` the batch has
+    grown since it was last run: its new records are held against the mark it had at
+    first, and those landed before are left alone.
     """
     spark = wh.spark
     batch = to_utc(batch_ts)
@@ -153,7 +164,8 @@ def ingest_source(wh: Warehouse, tables, feed: Feed, batch_ts, *, run_id: int |
     hook("run_start")
     old_mark = None
     try:
-        old_mark = CP.mark_of(checkpoints, feed.source)
+        current = CP.mark_of(checkpoints, feed.source)
+        old_mark = earlier.mark if earlier else current
         built = feed.records(tables, old_mark, batch)
         if feed.gate == FILE_GATE and not built.files:
             _finish(wh, rid, feed, batch, clock, R.SUCCESS, 0, 0)
@@ -163,6 +175,8 @@ def ingest_source(wh: Warehouse, tables, feed: Feed, batch_ts, *, run_id: int |
         if feed.gate == RECORD_GATE:
             mark_col = F.lit(None).cast("timestamp") if old_mark is None else as_timestamp(old_mark)
             records = records.where(CP.is_new(F.col("event_ts"), mark_col))
+        if earlier:
+            records = records.join(earlier.landed.select(*RECORD_KEY).distinct(), RECORD_KEY, "left_anti")
         records.write.mode("overwrite").parquet(staging)
         staged = spark.read.parquet(staging)
 
@@ -176,8 +190,8 @@ def ingest_source(wh: Warehouse, tables, feed: Feed, batch_ts, *, run_id: int |
         if done is not None:
             mine = done.where(F.col("run_id") == rid)
             raw = raw.join(
-                mine.select("source", "batch_id", "page", "pos"),
-                ["source", "batch_id", "page", "pos"],
+                mine.select(*RECORD_KEY),
+                RECORD_KEY,
                 "left_anti",
             )
         wh.append("raw_records", raw)
@@ -191,6 +205,8 @@ def ingest_source(wh: Warehouse, tables, feed: Feed, batch_ts, *, run_id: int |
         _write_facts(wh, M.priced(staged), batch, rid, hook, span)
 
         new_mark = _new_mark(feed, old_mark, batch, built.files, max_us)
+        if earlier and current is not None:
+            new_mark = max(current, new_mark or current)
         _finish(wh, rid, feed, batch, clock, R.SUCCESS, n, v)
         hook("run_finish")
         _advance(wh, feed, rid, new_mark, checkpoints, clock)
@@ -199,7 +215,7 @@ def ingest_source(wh: Warehouse, tables, feed: Feed, batch_ts, *, run_id: int |
     except Crash:
         raise
     except Exception as exc:  # the run is recorded as failed and the cycle goes on
-        message = f"{type(exc).__name__}: {exc}"[:MAX_ERROR]
+        message = f"{type(exc).__name__}: {exc}"
         _finish(wh, rid, feed, batch, clock, R.FAILED, 0, 0, message)
         return RunResult(feed.source, rid, R.FAILED, 0, 0, message, old_mark, old_mark)
 
@@ -224,11 +240,13 @@ def _advance(wh: Warehouse, feed: Feed, rid: int, new_mark, checkpoints: DataFra
 
 def _complete_checkpoint(wh, feed, rid, batch, staging, checkpoints, n, v, clock, hook) -> RunResult:
     """A redo of a run that already succeeded: write its checkpoint if that write was lost."""
-    old_mark = CP.mark_of(checkpoints.where(F.col("last_run_id") != rid), feed.source)
+    old_mark = CP.mark_of(checkpoints.where(~F.col("last_run_id").eqNullSafe(rid)), feed.source)
     has_row = checkpoints.where(F.col("last_run_id") == rid).limit(1).count() > 0
     staged = read_parquet(wh.spark, staging, _staged_schema(wh, staging))
-    max_us = _batch_stats(staged)[2] if staged is not None else None
-    files = 1 if (staged is not None and feed.gate == FILE_GATE) else None
+    if staged is None:  # it found nothing to read, and so moved no mark
+        return RunResult(feed.source, rid, R.SUCCESS, n, v, None, old_mark, old_mark)
+    max_us = _batch_stats(staged)[2]
+    files = 1 if feed.gate == FILE_GATE else None
     new_mark = _new_mark(feed, old_mark, batch, files, max_us)
     if not has_row:
         _advance(wh, feed, rid, new_mark, checkpoints, clock)

@@ -305,10 +305,17 @@ def upsert_coins(spark: SparkSession, folder: str, batch_ts=DEFAULT_BATCH_TS) ->
     return wh.coins()
 
 
+def _priced_batch(spark, folder, batch_ts) -> DataFrame:
+    """The valid records of a batch, parsed once and kept in the shared folder."""
+    path = scratch_dir(spark, "batch")
+    M.priced(common_quotes(spark, folder, batch_ts)).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _insert(spark, folder, table: str, batch_ts, with_change: bool) -> DataFrame:
     wh = warehouse(spark, folder, f"insert-{table}")
-    valid = M.priced(common_quotes(spark, folder, batch_ts))
-    fresh = M.new_facts(valid, wh.facts(table), batch_ts, with_change=with_change)
+    valid = _priced_batch(spark, folder, batch_ts)
+    fresh = M.new_facts(valid, M.stored_keys_near(wh.facts(table), valid), batch_ts, with_change=with_change)
     staging = wh.path("_staging/" + table)
     fresh.write.parquet(staging)
     appended = spark.read.parquet(staging)
@@ -333,14 +340,14 @@ def resolve_coin_ids(spark: SparkSession, folder: str, batch_ts=DEFAULT_BATCH_TS
 
 
 def anti_join_existing(spark: SparkSession, folder: str, batch_ts=DEFAULT_BATCH_TS) -> DataFrame:
-    valid = M.priced(common_quotes(spark, folder, batch_ts))
-    kept = M.anti_join_existing(valid, stored(spark, folder, "market_data"))
+    valid = _priced_batch(spark, folder, batch_ts)
+    kept = M.anti_join_existing(valid, M.stored_keys_near(stored(spark, folder, "market_data"), valid))
     return kept.select("source", "batch_id", "page", "pos", "coin_id", "timestamp")
 
 
 def resolve_stored_facts(spark: SparkSession, folder: str, batch_ts=DEFAULT_BATCH_TS) -> DataFrame:
-    valid = M.priced(common_quotes(spark, folder, batch_ts))
-    out = M.resolve_stored_facts(valid, stored(spark, folder, "market_data"))
+    valid = _priced_batch(spark, folder, batch_ts)
+    out = M.resolve_stored_facts(valid, M.facts_near(stored(spark, folder, "market_data"), valid))
     return out.select("source", "batch_id", "page", "pos", "is_new", "price_usd", "market_cap_usd")
 
 
@@ -453,6 +460,19 @@ def check_constraints(spark: SparkSession, folder: str) -> DataFrame:
     return I.check_constraints(*[stored(spark, folder, n) for n in names])
 
 
+def quarantine_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Write clean coins and facts, and the rows taken out of them; the latter with their reasons."""
+    tables = {n: stored(spark, folder, n) for n in ("coins", "market_data", "prices")}
+    return I.quarantine(tables, scratch_dir(spark, "quarantine"))
+
+
+def raw_records_by_run(spark: SparkSession, folder: str, run: int | None = None) -> DataFrame:
+    """The raw records that runs landed, with the run's status and whether another run had them before."""
+    _ready(spark)
+    records = spark.read.parquet(f"{folder}/raw_records.parquet")
+    return R.raw_records_by_run(records, stored(spark, folder, "etl_runs"), run)
+
+
 # --------------------------------------------------------------------- quotes
 def _base(spark, folder, symbol=None, source=None, start_date=None, end_date=None) -> DataFrame:
     return Q.filtered_quotes(
@@ -692,7 +712,9 @@ def stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     from marketflow.streaming import ingest_stream as S
 
     wh = warehouse(spark, folder, "stream-ingest")
-    S.run_streams(spark, wh, folder)
+    failed = {source: error for source, error in S.run_streams(spark, wh, folder).items() if error}
+    if failed:
+        raise RuntimeError(f"streams failed after the others had finished: {failed}")
     return S.stream_facts(wh)
 
 

@@ -16,12 +16,12 @@ from __future__ import annotations
 import tempfile
 import time
 import uuid
-from datetime import timedelta, timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from marketflow import schemas
 
@@ -99,19 +99,17 @@ class Warehouse:
         """Rows appended under ``root`` (with any extra columns they carry).
 
         With ``span`` = (sources, first, last) only the source and day folders
-        in that range are listed and read, so a run's cost does not grow with
-        the history kept beside it.
+        in that range are read, so a run reads no more as history grows.
         """
         if span is None or name not in DAY_OF:
             return read_parquet(self.spark, self.path(name), schema)
         sources, first, last = span
-        day, end = first.astimezone(timezone.utc).date(), last.astimezone(timezone.utc).date()
-        days = []
-        while day <= end:
-            days.append(day.isoformat())
-            day += timedelta(days=1)
-        glob = f"{self.path(name)}/source={{{','.join(sources)}}}/{DAY}={{{','.join(days)}}}"
-        return read_parquet(self.spark, glob, schema, base=self.path(name))
+        # Filters on the two partition columns: other folders are never read, however wide the span.
+        added = read_parquet(self.spark, self.path(name), StructType([*schema.fields, schemas.StructField(DAY, DateType(), True)]))
+        if added is None:
+            return None
+        lo, hi = (F.lit(t.astimezone(timezone.utc).date().isoformat()).cast("date") for t in (first, last))
+        return added.where(F.col("source").isin(*sources) & F.col(DAY).between(lo, hi)).drop(DAY)
 
     def exists(self, name: str) -> bool:
         schema = schemas.STORED.get(name, schemas.RAW_RECORDS)
@@ -242,10 +240,15 @@ class Warehouse:
         return untouched.unionByName(fold_run_events(replayed.unionByName(events)))
 
 
+def as_instant(t: datetime) -> Column:
+    """A literal instant, exact for every year from 1 to 9999."""
+    return F.timestamp_micros(F.lit((t - datetime(1970, 1, 1, tzinfo=timezone.utc)) // timedelta(microseconds=1)))
+
+
 def _in_span(name: str, span: tuple) -> Column:
     sources, first, last = span
     t = F.col(DAY_OF[name])
-    return F.col("source").isin(*sources) & (t >= F.lit(first).cast("timestamp")) & (t <= F.lit(last).cast("timestamp"))
+    return F.col("source").isin(*sources) & t.between(as_instant(first), as_instant(last))
 
 
 class Landing:

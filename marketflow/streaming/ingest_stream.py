@@ -1,17 +1,21 @@
 """Continuous ingestion: each feed as its own Structured Streaming query.
 
-Every micro-batch is handed to ``foreachBatch``, which splits it into the
-feed's natural batches - one poll of the market pages, one poll of the coin
-catalog with that poll's tickers, one CSV file version - and runs the shared
-ingest job on each, in increasing order, with the batch's own clock (its
-greatest ``fetched_at``, or the file's ``modified_at``).  Only the list of batch
-keys in a micro-batch reaches the driver.
+A micro-batch tells which of the feed's natural batches have new rows: polls of
+the market pages, polls of the coin catalog and its tickers, or CSV file
+versions.  Each of these batches is then read whole from the landed tables and
+given to the shared ingest job, in increasing order, with the batch's own clock
+(its greatest ``fetched_at``, or the file's ``modified_at``).  Only the list of
+batch keys in a micro-batch reaches the driver.
+
+A batch may land in several parts.  When more of its rows arrive after it was
+run, it gets another run: the new records are held against the mark that was in
+force before its first run, and records that landed before are left alone.
 
 Progress is kept twice: Structured Streaming's checkpoint records which
 micro-batches finished, and the checkpoint table records each source's mark.
 If a run fails, the micro-batch fails and the query stops; on restart the
 micro-batch is delivered again, open runs of the feed are first marked failed,
-finished batches are skipped, and unfinished ones are redone as a new attempt.
+finished batches are skipped, and unfinished ones are redone under the same run.
 Every write of a run is safe to repeat, so the facts end up exactly those of
 an uninterrupted stream.
 
@@ -24,7 +28,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -37,8 +42,6 @@ from marketflow.plans import feeds as FD
 from marketflow.plans import ingest as IG
 from marketflow.sources.tables import Landing, Warehouse, scratch_dir
 
-MAX_ATTEMPTS = 50
-
 
 class BatchFailed(RuntimeError):
     """A run of the stream failed; the micro-batch is redone when the stream restarts."""
@@ -63,79 +66,55 @@ class StreamFeed:
     """How a stream of one landed table becomes the feed's batches."""
 
     feed: FD.Feed
-    table: str
+    tables: tuple[str, ...]
     batch_key: str
     order: tuple[str, ...]
     clock: str
-    tables: Callable[[DataFrame, object, object], FD.FrameTables]
-    name: str = field(default="")
 
-    def __post_init__(self):
-        self.name = self.name or self.feed.source
+    def landed(self, landing: Landing, keys: list) -> dict[str, DataFrame]:
+        """All landed rows of some batches, by table; the literal filter reaches the Parquet scan."""
+        return {name: landing.table(name).where(F.col(self.batch_key).isin(keys)) for name in self.tables}
 
 
-def _gecko_tables(part: DataFrame, key, landing: Landing) -> FD.FrameTables:
-    return FD.FrameTables({"gecko_pages": part})
+STREAM_FEEDS = {
+    "coingecko": StreamFeed(FD.COINGECKO, ("gecko_pages",), "poll", ("poll",), "fetched_at"),
+    "coinpaprika": StreamFeed(FD.COINPAPRIKA, ("paprika_catalog", "paprika_tickers"), "poll", ("poll",), "fetched_at"),
+    "csv": StreamFeed(FD.CSV_FEED, ("csv_drops",), "file_id", ("modified_at", "file_id"), "modified_at"),
+}
 
 
-def _paprika_tables(part: DataFrame, key, landing: Landing) -> FD.FrameTables:
-    tickers = landing.table("paprika_tickers").where(F.col("poll") == key)
-    return FD.FrameTables({"paprika_catalog": part, "paprika_tickers": tickers})
+def _batches(micro: DataFrame, sf: StreamFeed, landing: Landing) -> list[tuple]:
+    """(key, clock in epoch microseconds, landed rows) of every batch that a micro-batch adds to, in order.
 
+    Clock and rows are those of the whole batch as it has landed by now, not of
+    the part that happens to arrive in this micro-batch.
+    """
+    keys = [r[0] for r in micro.select(sf.batch_key).distinct().collect()]
+    if not keys:
+        return []
+    rows = [df.select(sf.batch_key, F.col(sf.clock).alias("_clock"), *[F.col(c).alias(f"_o{i}") for i, c in enumerate(sf.order)])
+            for df in sf.landed(landing, keys).values()]
+    order = [f"_o{i}" for i in range(len(sf.order))]
+    found = reduce(DataFrame.unionByName, rows).groupBy(sf.batch_key).agg(
+        F.unix_micros(F.max("_clock")).alias("us"), F.count("*").alias("n"), *[F.min(c).alias(c) for c in order]
+    )
+    return [(r[0], r["us"], r["n"]) for r in found.orderBy(*order).collect()]
 
-def _csv_tables(part: DataFrame, key, landing: Landing) -> FD.FrameTables:
-    return FD.FrameTables({"csv_drops": part})
 
-
-STREAM_FEEDS = {
-    "coingecko": StreamFeed(FD.COINGECKO, "gecko_pages", "poll", ("poll",), "fetched_at", _gecko_tables),
-    "coinpaprika": StreamFeed(FD.COINPAPRIKA, "paprika_catalog", "poll", ("poll",), "fetched_at", _paprika_tables),
-    "csv": StreamFeed(FD.CSV_FEED, "csv_drops", "file_id", ("modified_at", "file_id"), "modified_at", _csv_tables),
-}
+def _run_id(source: str, key, rows: int) -> int:
+    """A batch keeps its run until more of its rows land."""
+    return IG.run_id_for(source, IG._EPOCH, f"{key}#{rows}")
 
 
-def _batch_keys(spark: SparkSession, micro: DataFrame, sf: StreamFeed, landing: Landing) -> list[tuple]:
-    """(key, clock in epoch microseconds) of every feed batch in a micro-batch, in order."""
-    clock = F.max(sf.clock)
-    keys = micro.groupBy(sf.batch_key).agg(
-        clock.alias("_clock"), *[F.min(c).alias(f"_o{i}") for i, c in enumerate(sf.order)]
-    )
-    rows = (
-        keys.orderBy(*[f"_o{i}" for i in range(len(sf.order))])
-        .select(sf.batch_key, F.unix_micros("_clock").alias("us"))
-        .collect()
-    )
-    found = [(r[0], r["us"]) for r in rows]
-    if sf.feed.source == "coinpaprika" and found:
-        # A poll's clock is the latest fetch among its catalog entries and
-        # tickers.  Only this micro-batch's polls are read, as a literal filter
-        # the Parquet scan applies, so the cost does not grow with the history.
-        polls = [k for k, _ in found]
-        fetched = (
-            landing.table("paprika_tickers")
-            .where(F.col("poll").isin(polls))
-            .groupBy("poll")
-            .agg(F.unix_micros(F.max("fetched_at")).alias("us"))
-            .collect()
-        )
-        latest = {r["poll"]: r["us"] for r in fetched}
-        found = [(k, max((u for u in (us, latest.get(k)) if u is not None), default=None))
-                 for k, us in found]
-    return found
-
-
-def _attempt_run_id(wh: Warehouse, source: str, batch_ts, key) -> int | None:
-    """The run id to use for a feed batch, or None when the batch already succeeded."""
-    candidates = [IG.run_id_for(source, batch_ts, f"{key}#{i}") for i in range(MAX_ATTEMPTS)]
-    rows = wh.etl_runs().where(F.col("run_id").isin(candidates)).select("run_id", "status").collect()
-    status = {r["run_id"]: (r["status"] or "").upper() for r in rows}
-    for rid in candidates:
-        s = status.get(rid)
-        if s == R.SUCCESS:
-            return rid
-        if s is None:
-            return rid
-    raise BatchFailed(f"{source} batch {key} failed {MAX_ATTEMPTS} times")
+def _earlier(wh: Warehouse, source: str, key, rows: int) -> IG.Earlier | None:
+    """What finished runs over fewer rows of the same batch left, if there are any."""
+    runs = [_run_id(source, key, n) for n in range(1, rows)]
+    checkpoints = wh.table("etl_checkpoints").where(F.col("source_name") == source)
+    first = checkpoints.where(F.col("last_run_id").isin(runs)).agg(F.min("version")).first()[0] if runs else None
+    if first is None:
+        return None
+    landed = wh.table("raw_records").where((F.col("source") == source) & (F.col("batch_id") == key))
+    return IG.Earlier(CP.mark_of(checkpoints.where(F.col("version") < first), source), landed.where(F.col("run_id").isin(runs)))
 
 
 def sweep_open_runs(wh: Warehouse, source: str, now) -> None:
@@ -150,14 +129,12 @@ def process_micro_batch(wh: Warehouse, landing: Landing, sf: StreamFeed, micro:
                         hook: Callable[[str], None] = IG._no_hook,
                         clock: Callable = IG.utc_now) -> list[IG.RunResult]:
     """Run the feed's ingest job on every batch of one micro-batch, in order."""
-    spark = wh.spark
     results = []
-    for key, us in _batch_keys(spark, micro, sf, landing):
-        batch_ts = utc_from_micros(us)
-        rid = _attempt_run_id(wh, sf.feed.source, batch_ts, key)
-        part = micro.where(F.col(sf.batch_key) == key)
+    for key, us, rows in _batches(micro, sf, landing):
+        source = sf.feed.source
         result = IG.ingest_source(
-            wh, sf.tables(part, key, landing), sf.feed, batch_ts, run_id=rid, clock=clock, hook=hook
+            wh, FD.FrameTables(sf.landed(landing, [key])), sf.feed, utc_from_micros(us), run_id=_run_id(source, key, rows),
+            clock=clock, earlier=_earlier(wh, source, key, rows), hook=hook,
         )
         results.append(result)
         if result.status != R.SUCCESS:
@@ -177,14 +154,12 @@ def start_stream(spark: SparkSession, wh: Warehouse, folder: str, source: str, *
     sf = STREAM_FEEDS[source]
     landing = Landing(spark, folder)
     sweep_open_runs(wh, sf.feed.source, clock())
-    stream = _stream_source(spark, folder, sf.table)
+    # The stream only says which batches have new rows; the rows are read from the landed tables.
+    arrivals = [_stream_source(spark, folder, name).select(sf.batch_key) for name in sf.tables]
+    stream = reduce(DataFrame.unionByName, arrivals)
 
     def each(micro: DataFrame, epoch_id: int) -> None:
-        micro.persist()
-        try:
-            process_micro_batch(wh, landing, sf, micro, hook=hook, clock=clock)
-        finally:
-            micro.unpersist()
+        process_micro_batch(wh, landing, sf, micro, hook=hook, clock=clock)
 
     writer = stream.writeStream.foreachBatch(each).option(
         "checkpointLocation", wh.path(f"_streams/{source}")
@@ -209,7 +184,7 @@ def run_streams(spark: SparkSession, wh: Warehouse, folder: str,
             query.awaitTermination()
             errors[source] = None
         except Exception as exc:
-            errors[source] = str(exc)[: IG.MAX_ERROR]
+            errors[source] = str(exc)
     return errors
 
 

@@ -197,3 +197,23 @@ def test_render_measures_hides_zero(spark):
     df = spark.createDataFrame([(Decimal("0"), Decimal("0"))], "p decimal(20,8), c decimal(20,2)")
     row = df.select(N.render_price(F.col("p")).alias("p"), N.render_optional(F.col("c")).alias("c")).first()
     assert row["p"] == 0.0 and row["c"] is None
+
+
+def test_search_text_escapes_are_read_in_pairs(spark):
+    from marketflow.operators.quotes import filter_symbol
+
+    coins = spark.createDataFrame([("A\\AB",), ("AAB",), ("A%B",), ("A\\",)], "symbol string")
+    found = lambda s: sorted(r.symbol for r in filter_symbol(coins, s).collect())
+    assert found("\\\\a") == ["A\\AB"]
+    assert found("\\a\\a") == ["AAB"]
+    assert found("a\\%") == ["A%B"]
+    assert found("a\\") == ["A\\", "A\\AB"]
+
+
+def test_written_numbers_come_from_their_own_object(spark):
+    # Made-up ticker with equal prices in two currencies.
+    text = '{"quotes": {"EUR": {"price": 1.50}, "USD": {"cap": 2, "price": 1.5000}}, "price": 1.5}'
+    row = spark.createDataFrame([(text,)], "t string").select(
+        *[J.scalar_text(F.try_parse_json("t"), p, F.col("t")).alias(n) for n, p in (("usd", "$.quotes.USD.price"), ("eur", "$.quotes.EUR.price"))]
+    ).first()
+    assert (row.usd, row.eur) == ("1.5000", "1.50")

@@ -78,7 +78,7 @@ def test_catalog_and_tickers(spark):
 def test_scan_csv_binds_by_header_and_handles_rfc4180(spark):
     # Made-up CSV files with a BOM, CRLF, quoted fields and short and long rows.
     a = "\ufeffname,symbol,price_usd,market_cap\r\nBitcoin,BTC,\"45,000.00\",850\r\n\"Multi\nLine\",\"Q\"\"T\",1,\r\nShort,S\r\n\r\nExtra,E,2,3,4"
-    b = "symbol,name,price_usd\nETH,Ethereum,2800"
+    b = "symbol,name,price_usd\nFLT,Flint,17.5"
     drops = spark.createDataFrame([(1, "a.csv", T0, a), (2, "b.csv", T0, b)], schemas.CSV_DROPS)
     got = CSV.scan_csv(drops).orderBy("file_id", "row").collect()
     assert [tuple(r) for r in got] == [
@@ -86,7 +86,7 @@ def test_scan_csv_binds_by_header_and_handles_rfc4180(spark):
         (1, 1, 'Q"T', "Multi\nLine", "1", None),
         (1, 2, "S", "Short", None, None),
         (1, 3, "E", "Extra", "2", "3"),
-        (2, 0, "ETH", "Ethereum", "2800", None),
+        (2, 0, "FLT", "Flint", "17.5", None),
     ]
     ids = {(r.file_id, r.row): r.row_id for r in CSV.csv_row_ids(drops).collect()}
     assert ids[(1, 0)] == "0_BTC" and ids[(2, 0)] == "0_ETH"

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+import json
 import os
 
 import pytest
+from conftest import utc
 from pyspark.sql import functions as F
 
 from marketflow.functions.times import utc_from_micros
+from marketflow import schemas
 from marketflow.plans import feeds as FD
 from marketflow.plans import ingest as IG
 from marketflow.plans import jobs
+from marketflow.sources.tables import Warehouse
 from marketflow.streaming import ingest_stream as S
 
 
@@ -56,24 +60,53 @@ def test_stream_equals_one_run_per_poll(spark, data_dir, source):
 
 
 def test_ticker_poll_clock_is_the_latest_fetch_of_the_poll(spark, data_dir):
-    folder = os.path.join(data_dir, "sf0.001")
-    landing = jobs.landing(spark, folder)
-    read = []
-
-    class Recording:
-        def table(self, name):
-            df = landing.table(name)
-            read.append((name, df))
-            return df
-
-    catalog = landing.table("paprika_catalog")
-    poll = catalog.agg(F.min("poll")).first()[0]
-    micro = catalog.where(F.col("poll") == poll)
-    keys = S._batch_keys(spark, micro, S.STREAM_FEEDS["coinpaprika"], Recording())
-
-    fetched = micro.select("fetched_at").unionByName(
-        landing.table("paprika_tickers").where(F.col("poll") == poll).select("fetched_at")
-    )
-    expected = fetched.agg(F.unix_micros(F.max("fetched_at"))).first()[0]
-    assert keys == [(poll, expected)]
-    assert "paprika_tickers" in [name for name, _ in read]
+    landing = jobs.landing(spark, os.path.join(data_dir, "sf0.001"))
+    feed = S.STREAM_FEEDS["coinpaprika"]
+    poll = landing.table("paprika_catalog").agg(F.min("poll")).first()[0]
+    rows = [t.select("fetched_at") for t in feed.landed(landing, [poll]).values()]
+    expected = rows[0].unionByName(rows[1]).agg(F.unix_micros(F.max("fetched_at")), F.count("*")).first()
+    one = landing.table("paprika_catalog").where(F.col("poll") == poll).limit(1)
+    assert S._batches(one, feed, landing) == [(poll, *expected)]
+
+
+@pytest.mark.parametrize("source", ["coingecko", "coinpaprika"])
+def test_polls_that_land_in_parts_are_ingested_whole(spark, data_dir, tmp_path, source):
+    # One part lands before each start of the stream: pages one by one, tickers after their catalog.
+    landing = jobs.landing(spark, os.path.join(data_dir, "sf0.001"))
+    names = S.STREAM_FEEDS[source].tables
+    poll = landing.table(names[0]).agg(F.min("poll")).first()[0]
+    tables = {n: landing.table(n).where(F.col("poll") == poll) for n in names}
+    parts = [(names[0], tables[names[0]].where(F.col("page") == p)) for p in (1, 2, 3)] if source == "coingecko" else list(tables.items())
+    for n in names:
+        tables[n].limit(0).write.parquet(f"{tmp_path}/parts/{n}.parquet")
+        tables[n].write.parquet(f"{tmp_path}/whole/{n}.parquet")
+    stores = {}
+    for kind in ("parts", "whole"):
+        stores[kind] = Warehouse(spark, f"{tmp_path}/store-{kind}")
+        stores[kind].ensure_tables()
+        for n, part in parts if kind == "parts" else [(None, None)]:
+            if n:
+                part.write.mode("append").parquet(f"{tmp_path}/{kind}/{n}.parquet")
+            S.start_stream(spark, stores[kind], f"{tmp_path}/{kind}", source, once=True).awaitTermination()
+
+    def facts(store):  # records without a time of their own carry that of their run
+        stamped = store.table("etl_runs").select("started_at").distinct().withColumnRenamed("started_at", "timestamp")
+        rows = S.stream_facts(store)
+        timed = rows.join(stamped, "timestamp", "left_anti").select("coin_id", "timestamp", "price_usd")
+        return sorted(map(tuple, timed.collect())), rows.count()
+
+    got, want = facts(stores["parts"]), facts(stores["whole"])
+    assert got == want and want[1] > 0
+
+
+def test_a_record_of_year_9999_does_not_stop_its_source(spark, tmp_path):
+    # Made-up quotes at both ends of the calendar.
+    quote = lambda s, t: {"id": s, "symbol": s, "name": s, "current_price": 2, "last_updated": t}
+    body = json.dumps([quote("old", "0001-01-01T00:00:00Z"), quote("far", "9999-12-31T00:00:00Z"), quote("now", "2025-03-03T00:00:00Z")])
+    at = utc(2025, 3, 4)
+    pages = FD.FrameTables({"gecko_pages": spark.createDataFrame([(1, 1, at, body)], schemas.GECKO_PAGES)})
+    store = Warehouse(spark, f"{tmp_path}/store")
+    store.ensure_tables()
+    assert IG.ingest_source(store, pages, FD.COINGECKO, at).error is None
+    again = IG.rewind_and_replay(store, pages, FD.COINGECKO, utc(1970, 1, 1), utc(2025, 3, 5))
+    assert (again.error, S.stream_facts(store).count()) == (None, 3)
