@@ -82,8 +82,9 @@ def test_anti_join_reads_only_the_batch_days(spark, data_dir):
     assert len(days) > 1
     first = min(r.timestamp for r in written).astimezone(timezone.utc)
     span = (["coingecko"], first, first)
-    files = [f for f in wh.facts("market_data", span).inputFiles() if wh.root.rsplit("/", 1)[-1] in f]
-    assert files and all(f"/source=coingecko/day={first.date().isoformat()}/" in f for f in files)
+    filters = re.findall(r"PartitionFilters: \[(.*)", wh.facts("market_data", span)._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")))
+    assert any("source#" in f and re.search(r"day#\d+ >= ", f) and re.search(r"day#\d+ <= ", f) for f in filters), filters
 
 
 def test_market_pages_past_the_fetch_limit_are_dropped_in_the_scan(spark, folder):

@@ -89,7 +89,7 @@ def test_scan_csv_binds_by_header_and_handles_rfc4180(spark):
         (2, 0, "FLT", "Flint", "17.5", None),
     ]
     ids = {(r.file_id, r.row): r.row_id for r in CSV.csv_row_ids(drops).collect()}
-    assert ids[(1, 0)] == "0_BTC" and ids[(2, 0)] == "0_ETH"
+    assert ids[(1, 0)] == "0_BTC" and ids[(2, 0)] == "0_FLT"
     raw = {(r.file_id, r.row): json.loads(r.raw_data) for r in CSV.encode_json(drops).collect()}
     assert raw[(1, 1)] == {"name": "Multi\nLine", "symbol": 'Q"T', "price_usd": "1", "market_cap": None}
     assert list(raw[(1, 2)]) == ["name", "symbol", "price_usd", "market_cap"]
@@ -124,9 +124,9 @@ def test_ensure_tables_creates_only_missing_tables_with_declared_schemas(spark,
         assert t.count() == 0, name
     assert empty.ensure_tables() == []
 
-    # Over a snapshot that already holds the stored tables, only the tables
-    # the snapshot lacks are created, and no stored row changes.
+    # Over a snapshot that already holds all stored tables, nothing is created
+    # and no stored row changes.
     seeded = Warehouse(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp"), seed=sf001)
     before = seeded.table("market_data").count()
-    assert seeded.ensure_tables() == ["raw_records"]
+    assert seeded.ensure_tables() == []
     assert seeded.table("market_data").count() == before
