@@ -13,12 +13,14 @@ from marketflow.plans import ingest as IG
 from marketflow.plans import jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInArrow")
-# Only these jobs read CSV files, whose RFC 4180 records are split by one Python step.
+# Only these jobs read CSV files, whose RFC 4180 records are split by one Python step. (The
+# jobs in PRUNES_FACTS do so too, but parse their batch once, before the plan that they return.)
 READS_CSV = {
-    "encode_json", "audit_columns", "resolve_coin_ids", "anti_join_existing", "resolve_stored_facts",
+    "encode_json", "audit_columns", "resolve_coin_ids",
     "first_quote_per_key", "last_name_per_coin", "ingest_counts", "normalize_csv", "union_sources",
     "require_identity", "require_price", "scan_csv", "csv_row_ids",
 }
+PRUNES_FACTS = ["anti_join_existing", "resolve_stored_facts"]
 READ_ONLY = [
     "canonical_symbols", "clean_decimals", "parse_event_times", "fill_timestamps", "align_time_zones",
     "extract_json_fields", "encode_json", "decode_checkpoint_data", "audit_columns", "render_measures",
@@ -50,6 +52,13 @@ def test_python_runs_only_to_split_csv_records(spark, folder, name):
     assert ("MapInPandas" in plan) == (name in READS_CSV), name
 
 
+@pytest.mark.parametrize("name", PRUNES_FACTS)
+def test_merges_read_only_stored_facts_near_the_batch(spark, folder, name):
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    plan = getattr(jobs, name)(spark, folder)._jdf.queryExecution().explainString(mode)
+    assert re.search(r"PushedFilters: .*In\(source.*GreaterThanOrEqual\(timestamp", plan)
+
+
 def test_quote_page_pushes_filters_and_takes_top_k(spark, folder):
     df = jobs.quote_page(spark, folder, page=2, page_size=20, symbol="au", source="CoinGecko",
                          start_date="2025-03-10T00:00:00Z", end_date="2025-03-20T00:00:00Z")
