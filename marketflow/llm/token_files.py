@@ -56,7 +56,7 @@ def _encode(texts: list[str | None], definition: str, end_id: int | None) -> tup
     if len(known) > KEPT_WORDS:
         known.clear()
     cut = [units(t) if t else [] for t in texts]
-    new = sorted(set().union(*cut) - known.keys())
+    new = [word for word in set().union(*cut) if word not in known]
     for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
         known[word] = struct.pack(f"<{len(found)}I", *found.ids)
     end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
