@@ -7,6 +7,10 @@ the most there could be, is its importance. Menus, notices and adverts look alik
 and have little; articles have much. Branches with much less importance than the page as a
 whole are cut from each page.
 
+Copies of an article agree too, in the article itself. So pages with the same article count as one
+page, elements in the same surroundings count once, and what a page marks as its article is never
+cut for its importance.
+
 Elements whose tag or names say what they are (nav, footer, class "sidebar") are cut on any
 site, as many have too few pages to compare. Where a page marks its article, only that counts.
 """
@@ -15,6 +19,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from hashlib import blake2b
 from zlib import crc32
 
 import pyarrow as pa
@@ -24,7 +29,7 @@ from marketflow.llm.html_tree import Node, read_page
 from marketflow.llm.shared import with_columns, written
 from marketflow.llm.words import slices
 
-#: Pages that must have an element before its importance is judged.
+#: Pages with different articles that must have an element before its importance is judged.
 MIN_PAGES = 5
 #: Importance, as a share of that of whole pages, below which a branch is cut.
 MIN_IMPORTANCE = 0.3
@@ -43,40 +48,45 @@ _MAIN = {"article", "main"}
 
 def _marks(nodes: list[Node], cut: set[int]) -> tuple[list[bool], list[bool]]:
     """For each container: whether it is outside the main text, and whether it is in a marked article."""
-    out, main = [False], [False]
+    out, low, main = [False], [False], [False]
     for node in nodes[1:]:
         around = node.tag in _NEVER_TEXT or node.tag == "header" and not main[node.parent] or node.hidden
         named = node.tag not in ("html", "body", "article", "main") and bool(node.names) and bool(_AROUND.search(node.names))
         named = named or node.tag == "article" and "comment" in node.names
-        out.append(out[node.parent] or around or named or node.path in cut)
+        out.append(out[node.parent] or around or named)
         main.append(main[node.parent] or node.tag in _MAIN)
-    return out, main
+        low.append(not main[-1] and (low[node.parent] or node.path in cut))
+    return [a or b for a, b in zip(out, low)], main
 
 
-def main_text(html: str | None, cut: set[int] = frozenset()) -> str:
-    """The text blocks of a page's article, one a line. cut: paths of branches that hold none of it."""
-    if not html:
-        return ""
-    nodes, blocks = read_page(html)
+def _article(nodes: list[Node], blocks: list[tuple[int, str]], cut: set[int]) -> str:
     out, main = _marks(nodes, cut)
     kept = [(main[k], text) for k, text in blocks if not out[k]]
     marked = any(m for m, _ in kept)
     return "\n".join(text for m, text in kept if m or not marked)
 
 
-def _features(html: str | None) -> dict[int, tuple[int, int]]:
-    """Hashes of the text and of the elements in each container path of a page; 0 is the whole page."""
+def main_text(html: str | None, cut: set[int] = frozenset()) -> str:
+    """The text blocks of a page's article, one a line. cut: paths of branches that hold none of it."""
+    return _article(*read_page(html), cut) if html else ""
+
+
+def _features(html: str | None) -> list[tuple[int, int, int, int, int, int]]:
+    """For each container path of a page, 0 for the whole page: hashes of the page's article, its text, the path, the text around it, and its own text and elements."""
     nodes, blocks = read_page(html or "")
     own = [0] * len(nodes)
     for k, text in blocks:
         own[k] = own[k] * 31 + crc32(text.encode()) + 1 & (1 << 62) - 1
     for k in range(len(nodes) - 1, 0, -1):
         own[nodes[k].parent] = own[nodes[k].parent] * 31 + own[k] & (1 << 62) - 1
-    found: dict[int, tuple[int, int]] = {}
+    found: dict[int, tuple[int, int, int]] = {}
     for node, text in zip(nodes, own):
-        before = found.get(node.path, (0, 0))
-        found[node.path] = (before[0] * 31 + text & (1 << 62) - 1, crc32(" ".join(node.shape).encode(), before[1]))
-    return found
+        before = found.get(node.path, (0, 0, 0))
+        around = own[max(node.parent, 0)]
+        found[node.path] = (before[0] * 31 + around & (1 << 62) - 1, before[1] * 31 + text & (1 << 62) - 1, crc32(" ".join(node.shape).encode(), before[2]))
+    article = _article(nodes, blocks, set())
+    article = int.from_bytes(blake2b(article.encode(), digest_size=7).digest()) if article else own[0]
+    return [(article, own[0], path, *hashes) for path, hashes in found.items()]
 
 
 def _host() -> F.Column:
@@ -88,12 +98,14 @@ def site_branches(pages: DataFrame) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
-            rows = [(host, path, *hashes) for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()) for path, hashes in _features(html).items()]
+            rows = [(host, *hashes) for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()) for hashes in _features(html)]
             columns = list(zip(*rows))
-            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), *(pa.array(c, pa.int64()) for c in columns[1:])], ["host", "path", "text", "shape"])
+            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), *(pa.array(c, pa.int64()) for c in columns[1:])], ["host", "article", "page", "path", "around", "text", "shape"])
 
-    seen = pages.where("html is not null").select(_host().alias("host"), "html").where("host <> ''").mapInArrow(scan, "host string, path long, text long, shape long")
-    both = seen.groupBy("host", "path", "text", "shape").count()
+    seen = pages.where("html is not null").select(_host().alias("host"), "html").where("host <> ''").mapInArrow(scan, "host string, article long, page long, path long, around long, text long, shape long")
+    # One page speaks for all with its article.
+    once = seen.groupBy("host", "path", "article").agg(F.min(F.struct("page", "around", "text", "shape")).alias("of"))
+    both = once.select("host", "path", "of.around", "of.text", "of.shape").distinct().groupBy("host", "path", "text", "shape").count()
     both = written(both, "style-tree")
 
     def entropy(what: str) -> DataFrame:

@@ -34,6 +34,22 @@ def test_what_a_site_repeats_is_cut(spark):
     assert extract_text(got.limit(0)).count() == 0
 
 
+def test_copies_of_a_page_keep_their_article(spark):
+    page = lambda menu, text, tag="article": f'<body><nav>{menu}</nav><div class="x1">Notice</div><{tag} class="x2"><p>{text}</p></{tag}></body>'
+    rows = [("a.example", page(i, f"Text {max(i, 7)}")) for i in range(10)]  # 8 of 10 have the same article
+    rows += [("b.example", page(i, f"Text {max(i, 7)}", "div")) for i in range(10)]
+    listed = "Copy<ul><li>item</ul>"
+    rows += [(host, page(i, listed if i < 6 else f"Text {i}", tag)) for host, tag in (("c.example", "article"), ("d.example", "div")) for i in range(20)]
+    advert = lambda i: f'<div class="x3">Offer {i}</div>'
+    rows += [("e.example", advert(i) + page(i, listed if i < 6 else f"Text {i}", "div")) for i in range(20)]
+    frame = spark.createDataFrame([(i, f"https://{host}/{i}", html) for i, (host, html) in enumerate(rows)], "page_id long, url string, html string")
+    text = [r.text for r in extract_text(frame).orderBy("page_id").collect()]
+    assert text[:10] == [f"Text {max(i, 7)}" for i in range(10)]
+    assert text[10:20] == [f"Notice\nText {max(i, 7)}" for i in range(10)]  # three articles are too few to tell a notice
+    assert text[20:40] == text[40:60] == ["Copy\nitem"] * 6 + [f"Text {i}" for i in range(6, 20)]
+    assert text[60:] == [f"Offer {i}\n" + ("Copy\nitem" if i < 6 else f"Text {i}") for i in range(20)]
+
+
 def _response(http: bytes, **headers: str) -> bytes:
     lines = {"WARC-Type": "response", "WARC-Record-ID": "<urn:made-up:1>", "WARC-Target-URI": "http://a.example/", "Content-Length": str(len(http)), **headers}
     return "\r\n".join(["WARC/1.0", *(f"{k.replace('_', '-')}: {v}" for k, v in lines.items()), "", ""]).encode() + http + b"\r\n\r\n"
