@@ -33,10 +33,11 @@ def piece_counts(spark: SparkSession, folder: str, model: str | None = None) ->
     from sentencepiece import SentencePieceProcessor
 
     model = SentencePieceProcessor(model_file=model or _tokenizer_file("piece_bpe_32k.model"))
-    pieces = [model.id_to_piece(i) for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
-    first = [p[1:] for p in pieces if p.startswith("▁") and len(p) > 1]
-    later = [p for p in pieces if not p.startswith("▁")]
-    return word_pieces.count_pieces(_table(spark, folder, "documents").select("doc_id", "text"), first, later).drop("text")
+    ids = range(model.get_piece_size())
+    pieces = [model.id_to_piece(i) for i in ids if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
+    first = [p for p in pieces if p.startswith("▁")]
+    as_bytes = sum(map(model.is_byte, ids)) == 256
+    return word_pieces.count_pieces(_table(spark, folder, "documents").select("doc_id", "text"), first, pieces, "▁", as_bytes).drop("text")
 
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:

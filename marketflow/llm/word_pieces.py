@@ -26,21 +26,28 @@ KEPT_WORDS = 500_000
 class PieceCounter(dict):
     """Number of pieces by word; 0 for a word that the vocabulary cannot cover."""
 
-    def __init__(self, first: Iterable[str], later: Iterable[str]):
-        """first: pieces that begin a word. later: pieces that continue one."""
+    def __init__(self, first: Iterable[str], later: Iterable[str], mark: str = "", as_bytes: bool = False):
+        """first: pieces that begin a word. later: pieces that continue one.
+
+        mark is read in front of each word. as_bytes: where no piece fits, a character counts as
+        the bytes of its UTF-8 form, so every word is covered.
+        """
+        self.mark, self.as_bytes = mark, as_bytes
         # States 0 and 1 are the beginning of a word and of a later piece.
         self.next: list[dict[str, int]] = [{}, {}]
-        ends = [False, False]
+        ends = [0, 0]  # pieces that a state's last piece counts as; 0 inside a piece
+        first, later = list(first), list(later)
+        letters = set().union(*first, *later) if as_bytes else ()
         for root, pieces in enumerate((first, later)):
-            for piece in pieces:
+            for piece, count in [*((c, len(c.encode())) for c in letters), *((p, 1) for p in pieces if p)]:
                 at = root
                 for c in piece:
                     if c not in self.next[at]:
                         self.next[at][c] = len(self.next)
                         self.next.append({})
-                        ends.append(False)
+                        ends.append(0)
                     at = self.next[at][c]
-                ends[at] = at > 1
+                ends[at] = count
         self.link = [-1] * len(self.next)
         self.popped = [0] * len(self.next)
         queue = deque([0, 1])
@@ -49,7 +56,7 @@ class PieceCounter(dict):
             for c, child in self.next[at].items():
                 queue.append(child)
                 if ends[child]:
-                    self.link[child], self.popped[child] = 1, 1
+                    self.link[child], self.popped[child] = 1, ends[child]
                     continue
                 back, popped = self.link[at], self.popped[at]
                 while back >= 0 and c not in self.next[back]:
@@ -60,13 +67,17 @@ class PieceCounter(dict):
 
     def __missing__(self, word: str) -> int:
         at, count = 0, 0
-        for c in word:
+        for c in self.mark + word:
             while (to := self.next[at].get(c)) is None:
                 count += self.popped[at]
                 at = self.link[at]
                 if at < 0:
-                    self[word] = 0
-                    return 0
+                    if not self.as_bytes:
+                        self[word] = 0
+                        return 0
+                    count += len(c.encode())
+                    to = 1
+                    break
             at = to
         while at != 1:
             count += self.popped[at]
@@ -78,13 +89,14 @@ class PieceCounter(dict):
         return count
 
 
-def count_pieces(docs: DataFrame, first: list[str], later: list[str]) -> DataFrame:
+def count_pieces(docs: DataFrame, first: list[str], later: list[str], mark: str = "", as_bytes: bool = False) -> DataFrame:
     """docs, in its own columns, with n_words, n_pieces and n_unknown last; earlier ones are replaced.
 
-    Words end at white space. A word that the pieces cannot cover counts as one unknown piece.
-    A null text has no words.
+    Words end at white space, and mark is read in front of each. A word that the pieces cannot
+    cover counts as one unknown piece; with as_bytes there is none, as characters without a piece
+    count as their UTF-8 bytes. A null text has no words.
     """
-    vocabulary = docs.sparkSession.sparkContext.broadcast((first, later))
+    vocabulary = docs.sparkSession.sparkContext.broadcast((first, later, mark, as_bytes))
     columns = ["n_words", "n_pieces", "n_unknown"]
     docs = docs.drop(*columns)
 

@@ -9,7 +9,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from marketflow.llm import byte_bpe, token_files
-from marketflow.llm.queries import rank_file
+from marketflow.llm.queries import piece_counts, rank_file
 from marketflow.llm.word_packing import pack, unpack
 from marketflow.llm.word_pieces import PieceCounter, count_pieces
 
@@ -104,3 +104,22 @@ def test_piece_counts_are_those_of_greedy_search(spark):
     frame = spark.createDataFrame([("ab abd", 1), (None, 2), ("", 3)], "text string, n_words int")
     got = count_pieces(frame, ["a"], ["b"]).collect()
     assert [tuple(r)[1:] for r in got] == [(2, 3, 1), (0, 0, 0), (0, 0, 0)]
+
+
+def test_every_word_is_covered_with_byte_pieces(spark, folder):
+    rng = random.Random(6)
+    piece = lambda: "".join(rng.choice("abé") for _ in range(rng.randrange(1, 6)))
+    for _ in range(30):
+        pieces = {"▁", *(rng.choice(["▁", ""]) + piece() for _ in range(15))}
+        counter = PieceCounter([p for p in pieces if p[0] == "▁"], pieces, "▁", as_bytes=True)
+        for _ in range(200):
+            word = "".join(rng.choice("abé🎉▁" if rng.random() < 0.1 else "abé") for _ in range(rng.randrange(1, 14)))
+            at, count, marked = 0, 0, "▁" + word
+            while at < len(marked):
+                end = next((e for e in range(len(marked), at, -1) if marked[at:e] in pieces), 0)
+                count += 1 if end else len(marked[at].encode())
+                at = end or at + 1
+            assert counter[word] == count, (word, pieces)
+    texts = ["ñado", "𓀀", "the", "中" * 50 + "𓀀", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{folder}/documents.parquet")
+    assert [tuple(r) for r in piece_counts(spark, folder).orderBy("doc_id").collect()] == [(0, 1, 3, 0), (1, 1, 5, 0), (2, 1, 1, 0), (3, 1, 55, 0), (4, 0, 0, 0)]
