@@ -32,7 +32,7 @@ from marketflow.llm.components import components
 from marketflow.llm.shared import written
 from marketflow.llm.words import SPACES, mix, slices, split_words
 
-SHINGLE_WORDS = 4
+SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 80
 SKETCH_SIZE = 64
 #: Share of pairs with just the least similarity that a sketch may miss.

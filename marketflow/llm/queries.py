@@ -41,8 +41,8 @@ def piece_counts(spark: SparkSession, folder: str, model: str | None = None) ->
 
 
 def duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Group of near-duplicates of every document, and which document of it is kept."""
-    return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+    """Group of near-duplicates of every document by runs of four words, and which document of it is kept."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"), shingle_words=4)
 
 
 def token_index(spark: SparkSession, folder: str, tokenizer: str | None = None, end_id: int = 0) -> DataFrame:

@@ -2,9 +2,11 @@
 
 import random
 
+import corpus_pipeline
 import pytest
 from marketflow.llm import near_duplicates as nd
 from marketflow.llm.components import components
+from marketflow.llm.queries import duplicate_groups
 
 
 def shingles(text, size=4):
@@ -12,9 +14,9 @@ def shingles(text, size=4):
     return {tuple(words[i : i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
 
 
-def groups(docs):
+def groups(docs, size=4):
     """Smallest reachable id by id, and the sizes of all sets."""
-    sets = {i: shingles(t) for i, t in docs if i is not None}
+    sets = {i: shingles(t, size) for i, t in docs if i is not None}
     root = {i: i for i in sets}
 
     def top(i):
@@ -49,7 +51,7 @@ def docs():
 def test_same_groups_as_all_pairs(spark, docs, monkeypatch, members):
     monkeypatch.setattr(nd, "BLOCK_MEMBERS", members)
     frame = spark.createDataFrame([(i, t, "x") for i, t in docs], "doc_id long, text string, class string")
-    got = nd.near_duplicates(frame).collect()
+    got = nd.near_duplicates(frame, shingle_words=4).collect()
     want = groups(docs)
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got if r.doc_id is not None} == want
     assert all(r.kept == (r.doc_id == r.component_id) for r in got if r.doc_id is not None)
@@ -58,12 +60,22 @@ def test_same_groups_as_all_pairs(spark, docs, monkeypatch, members):
 
 def test_one_row_of_each_group_stays(spark, docs):
     frame = spark.createDataFrame([(i, t, "x") for i, t in docs + docs[:5]], "doc_id long, text string, class string")
-    left = nd.keep_first(frame)
+    left = nd.keep_first(frame, shingle_words=4)
     assert left.columns == frame.columns
     assert sorted(r.doc_id for r in left.collect() if r.doc_id is not None) == sorted(i for i, (_, top) in groups(docs).items() if i == top)
     assert nd.near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_documents_alike_by_four_words_only_all_stay(spark, folder):
+    text = [f"w{i}" for i in range(42)]
+    docs = [(1, " ".join(text)), (2, " ".join([*text[:20], "other", *text[21:]]))]
+    assert groups(docs, 4)[2][1] == 1 and groups(docs, 5)[2][1] == 2
+    frame = spark.createDataFrame(docs, "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, frame, folder).collect()) == [1, 2]
+    frame.write.parquet(f"{folder}/documents.parquet")
+    assert {r.component_id for r in duplicate_groups(spark, folder).collect()} == {1}
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     edges = [(i, i + 1) for i in range(0, 60)] + [(100, i) for i in range(101, 150)] + [(7, 7), (None, 3)]
     got = {r.node: r.label for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
