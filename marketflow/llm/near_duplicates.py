@@ -14,9 +14,10 @@ together hold a uniform sample of the union. The steps:
 4. Inside a candidate group, the full sets are compared exactly.
 
 Steps 3 and 4 never build the pairs of a group. A group is cut into blocks of bounded size,
-a block returns one edge for each member at most, and only what is not yet in the group's
-largest component is then sent to all its blocks. So every pair that could still join two
-components is compared, and copies that are joined already are not.
+a block returns one edge for each member at most, and what is not yet in the group's largest
+component is cut into blocks again. Each of these then meets each other one and each block of
+the largest component, two at a time. So every pair that could still join two components is
+compared, and copies that are joined already are not.
 """
 
 from __future__ import annotations
@@ -192,26 +193,35 @@ def _join_blocks(rows: DataFrame, alike: Callable) -> DataFrame:
     return rows.repartition("block").sortWithinPartitions("block").mapInArrow(scan, "a long, b long")
 
 
+def _blocks(members: Column, values: Column) -> Column:
+    """Blocks for so many members with so many values in all."""
+    return F.ceil(F.greatest(members / BLOCK_MEMBERS, values / BLOCK_VALUES))
+
+
 def _join_groups(rows: DataFrame, alike: Callable) -> DataFrame:
     """Components (node, label) of all nodes that are alike to another one in one of their groups.
 
     rows: group, node, size, items (array<long>, ascending).
     """
     blocks = rows.groupBy("group").agg(F.count("*").alias("members"), F.sum(F.size("items")).alias("values")).where("members > 1")
-    blocks = blocks.select("group", F.ceil(F.greatest(F.col("members") / BLOCK_MEMBERS, F.col("values") / BLOCK_VALUES)).alias("blocks"))
+    blocks = blocks.select("group", _blocks(F.col("members"), F.col("values")).alias("blocks"))
     rows = written(rows.join(blocks, "group"), "groups")
-    block = lambda b: F.xxhash64("group", b).alias("block")
-    edges = written(_join_blocks(rows.select(block(F.pmod(F.xxhash64("node"), "blocks")), "node", "size", "items"), alike), "edges")
+    edges = written(_join_blocks(rows.select(F.xxhash64("group", F.pmod(F.xxhash64("node"), "blocks")).alias("block"), "node", "size", "items"), alike), "edges")
     labels = components(edges)
     large = rows.where("blocks > 1")
     if large.isEmpty():
         return labels
     large = large.join(written(labels, "labels"), "node", "left").withColumn("label", F.coalesce("label", "node"))
-    most = large.groupBy("group", "label").count().groupBy("group").agg(F.max_by("label", F.struct("count", "label")).alias("most"))
-    large = large.join(most, "group")
-    own = large.where("label = most").select(block(F.pmod(F.xxhash64("node"), "blocks")), "node", "size", "items")
-    rest = large.where("label <> most").select("group", "node", "size", "items", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("b"))
-    more = _join_blocks(own.unionByName(rest.select(block("b"), "node", "size", "items")), alike)
+    parts = large.groupBy("group", "label").agg(F.count("*").alias("n"), F.sum(F.size("items")).alias("values"))
+    parts = parts.groupBy("group").agg(F.max(F.struct("n", "label", "values")).alias("most"), F.sum("n").alias("n"), F.sum("values").alias("values"))
+    parts = parts.select("group", F.col("most.label").alias("most"), _blocks(F.col("most.n"), F.col("most.values")).alias("joined"), _blocks(F.col("n") - F.col("most.n"), F.col("values") - F.col("most.values")).alias("rest"))
+    large = large.join(parts.where("rest > 0"), "group").withColumn("part", F.pmod(F.xxhash64("node"), F.when(F.col("label") == F.col("most"), F.col("joined")).otherwise(F.col("rest"))))
+    # A pair of blocks has one key: that of two of the rest, or of one of them and one of the largest component.
+    up_to = lambda n: F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+    with_joined = F.transform(up_to("joined"), lambda k: F.xxhash64("group", "part", k))
+    with_rest = F.transform(F.filter(up_to("rest"), lambda k: k != F.col("part")), lambda k: F.xxhash64("group", F.least("part", k), F.greatest("part", k), F.lit("rest")))
+    pairs = F.when(F.col("label") == F.col("most"), F.transform(up_to("rest"), lambda k: F.xxhash64("group", k, "part"))).otherwise(F.concat(with_joined, with_rest))
+    more = _join_blocks(large.select(F.explode(pairs).alias("block"), "node", "size", "items"), alike)
     return components(edges.unionByName(more))
 
 

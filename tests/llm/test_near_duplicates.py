@@ -58,6 +58,23 @@ def test_same_groups_as_all_pairs(spark, docs, monkeypatch, members):
     assert [(r.component_id, r.kept) for r in got if r.doc_id is None] == [(None, True)]
 
 
+def test_a_group_without_links_is_compared_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK_MEMBERS", 10)
+    largest, join_blocks = [], nd._join_blocks
+
+    def counted(rows, alike):
+        largest.append(rows.groupBy("block").count().agg({"count": "max"}).first()[0])
+        return join_blocks(rows, alike)
+
+    monkeypatch.setattr(nd, "_join_blocks", counted)
+    own = lambda i: range(1000 * i, 1000 * i + 30)  # besides 70 values that all have
+    sets = [[*range(-70, 0), *own(1 + (i // 2 if i < 20 else i))] for i in range(100)]
+    frame = spark.createDataFrame([(0, i, 100, s) for i, s in enumerate(sets)], "group long, node long, size long, items array<long>")
+    got = {r.node: r.label for r in nd._join_groups(frame, nd._alike(False, 80)).collect()}
+    assert got == {i: i // 2 * 2 for i in range(20)}
+    assert len(largest) == 2 and max(largest) < 50
+
+
 def test_one_row_of_each_group_stays(spark, docs):
     frame = spark.createDataFrame([(i, t, "x") for i, t in docs + docs[:5]], "doc_id long, text string, class string")
     left = nd.keep_first(frame, shingle_words=4)
