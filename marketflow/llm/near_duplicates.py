@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
 from marketflow.llm.components import components
-from marketflow.llm.shared import written
+from marketflow.llm.shared import with_columns, written
 from marketflow.llm.words import SPACES, mix, slices, split_words
 
 SHINGLE_WORDS = 5
@@ -235,6 +235,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
     with nothing. A document without an id can represent no other: it is kept, with a null
     component_id. Other columns are ignored.
     """
+    return _judged(docs, shingle_words, percent).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def _judged(docs: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """The rows of near_duplicates with the class of the text and the label of its component, null for a text without words."""
     sketches = written(_sketches(docs, shingle_words), "sketches")
     # Columns: class, n, first (smallest id), sketch
     classes = written(sketches.where("class is not null and doc_id is not null").groupBy("class").agg(F.min("doc_id").alias("first"), F.first("n").alias("n"), F.first("sketch").alias("sketch")), "classes")
@@ -251,25 +256,39 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent
 
     linked = classes.join(labels, classes["class"] == labels["node"]).select("class", "label", "first")
     firsts = linked.groupBy("label").agg(F.min("first").alias("component"))
-    linked = linked.join(firsts, "label").select("class", "component")
-    firsts = classes.join(linked, "class", "left").select("class", F.coalesce("component", "first").alias("component"))
+    linked = linked.join(firsts, "label").select("class", "label", "component")
+    firsts = classes.join(linked, "class", "left").select("class", F.coalesce("label", "class").alias("label"), F.coalesce("component", "first").alias("component"))
     found = sketches.select("doc_id", "n", "class").join(firsts, "class", "left")
     own = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
-    return found.select("doc_id", F.col("n").alias("n_shingles"), own.alias("component_id"), F.coalesce(F.col("doc_id") == own, F.lit(True)).alias("kept"))
+    return found.select("doc_id", F.col("n").alias("n_shingles"), own.alias("component_id"), F.coalesce(F.col("doc_id") == own, F.lit(True)).alias("kept"), "class", "label")
 
 
 def keep_first(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, percent: int = SIMILARITY_PERCENT) -> DataFrame:
     """docs, in its own columns, with one document of each group of near-duplicates.
 
-    If an id occurs more than once, one of its kept rows stays. Documents without an id all stay.
+    If an id occurs more than once, each of its rows is judged by its own text. Documents without
+    an id all stay.
     """
-    found = near_duplicates(docs, shingle_words, percent).where("doc_id is not null")
+    found = written(_judged(docs, shingle_words, percent).where("doc_id is not null"), "judged")
     ids = written(found.groupBy("doc_id").agg(F.count("*").alias("_rows_of_id"), F.max("kept").alias("_any_kept")).where("_rows_of_id > 1 or not _any_kept"), "dropped").withColumnRenamed("doc_id", "_repeated_id")
     small = ids.count() <= BROADCAST_IDS
     judged = docs.join(F.broadcast(ids) if small else ids, docs["doc_id"] == ids["_repeated_id"], "left")
     once = judged.where("_repeated_id is null").select(*(docs[c] for c in docs.columns))
-    repeated = judged.where("_any_kept").select(*(docs[c] for c in docs.columns)).dropDuplicates(["doc_id"])
-    return once.unionByName(repeated)
+    repeated = _with_class(judged.where("_any_kept").select(*(docs[c] for c in docs.columns)), shingle_words)
+    kept = found.where("kept").join(ids.where("_rows_of_id > 1"), F.col("doc_id") == F.col("_repeated_id")).select("_repeated_id", F.col("class").alias("_kept_class"), F.col("label").alias("_label")).distinct()
+    repeated = repeated.join(kept, (repeated["doc_id"] == kept["_repeated_id"]) & repeated["_class"].eqNullSafe(kept["_kept_class"]))
+    return once.unionByName(repeated.dropDuplicates(["doc_id", "_label"]).select(*docs.columns))
+
+
+def _with_class(docs: DataFrame, shingle_words: int) -> DataFrame:
+    """docs with the class key of each text last (_class)."""
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            value, _, ends = _shingle_sets(batch.column("text"), shingle_words)
+            yield pa.RecordBatch.from_arrays([*batch.columns, _class_keys(value, ends)], [*batch.schema.names, "_class"])
+
+    return docs.mapInArrow(scan, with_columns(docs, "_class long"))
 
 
 def _full_sets(docs: DataFrame, classes: DataFrame, candidates: DataFrame, shingle_words: int) -> DataFrame:

@@ -83,6 +83,13 @@ def test_one_row_of_each_group_stays(spark, docs):
     assert nd.near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_rows_of_a_repeated_id_are_judged_by_their_own_text(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    docs = [(1, a), (2, a), (2, b), (3, c), (3, c + " more"), (3, b), (3, None), (3, ""), (4, c)]
+    left = nd.keep_first(spark.createDataFrame(docs, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, (r.text or "-")[0]) for r in left) == [(1, "a"), (2, "b"), (3, "-"), (3, "c")]
+
+
 def test_documents_alike_by_four_words_only_all_stay(spark, folder):
     text = [f"w{i}" for i in range(42)]
     docs = [(1, " ".join(text)), (2, " ".join([*text[:20], "other", *text[21:]]))]
