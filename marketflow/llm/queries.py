@@ -11,7 +11,8 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from marketflow.llm import byte_bpe, decontaminate, language_id, line_quality, near_duplicates, style_tree, token_files, word_pieces
+from marketflow.llm import byte_bpe, decontaminate, language_id, license_scan, line_quality, near_duplicates, style_tree, token_files, whitening, word_pieces
+from marketflow.llm.shared import written
 from marketflow.sources.tables import scratch_dir
 
 
@@ -92,3 +93,37 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     model = language_id.train(docs.where(F.col("doc_id").isNotNull() & ~held_out()))
     return language_id.identify(docs.select("doc_id", held_out().alias("held_out"), "text"), model).drop("text")
+
+
+#: Embedding entries are rounded down to multiples of 1 / 1024, and moved up to be positive.
+STEPS, OFFSET = 1024, 100_000
+
+
+def whitened_embeddings(spark: SparkSession, folder: str, components: int = 8) -> DataFrame:
+    """Every usable embedding along the principal directions of all of them, one row for each direction."""
+    vectors = _table(spark, folder, "embeddings").where(whitening.usable(F.col("embedding")))
+    steps = F.transform("embedding", lambda c: F.floor(c.cast("double") * STEPS) + OFFSET)
+    vectors = vectors.select("vec_id", steps.cast("array<long>").alias("x"))
+    columns = "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double"
+    model = whitening.fit(vectors, "x", components)
+    if model is None:
+        return spark.createDataFrame([], columns)
+    found = written(whitening.whiten(vectors, "x", model).drop("x"), "whitened")
+    error = whitening.identity_error(found, len(model.variances))
+    explained = F.array(*(F.lit(float(v / model.total)) for v in model.variances))
+    rows = found.select("vec_id", F.col("deviation").try_cast("long").alias("deviation"), F.posexplode("whitened").alias("at", "whitened"))
+    return rows.select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        explained[F.col("at")].alias("explained"), F.lit(error).alias("identity_error"),
+    )
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Licences that every document states, and where fixed phrases of them stand."""
+    found = license_scan.find_licenses(_table(spark, folder, "documents"))
+    found = found.withColumn("fixed", F.filter("statements", lambda s: s["fixed"]))
+    labels = lambda statements: F.array_join(F.array_sort(F.array_distinct(F.col(statements)["label"])), ",")
+    return found.select(
+        "doc_id", "n_words", F.size("fixed").cast("long").alias("n_base"), F.array_min("fixed.first").alias("first_word"), F.array_max("fixed.first").alias("last_word"),
+        labels("fixed").alias("base_labels"), labels("statements").alias("labels"), F.coalesce(F.array_max("statements.weight"), F.lit(0.0)).alias("score"),
+    )
