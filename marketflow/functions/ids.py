@@ -20,3 +20,8 @@ def long_id(*parts: Column) -> Column:
     """A non-negative 60-bit integer digest of the parts, for BIGINT key columns."""
     text = F.concat_ws("\u0001", *[p.cast("string") for p in parts])
     return F.conv(F.substring(F.md5(text), 1, 15), 16, 10).cast("bigint")
+
+
+def fact_row_id(table: str) -> Column:
+    """The id of a row of a fact table, from its key columns."""
+    return long_id(F.lit(table), F.col("coin_id"), F.unix_micros("timestamp"), F.col("source"))

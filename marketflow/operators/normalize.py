@@ -172,14 +172,15 @@ def normalize_json(df: DataFrame, item: str, fields: FieldMap, batch_ts) -> Data
     return staged.select(*df.columns, *NORMALIZED)
 
 
-def normalize_text(df: DataFrame, batch_ts) -> DataFrame:
+def normalize_text(df: DataFrame, batch_ts, run: str | None = None) -> DataFrame:
     """Add the common-quote columns to all-text CSV rows (symbol, name, price_usd, market_cap).
 
     ``df`` also needs file_id, row and modified_at.  CSV files carry no quote
     time, so every record is stamped: the k-th unrejected priced record of a
     symbol (k from 0, in arrival order ``modified_at, file_id, row``) gets
     ``batch_ts`` plus k microseconds, so repeated symbols and re-delivered files
-    never share a timestamp.  Other records get ``batch_ts``.
+    never share a timestamp.  Other records get ``batch_ts``.  With records of several runs, ``run``
+    names their column: each run counts for itself, and ``row`` gives the order over all its files.
 
     The count is split in two so that no task holds a hot symbol's whole
     history: an ordinal within each (file, symbol), plus an offset summed over
@@ -212,24 +213,25 @@ def normalize_text(df: DataFrame, batch_ts) -> DataFrame:
     staged = staged.withColumn(
         "_valid", F.col("reject_reason").isNull() & F.col("price_usd").isNotNull()
     )
-    in_file = Window.partitionBy("file_id", "symbol", "_valid").orderBy("row")
+    runs = [run] if run else []
+    in_file = Window.partitionBy(*runs, "file_id", "symbol", "_valid").orderBy("row")
     staged = staged.withColumn(
         "_ordinal", F.when(F.col("_valid"), F.row_number().over(in_file) - 1)
     )
     per_file = (
         staged.where("_valid")
-        .groupBy("symbol", "file_id", "modified_at")
-        .agg(F.count("*").alias("_n"))
+        .groupBy(*runs, "symbol", "file_id", *([] if run else ["modified_at"]))
+        .agg(F.count("*").alias("_n"), F.min("row").alias("_first"))
     )
     earlier = (
-        Window.partitionBy("symbol")
-        .orderBy("modified_at", "file_id")
+        Window.partitionBy(*runs, "symbol")
+        .orderBy(*(["_first"] if run else ["modified_at", "file_id"]))
         .rowsBetween(Window.unboundedPreceding, -1)
     )
     offsets = per_file.select(
-        "symbol", "file_id", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
+        *runs, "symbol", "file_id", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset")
     )
-    staged = staged.join(offsets, ["symbol", "file_id"], "left")
+    staged = staged.join(offsets, [*runs, "symbol", "file_id"], "left")
     k = F.col("_offset") + F.col("_ordinal")
     kept = [c for c in df.columns if c not in ("symbol", "name", "price_usd", "market_cap")]
     return staged.select(

@@ -36,16 +36,21 @@ def run_events(runs: DataFrame) -> DataFrame:
         "run_id", F.lit(0).cast("bigint").alias("version"), F.lit("start").alias("event"),
         "source_name", F.lit(None).cast("string").alias("status"), "started_at",
         F.lit(None).cast("timestamp").alias("completed_at"), "records_ingested",
-        "records_normalized", F.lit(None).cast("string").alias("error_message"),
+        "records_normalized", F.lit(None).cast("string").alias("error_message"), *_batch(),
     )
     finish = runs.where(F.col("completed_at").isNotNull()).select(
         "run_id", F.lit(1).cast("bigint").alias("version"), F.lit("finish").alias("event"),
         "source_name", "status", "started_at", "completed_at", "records_ingested",
-        "records_normalized", "error_message",
+        "records_normalized", "error_message", *_batch(),
     )
     return start.unionByName(finish)
 
 
+def _batch(batch_id: int | None = None, reached=None) -> tuple[Column, Column]:
+    reached = F.lit(None).cast("timestamp") if reached is None else as_timestamp(reached)
+    return F.lit(batch_id).cast("bigint").alias("batch_id"), reached.alias("reached")
+
+
 def fold_run_events(events: DataFrame) -> DataFrame:
     """The current row of every run from its events, in one aggregate per run id.
 
@@ -90,7 +95,7 @@ def fold_run_events(events: DataFrame) -> DataFrame:
     )
 
 
-def start_event(spark, run_id: int, source: str, started_at) -> DataFrame:
+def start_event(spark, run_id: int, source: str, started_at, batch_id: int | None = None) -> DataFrame:
     """The event opening a run: RUNNING, counts 0 and 0."""
     return spark.range(1).select(
         F.lit(run_id).cast("bigint").alias("run_id"), F.lit(0).cast("bigint").alias("version"),
@@ -99,13 +104,17 @@ def start_event(spark, run_id: int, source: str, started_at) -> DataFrame:
         F.lit(None).cast("timestamp").alias("completed_at"),
         F.lit(0).cast("bigint").alias("records_ingested"),
         F.lit(0).cast("bigint").alias("records_normalized"),
-        F.lit(None).cast("string").alias("error_message"),
+        F.lit(None).cast("string").alias("error_message"), *_batch(batch_id),
     )
 
 
 def finish_event(spark, run_id: int, source: str, started_at, completed_at, status: str,
-                 ingested: int = 0, normalized: int = 0, error: str | None = None) -> DataFrame:
-    """The event closing a run: SUCCESS with its counts, or FAILED with 0 and 0 and a message."""
+                 ingested: int = 0, normalized: int = 0, error: str | None = None,
+                 batch_id: int | None = None, reached=None) -> DataFrame:
+    """The event closing a run: SUCCESS with its counts, or FAILED with 0 and 0 and a message.
+
+    ``reached`` is the mark that the run's own records set.
+    """
     if status != SUCCESS:
         ingested, normalized = 0, 0
     return spark.range(1).select(
@@ -115,7 +124,7 @@ def finish_event(spark, run_id: int, source: str, started_at, completed_at, stat
         as_timestamp(completed_at).alias("completed_at"),
         F.lit(ingested).cast("bigint").alias("records_ingested"),
         F.lit(normalized).cast("bigint").alias("records_normalized"),
-        F.lit(error).cast("string").alias("error_message"),
+        F.lit(error).cast("string").alias("error_message"), *_batch(batch_id, reached),
     )
 
 
@@ -154,7 +163,7 @@ def interrupted_finish_events(runs: DataFrame, now, started_before=None) -> Data
         "run_id", F.lit(1).cast("bigint").alias("version"), F.lit("sweep").alias("event"),
         "source_name", F.lit(FAILED).alias("status"), "started_at",
         as_timestamp(now).alias("completed_at"), "records_ingested", "records_normalized",
-        F.lit(RESTART_MESSAGE).alias("error_message"),
+        F.lit(RESTART_MESSAGE).alias("error_message"), *_batch(),
     )
 
 
@@ -349,3 +358,24 @@ def raw_records_by_run(records: DataFrame, runs: DataFrame, run: int | None = No
     return marked.join(status, "run_id", "left").select(
         "raw_id", "run_id", "source", "batch_id", "page", "pos", "response_id", "source_id", "raw_data", "ingested_at", "status", "landed_before"
     )
+
+
+def source_outages(runs: DataFrame) -> DataFrame:
+    """Unbroken series of failed runs of each source, with what came before and after.
+
+    Open runs are passed over.  The log has one row for each run of a whole batch, so a source's
+    runs are few enough to be put in order by one task.
+    """
+    done = runs.where(_status_is(SUCCESS) | _status_is(FAILED)).withColumn("ok", _status_is(SUCCESS))
+    in_order = Window.partitionBy("source_name").orderBy("started_at", "run_id")
+    since = done.withColumn("successes", F.count_if("ok").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    failed = F.when(~F.col("ok"), F.struct("started_at", "run_id"))
+    series = since.groupBy("source_name", "successes").agg(
+        F.min_by(F.struct("run_id", "started_at", "error_message"), failed).alias("first"), F.count_if(~F.col("ok")).alias("failed_runs"),
+        F.max(F.when(F.col("ok"), F.col("started_at"))).alias("last_success_at"),
+    )
+    ended = F.lead("last_success_at").over(Window.partitionBy("source_name").orderBy("successes"))
+    return series.withColumn("ended_at", ended).where("failed_runs > 0").select(
+        F.col("source_name").alias("source"), F.col("first.run_id").alias("first_run_id"), "first.started_at", "failed_runs",
+        F.col("first.error_message").alias("first_error"), "last_success_at", "ended_at",
+    )

@@ -32,7 +32,7 @@ RECORD_GATE = "record"
 FILE_GATE = "file"
 
 LANDED_COLUMNS = (
-    "source", "batch_id", "page", "pos", "arrival", "source_id", "raw_data", "symbol", "name",
+    "source", "batch_id", "page", "pos", "response_id", "arrival", "source_id", "raw_data", "symbol", "name",
     "price_usd", "market_cap_usd", "volume_24h_usd", "price_change_24h", "event_ts", "timestamp",
     "stamped", "identity_reason", "reject_reason",
 )
@@ -72,6 +72,8 @@ class Feed:
 
 
 def _landed(df: DataFrame) -> DataFrame:
+    if "response_id" not in df.columns:  # only tickers are responses of their own
+        df = df.withColumn("response_id", F.lit(0).cast("bigint"))
     return df.select(*LANDED_COLUMNS)
 
 

@@ -15,6 +15,7 @@ defaults to ``DEFAULT_BATCH_TS``.
 from __future__ import annotations
 
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,9 @@ from marketflow.functions import json as J
 from marketflow.functions import numbers as N
 from marketflow.functions import text as T
 from marketflow.functions import times
+from marketflow.operators import bars as B
 from marketflow.operators import checkpoints as CP
+from marketflow.operators import feed_schemas as FS
 from marketflow.operators import integrity as I
 from marketflow.operators import merge as M
 from marketflow.operators import normalize as NZ
@@ -33,6 +36,7 @@ from marketflow.operators import quotes as Q
 from marketflow.operators import runs as R
 from marketflow.plans import feeds as FD
 from marketflow.plans import ingest as IG
+from marketflow.plans import rebuild
 from marketflow.sources import catalog as C
 from marketflow.sources import csv_files as CSV
 from marketflow.sources import market_pages as MP
@@ -320,7 +324,7 @@ def _insert(spark, folder, table: str, batch_ts, with_change: bool) -> DataFrame
     fresh.write.parquet(staging)
     appended = spark.read.parquet(staging)
     id_col = schemas.STORED[table].fields[0].name
-    key_id = ids.long_id(F.lit(table), F.col("coin_id"), F.unix_micros("timestamp"), F.col("source"))
+    key_id = ids.fact_row_id(table)
     wh.append(table, appended.withColumn(id_col, key_id).select(*[f.name for f in schemas.STORED[table].fields]))
     return appended
 
@@ -412,22 +416,19 @@ def high_water_marks(spark: SparkSession, folder: str, batch_ts=DEFAULT_BATCH_TS
 
 
 def land_raw(spark: SparkSession, folder: str, batch_ts=DEFAULT_BATCH_TS) -> DataFrame:
+    """Append every feed's new records to the raw table as they are, and return them."""
     wh = warehouse(spark, folder, "land-raw")
+    landed = [*schemas.RECORD_KEY, "source_id", "raw_data"]
     parts = []
     for feed in FD.DEFAULT_FEEDS:
         records, _, _ = _gated(spark, folder, feed, batch_ts)
-        parts.append(
-            records.select(
-                "source", "batch_id", "page", F.col("pos").cast("int").alias("pos"), "source_id",
-                "raw_data", NZ.as_timestamp(batch_ts).alias("ingested_at"),
-                F.lit(None).cast("bigint").alias("run_id"),
-            )
-        )
-    raw = parts[0]
-    for p in parts[1:]:
-        raw = raw.unionByName(p)
+        parts.append(records.select(*landed, F.struct(F.lit(feed.source), "arrival").alias("arrival")))
+    raw = reduce(DataFrame.unionByName, parts).repartitionByRange("arrival").sortWithinPartitions("arrival")
+    ids = F.monotonically_increasing_id().alias("raw_id"), F.lit(None).cast("bigint").alias("run_id")
+    raw = raw.withColumn("pos", F.col("pos").cast("int")).select(*ids, *landed, NZ.as_timestamp(batch_ts).alias("ingested_at"))
     wh.append("raw_records", raw)
-    return wh.table("raw_records").drop("run_id")
+    # The store is new, so what was appended to it is just this batch.
+    return wh.appended("raw_records", schemas.RAW_RECORDS).select(*landed, "ingested_at")
 
 
 # ------------------------------------------------------------------ normalize
@@ -468,9 +469,7 @@ def quarantine_violations(spark: SparkSession, folder: str) -> DataFrame:
 
 def raw_records_by_run(spark: SparkSession, folder: str, run: int | None = None) -> DataFrame:
     """The raw records that runs landed, with the run's status and whether another run had them before."""
-    _ready(spark)
-    records = spark.read.parquet(f"{folder}/raw_records.parquet")
-    return R.raw_records_by_run(records, stored(spark, folder, "etl_runs"), run)
+    return R.raw_records_by_run(stored(spark, folder, "raw_records"), stored(spark, folder, "etl_runs"), run)
 
 
 # --------------------------------------------------------------------- quotes
@@ -565,7 +564,43 @@ def raw_quote_search(spark: SparkSession, folder: str, s: str | None = "", n: in
     )
 
 
+# --------------------------------------------------------------------- market
+def daily_bars(spark: SparkSession, folder: str) -> DataFrame:
+    return B.daily_bars(stored(spark, folder, "market_data"), stored(spark, folder, "coins"))
+
+
+def compare_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    return B.compare_feeds(daily_bars(spark, folder))
+
+
+def market_snapshot(spark: SparkSession, folder: str, as_of=None) -> DataFrame:
+    """The market as known at ``as_of``; by default at the newest stored quote time."""
+    quotes = stored(spark, folder, "market_data")
+    if as_of is None:
+        as_of = times.utc_from_micros(quotes.agg(F.unix_micros(F.max("timestamp"))).first()[0]) or DEFAULT_BATCH_TS
+    return B.market_snapshot(quotes, stored(spark, folder, "coins"), as_of)
+
+
+def suspect_prices(spark: SparkSession, folder: str, factor=10) -> DataFrame:
+    return B.suspect_prices(stored(spark, folder, "market_data"), factor)
+
+
+# -------------------------------------------------------------------- raw log
+def rebuild_from_raw(spark: SparkSession, folder: str) -> DataFrame:
+    """Coins and facts of the whole raw log, written to a new store."""
+    raw = stored(spark, folder, "raw_records")
+    return rebuild.rebuild_from_raw(Warehouse(spark, scratch_dir(spark, "rebuilt")), raw)
+
+
+def feed_schemas(spark: SparkSession, folder: str) -> DataFrame:
+    return FS.feed_schemas(stored(spark, folder, "raw_records"))
+
+
 # ----------------------------------------------------------------------- runs
+def source_outages(spark: SparkSession, folder: str) -> DataFrame:
+    return R.source_outages(_runs(spark, folder))
+
+
 def _runs(spark, folder) -> DataFrame:
     return stored(spark, folder, "etl_runs")
 
@@ -724,3 +759,16 @@ def stream_late_data(spark: SparkSession, folder: str) -> DataFrame:
 
     _ready(spark)
     return S.late_records(spark, folder)
+
+
+def continuous_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """All feeds at once into an empty store, to the end of the input there is; one row for each batch they ran."""
+    from marketflow.streaming.continuous import ContinuousIngest, batch_report
+
+    _ready(spark)
+    wh = Warehouse(spark, scratch_dir(spark, "continuous-ingest"))
+    wh.ensure_tables()
+    errors = ContinuousIngest(spark, wh, folder, once=True).run()
+    if errors:
+        raise RuntimeError(f"feeds failed: {errors}")
+    return batch_report(wh)

@@ -3,8 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
     DecimalType,
     IntegerType,
     LongType,
@@ -19,7 +17,7 @@ def _s(*fields: tuple[str, object]) -> StructType:
     return StructType([StructField(n, t, True) for n, t in fields])
 
 
-STR, LONG, INT, TS, BOOL = StringType(), LongType(), IntegerType(), TimestampType(), BooleanType()
+STR, LONG, INT, TS = StringType(), LongType(), IntegerType(), TimestampType()
 PRICE_T, MONEY_T, CHANGE_T = DecimalType(20, 8), DecimalType(20, 2), DecimalType(10, 4)
 
 # Landed responses and files, as fetched.
@@ -54,15 +52,20 @@ ETL_CHECKPOINTS = _s(
     ("last_ingested_timestamp", TS), ("last_successful_timestamp", TS), ("last_run_id", LONG),
     ("checkpoint_data", STR), ("updated_at", TS),
 )
+# raw_id rises in order of arrival among the records of a run.
 RAW_RECORDS = _s(
-    ("source", STR), ("batch_id", LONG), ("page", INT), ("pos", INT), ("source_id", STR),
-    ("raw_data", STR), ("ingested_at", TS), ("run_id", LONG),
+    ("raw_id", LONG), ("run_id", LONG), ("source", STR), ("batch_id", LONG), ("page", INT), ("pos", INT),
+    ("response_id", LONG), ("source_id", STR), ("raw_data", STR), ("ingested_at", TS),
 )
+# A landed record: which feed, which batch of it, and where in the batch.
+RECORD_KEY = ("source", "batch_id", "page", "pos", "response_id")
 # Run state is kept as appended start and finish events (see operators.runs).
+# batch_id is the poll or file that the run took, if it took one alone, and reached the mark that
+# its own records set.
 RUN_EVENTS = _s(
     ("run_id", LONG), ("version", LONG), ("event", STR), ("source_name", STR), ("status", STR),
     ("started_at", TS), ("completed_at", TS), ("records_ingested", LONG),
-    ("records_normalized", LONG), ("error_message", STR),
+    ("records_normalized", LONG), ("error_message", STR), ("batch_id", LONG), ("reached", TS),
 )
 
 # The common quote every feed is normalized into.
@@ -86,6 +89,7 @@ STORED = {
     "prices": PRICES,
     "etl_runs": ETL_RUNS,
     "etl_checkpoints": ETL_CHECKPOINTS,
+    "raw_records": RAW_RECORDS,
 }
 LANDED = {
     "gecko_pages": GECKO_PAGES,
@@ -93,9 +97,3 @@ LANDED = {
     "paprika_tickers": PAPRIKA_TICKERS,
     "csv_drops": CSV_DROPS,
 }
-
-ARRIVAL = StructType(
-    [StructField("a", LONG, True), StructField("b", LONG, True), StructField("c", LONG, True)]
-)
-STRING_LIST = ArrayType(STR)
-BOOLEAN = BOOL

@@ -6,6 +6,10 @@ checkpoint patches, facts and raw records.  A ``Warehouse`` may sit on top of
 a read-only snapshot (``seed``) of the same tables; reads are the union of the
 snapshot and what was appended since.
 
+Every append is a piece of its own (see ``pieces``), so runs of several sources can
+write at once.  ``merge_pieces`` turns the many small pieces that runs leave into
+few files, while readers and runs go on.
+
 Only one writer per source may run at a time: uniqueness of fact keys rests on
 an anti-join followed by an append, which is not safe under concurrent writers
 of the same source.
@@ -19,11 +23,12 @@ import uuid
 from datetime import datetime, timedelta, timezone
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
 from marketflow import schemas
+from marketflow.sources.pieces import Pieces
 
 # How the appended part of each large table is partitioned: by source, then by
 # the UTC day of its time column, so a run reads back only the days it touches.
@@ -42,15 +47,9 @@ def utc_day(ts: Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
-def read_parquet(spark: SparkSession, path: str, schema: StructType, base: str | None = None) -> DataFrame | None:
-    """Read a Parquet dataset with a declared schema; None if the path does not exist.
-
-    ``base`` is the table root when ``path`` names some of its partition
-    folders, so the partition columns are still read from the folder names.
-    """
+def read_parquet(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
+    """Read a Parquet dataset with a declared schema; None if the path does not exist."""
     reader = spark.read.schema(schema)
-    if base is not None:
-        reader = reader.option("basePath", base)
     try:
         return reader.parquet(path)
     except AnalysisException as exc:
@@ -85,11 +84,17 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.seed = seed.rstrip("/") if seed else None
+        self._pieces: dict[str, Pieces] = {}
 
     # ------------------------------------------------------------------ paths
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def pieces(self, name: str) -> Pieces:
+        if name not in self._pieces:
+            self._pieces[name] = Pieces(self.spark, self.path(name))
+        return self._pieces[name]
+
     def _seed_part(self, name: str, schema: StructType) -> DataFrame | None:
         if not self.seed:
             return None
@@ -101,57 +106,68 @@ class Warehouse:
         With ``span`` = (sources, first, last) only the source and day folders
         in that range are read, so a run reads no more as history grows.
         """
-        if span is None or name not in DAY_OF:
-            return read_parquet(self.spark, self.path(name), schema)
+        by_day = span is not None and name in DAY_OF
+        fields = [*schema.fields, *([schemas.StructField(DAY, DateType(), True)] if by_day else [])]
+        pieces = self.pieces(name).current()
+        if not pieces:
+            return None
+        added = self._read(name, StructType(fields), pieces)
+        if not by_day:
+            return added
         sources, first, last = span
         # Filters on the two partition columns: other folders are never read, however wide the span.
-        added = read_parquet(self.spark, self.path(name), StructType([*schema.fields, schemas.StructField(DAY, DateType(), True)]))
-        if added is None:
-            return None
         lo, hi = (F.lit(t.astimezone(timezone.utc).date().isoformat()).cast("date") for t in (first, last))
         return added.where(F.col("source").isin(*sources) & F.col(DAY).between(lo, hi)).drop(DAY)
 
+    def _read(self, name: str, schema: StructType, pieces: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("basePath", self.path(name))
+        return reader.parquet(*pieces).select(*schema.names)
+
     def exists(self, name: str) -> bool:
-        schema = schemas.STORED.get(name, schemas.RAW_RECORDS)
-        if name == "etl_runs":
-            return (
-                self._seed_part("etl_runs", schema) is not None
-                or self.appended("run_events", schemas.RUN_EVENTS) is not None
-            )
-        return self._seed_part(name, schema) is not None or self.appended(name, schema) is not None
+        changes = ["run_events"] if name == "etl_runs" else []
+        return any(self.pieces(n).current() for n in [name, *changes]) or self._seed_part(name, schemas.STORED[name]) is not None
 
     # ----------------------------------------------------------------- writes
-    def append(self, name: str, df: DataFrame) -> None:
-        """Append rows to a table; one write per table per batch."""
-        df = df.withColumn(COMMIT, F.lit(time.time_ns() // 1000))
+    def append(self, name: str, df: DataFrame, arranged: bool = False) -> None:
+        """Append rows to a table; one write per table per batch.
+
+        ``arranged`` rows are written in the partitions that they are in.
+        """
+        self.pieces(name).add(self._writer(name, df.withColumn(COMMIT, F.lit(time.time_ns() // 1000)), arranged))
+
+    def _writer(self, name: str, df: DataFrame, arranged: bool = False) -> DataFrameWriter:
         if name in DAY_OF:
             df = df.withColumn(DAY, utc_day(F.col(DAY_OF[name])))
-        parts = PARTITIONING.get(name)
-        if parts:
-            # Group rows by their folder before writing, so each source-day gets
-            # a few files instead of one per task; adaptive execution splits a
-            # hot folder into several tasks and merges small ones.
-            df = df.hint("rebalance", *parts)
-        writer = df.write.mode("append")
-        if parts:
-            writer = writer.partitionBy(*parts)
-        writer.parquet(self.path(name))
+        # Group rows by their folder before writing, so each source-day gets
+        # a few files instead of one per task; adaptive execution splits a
+        # hot folder into several tasks and merges small ones.
+        parts = PARTITIONING.get(name, ())
+        writer = (df if arranged else df.hint("rebalance", *parts)).write
+        return writer.partitionBy(*parts) if parts else writer
+
+    def merge_pieces(self, name: str) -> None:
+        """Write all pieces of a table as one, with as many files as its size needs.
+
+        Readers see the old pieces or the merged one, never both or neither.  What is
+        appended meanwhile stays as it is, and a merge that is cut short changes nothing.
+        Only one merge of a table may run at a time.
+        """
+        if name == "etl_runs":
+            self.merge_pieces("run_events")
+        pieces = self.pieces(name)
+        old = pieces.current()
+        if len(old) < 2:
+            return
+        schema = schemas.RUN_EVENTS if name == "run_events" else schemas.STORED[name]
+        more = [COMMIT, *(["run_id"] if name in ("market_data", "prices") else [])]
+        schema = StructType([*schema.fields, *(schemas.StructField(c, schemas.LONG, True) for c in more)])
+        pieces.add(self._writer(name, self._read(name, schema, old)), replaces=old)
 
     def ensure_tables(self) -> list[str]:
         """Create every missing stored table, empty, with its declared schema."""
         created = []
-        for name, schema in [
-            ("coins", schemas.COINS),
-            ("market_data", schemas.MARKET_DATA),
-            ("prices", schemas.PRICES),
-            ("etl_checkpoints", schemas.ETL_CHECKPOINTS),
-            ("run_events", schemas.RUN_EVENTS),
-            ("raw_records", schemas.RAW_RECORDS),
-        ]:
-            exists = (
-                self.exists("etl_runs") if name == "run_events" else self.exists(name)
-            )
-            if not exists:
+        for name, schema in schemas.STORED.items():
+            if not self.exists(name):
                 self.append(name, self.spark.createDataFrame([], schema))
                 created.append(name)
         return created
@@ -168,7 +184,7 @@ class Warehouse:
         cols = [f.name for f in schema.fields]
         extra_schema = StructType(
             schema.fields
-            + [f for f in schemas.RAW_RECORDS.fields if f.name in keep]
+            + [schemas.StructField(k, schemas.LONG, True) for k in keep]
             + [schemas.StructField(COMMIT, schemas.LONG, True)]
         )
         parts = []
@@ -198,8 +214,6 @@ class Warehouse:
             return self.coins()
         if name == "etl_runs":
             return self.etl_runs()
-        if name == "raw_records":
-            return self._layered(name, schemas.RAW_RECORDS).drop(COMMIT)
         return self._layered(name, schemas.STORED[name]).drop(COMMIT)
 
     def facts(self, name: str, span: tuple | None = None) -> DataFrame:
@@ -213,7 +227,7 @@ class Warehouse:
     def coins(self) -> DataFrame:
         """The coin dimension: the newest change row of each (source, symbol)."""
         rows = self._layered("coins", schemas.COINS)
-        if self.appended("coins", schemas.COINS) is None:
+        if not self.pieces("coins").current():
             return rows.drop(COMMIT)
         cols = [f.name for f in schemas.COINS.fields]
         latest = rows.groupBy("source", "symbol").agg(
@@ -225,18 +239,13 @@ class Warehouse:
         """Runs as stored, with appended start and finish events folded in."""
         from marketflow.operators.runs import fold_run_events, run_events
 
-        seed = self._seed_part("etl_runs", schemas.ETL_RUNS)
+        rows = self._layered("etl_runs", schemas.ETL_RUNS).drop(COMMIT)
         events = self.appended("run_events", schemas.RUN_EVENTS)
         if events is None:
-            if seed is None:
-                return self.spark.createDataFrame([], schemas.ETL_RUNS)
-            return seed
-        events = events.select(*[f.name for f in schemas.RUN_EVENTS.fields])
-        if seed is None:
-            return fold_run_events(events)
+            return rows
         touched = events.select("run_id").distinct()
-        untouched = seed.join(touched, "run_id", "left_anti")
-        replayed = run_events(seed.join(touched, "run_id", "left_semi"))
+        untouched = rows.join(touched, "run_id", "left_anti")
+        replayed = run_events(rows.join(touched, "run_id", "left_semi"))
         return untouched.unionByName(fold_run_events(replayed.unionByName(events)))
 
 

@@ -4,12 +4,12 @@ A micro-batch tells which of the feed's natural batches have new rows: polls of
 the market pages, polls of the coin catalog and its tickers, or CSV file
 versions.  Each of these batches is then read whole from the landed tables and
 given to the shared ingest job, in increasing order, with the batch's own clock
-(its greatest ``fetched_at``, or the file's ``modified_at``).  Only the list of
-batch keys in a micro-batch reaches the driver.
+(its greatest ``fetched_at``, or the file's ``modified_at``).  Only batch keys
+reach the driver, one after the other.
 
 A batch may land in several parts.  When more of its rows arrive after it was
-run, it gets another run: the new records are held against the mark that was in
-force before its first run, and records that landed before are left alone.
+run, it gets another run: the new records are held against the mark that earlier
+batches have set by now, and records that landed before are left alone.
 
 Progress is kept twice: Structured Streaming's checkpoint records which
 micro-batches finished, and the checkpoint table records each source's mark.
@@ -27,7 +27,7 @@ fixed for a batch and must be movable back for replays.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -71,9 +71,9 @@ class StreamFeed:
     order: tuple[str, ...]
     clock: str
 
-    def landed(self, landing: Landing, keys: list) -> dict[str, DataFrame]:
-        """All landed rows of some batches, by table; the literal filter reaches the Parquet scan."""
-        return {name: landing.table(name).where(F.col(self.batch_key).isin(keys)) for name in self.tables}
+    def landed(self, landing: Landing, key) -> dict[str, DataFrame]:
+        """All landed rows of a batch, by table; the literal filter reaches the Parquet scan."""
+        return {name: landing.table(name).where(F.col(self.batch_key) == key) for name in self.tables}
 
 
 STREAM_FEEDS = {
@@ -83,22 +83,27 @@ STREAM_FEEDS = {
 }
 
 
-def _batches(micro: DataFrame, sf: StreamFeed, landing: Landing) -> list[tuple]:
+def _batches(micro: DataFrame, sf: StreamFeed, landing: Landing) -> Iterator[tuple]:
     """(key, clock in epoch microseconds, landed rows) of every batch that a micro-batch adds to, in order.
 
     Clock and rows are those of the whole batch as it has landed by now, not of
     the part that happens to arrive in this micro-batch.
     """
-    keys = [r[0] for r in micro.select(sf.batch_key).distinct().collect()]
-    if not keys:
-        return []
-    rows = [df.select(sf.batch_key, F.col(sf.clock).alias("_clock"), *[F.col(c).alias(f"_o{i}") for i, c in enumerate(sf.order)])
-            for df in sf.landed(landing, keys).values()]
+    keys = micro.select(sf.batch_key).distinct()
+    span = keys.agg(F.min(sf.batch_key), F.max(sf.batch_key)).first()
+    if span[0] is None:
+        return
     order = [f"_o{i}" for i in range(len(sf.order))]
-    found = reduce(DataFrame.unionByName, rows).groupBy(sf.batch_key).agg(
+    rows = [
+        landing.table(name).where(F.col(sf.batch_key).between(*span))  # reaches the Parquet scan
+        .select(sf.batch_key, F.col(sf.clock).alias("_clock"), *[F.col(c).alias(o) for c, o in zip(sf.order, order)])
+        for name in sf.tables
+    ]
+    found = reduce(DataFrame.unionByName, rows).join(keys, sf.batch_key, "left_semi").groupBy(sf.batch_key).agg(
         F.unix_micros(F.max("_clock")).alias("us"), F.count("*").alias("n"), *[F.min(c).alias(c) for c in order]
     )
-    return [(r[0], r["us"], r["n"]) for r in found.orderBy(*order).collect()]
+    for row in found.orderBy(*order).toLocalIterator():
+        yield row[0], row["us"], row["n"]
 
 
 def _run_id(source: str, key, rows: int) -> int:
@@ -106,15 +111,24 @@ def _run_id(source: str, key, rows: int) -> int:
     return IG.run_id_for(source, IG._EPOCH, f"{key}#{rows}")
 
 
-def _earlier(wh: Warehouse, source: str, key, rows: int) -> IG.Earlier | None:
-    """What finished runs over fewer rows of the same batch left, if there are any."""
-    runs = [_run_id(source, key, n) for n in range(1, rows)]
-    checkpoints = wh.table("etl_checkpoints").where(F.col("source_name") == source)
-    first = checkpoints.where(F.col("last_run_id").isin(runs)).agg(F.min("version")).first()[0] if runs else None
-    if first is None:
+def _earlier(wh: Warehouse, source: str, key, run_id: int) -> IG.Earlier | None:
+    """What other finished runs of the same batch left, if there are any."""
+    events = wh.appended("run_events", schemas.RUN_EVENTS)
+    if events is None:
+        return None
+    done = events.where((F.col("source_name") == source) & (F.col("status") == R.SUCCESS) & (F.col("batch_id") <= key))
+    before = done.agg(
+        F.collect_set(F.when((F.col("batch_id") == key) & (F.col("run_id") != run_id), F.col("run_id"))).alias("runs"),
+        F.unix_micros(F.max(F.when(F.col("batch_id") < key, F.col("reached")))).alias("reached"),
+    ).first()
+    if not before["runs"]:
         return None
+    checkpoints = wh.table("etl_checkpoints").where(F.col("source_name") == source)
+    first = checkpoints.where(F.col("last_run_id").isin(before["runs"])).agg(F.min("version")).first()[0]
+    mark = None if first is None else CP.mark_of(checkpoints.where(F.col("version") < first), source)
+    marks = [m for m in (mark, utc_from_micros(before["reached"])) if m]
     landed = wh.table("raw_records").where((F.col("source") == source) & (F.col("batch_id") == key))
-    return IG.Earlier(CP.mark_of(checkpoints.where(F.col("version") < first), source), landed.where(F.col("run_id").isin(runs)))
+    return IG.Earlier(max(marks, default=None), landed.where(F.col("run_id").isin(before["runs"])))
 
 
 def sweep_open_runs(wh: Warehouse, source: str, now) -> None:
@@ -132,9 +146,10 @@ def process_micro_batch(wh: Warehouse, landing: Landing, sf: StreamFeed, micro:
     results = []
     for key, us, rows in _batches(micro, sf, landing):
         source = sf.feed.source
+        run_id = _run_id(source, key, rows)
         result = IG.ingest_source(
-            wh, FD.FrameTables(sf.landed(landing, [key])), sf.feed, utc_from_micros(us), run_id=_run_id(source, key, rows),
-            clock=clock, earlier=_earlier(wh, source, key, rows), hook=hook,
+            wh, FD.FrameTables(sf.landed(landing, key)), sf.feed, utc_from_micros(us), run_id=run_id, clock=clock,
+            batch_id=key, earlier=_earlier(wh, source, key, run_id), hook=hook,
         )
         results.append(result)
         if result.status != R.SUCCESS:
@@ -173,13 +188,13 @@ def start_stream(spark: SparkSession, wh: Warehouse, folder: str, source: str, *
 def run_streams(spark: SparkSession, wh: Warehouse, folder: str,
                 sources: tuple[str, ...] = ("coinpaprika", "coingecko", "csv"),
                 hook: Callable[[str], None] = IG._no_hook, clock: Callable = IG.utc_now) -> dict[str, str | None]:
-    """Run every feed's stream once to the end of its input; one feed's failure spares the others.
+    """Run all feeds' streams side by side to the end of their input; one feed's failure spares the others.
 
     Returns each source's error message, or None when its stream finished.
     """
+    queries = {source: start_stream(spark, wh, folder, source, once=True, hook=hook, clock=clock) for source in sources}
     errors: dict[str, str | None] = {}
-    for source in sources:
-        query = start_stream(spark, wh, folder, source, once=True, hook=hook, clock=clock)
+    for source, query in queries.items():
         try:
             query.awaitTermination()
             errors[source] = None
@@ -212,7 +227,7 @@ def late_records(spark: SparkSession, folder: str, marks: DataFrame | None = Non
     parts = [
         _items_with_ids(landing, source).select(
             F.lit(source).alias("source"), "batch_id", F.col("page").cast("int").alias("page"),
-            F.col("pos").cast("int").alias("pos"), "provider_id", "event_ts", valid.alias("_valid"),
+            F.col("pos").cast("int").alias("pos"), "response_id", "provider_id", "event_ts", valid.alias("_valid"),
         )
         for source in sources
     ]
@@ -234,7 +249,7 @@ def late_records(spark: SparkSession, folder: str, marks: DataFrame | None = Non
     dropped = parsed.join(in_force, ["source", "batch_id"]).where(
         F.col("event_ts").isNotNull() & F.col("mark").isNotNull() & (F.col("event_ts") <= F.col("mark"))
     )
-    return dropped.select("source", "batch_id", "page", "pos", "provider_id", "event_ts", "mark")
+    return dropped.select(*schemas.RECORD_KEY, "provider_id", "event_ts", "mark")
 
 
 def _items_with_ids(landing: Landing, source: str) -> DataFrame:

@@ -6,7 +6,8 @@ import json
 import os
 
 import pytest
-from conftest import utc
+from conftest import as_utc, utc
+from landed import page, quote
 from pyspark.sql import functions as F
 
 from marketflow.functions.times import utc_from_micros
@@ -16,6 +17,7 @@ from marketflow.plans import ingest as IG
 from marketflow.plans import jobs
 from marketflow.sources.tables import Warehouse
 from marketflow.streaming import ingest_stream as S
+from marketflow.streaming.continuous import ContinuousIngest, batch_report
 
 
 def _poll_tables(landing, source):
@@ -63,10 +65,10 @@ def test_ticker_poll_clock_is_the_latest_fetch_of_the_poll(spark, data_dir):
     landing = jobs.landing(spark, os.path.join(data_dir, "sf0.001"))
     feed = S.STREAM_FEEDS["coinpaprika"]
     poll = landing.table("paprika_catalog").agg(F.min("poll")).first()[0]
-    rows = [t.select("fetched_at") for t in feed.landed(landing, [poll]).values()]
+    rows = [t.select("fetched_at") for t in feed.landed(landing, poll).values()]
     expected = rows[0].unionByName(rows[1]).agg(F.unix_micros(F.max("fetched_at")), F.count("*")).first()
     one = landing.table("paprika_catalog").where(F.col("poll") == poll).limit(1)
-    assert S._batches(one, feed, landing) == [(poll, *expected)]
+    assert list(S._batches(one, feed, landing)) == [(poll, *expected)]
 
 
 @pytest.mark.parametrize("source", ["coingecko", "coinpaprika"])
@@ -110,3 +112,80 @@ def test_a_record_of_year_9999_does_not_stop_its_source(spark, tmp_path):
     assert IG.ingest_source(store, pages, FD.COINGECKO, at).error is None
     again = IG.rewind_and_replay(store, pages, FD.COINGECKO, utc(1970, 1, 1), utc(2025, 3, 5))
     assert (again.error, S.stream_facts(store).count()) == (None, 3)
+
+
+def _ticker(response, poll, symbol, price, at):
+    # A made-up response of the ticker endpoint.
+    body = {"id": f"{symbol}-coin", "symbol": symbol, "name": symbol, "quotes": {"USD": {"price": price}}, "last_updated": at}
+    return (response, poll, f"{symbol}-coin", utc(2025, 3, 4, poll), json.dumps(body))
+
+
+def _catalog(poll, *symbols):
+    return [(poll, k, utc(2025, 3, 4, poll), json.dumps({"id": f"{s}-coin"})) for k, s in enumerate(symbols)]
+
+
+def _land(spark, folder, name, rows):
+    spark.createDataFrame(rows, schemas.LANDED[name]).coalesce(1).write.mode("append").parquet(f"{folder}/{name}.parquet")
+
+
+def test_a_second_ticker_of_a_coin_that_lands_later_makes_its_own_fact(spark, tmp_path):
+    store = Warehouse(spark, f"{tmp_path}/store")
+    store.ensure_tables()
+    _land(spark, tmp_path, "paprika_catalog", _catalog(1, "abc"))
+    for response, at in ((1, "2025-03-04T01:00:00Z"), (2, "2025-03-04T01:01:00Z")):
+        _land(spark, tmp_path, "paprika_tickers", [_ticker(response, 1, "abc", response, at)])
+        S.start_stream(spark, store, str(tmp_path), "coinpaprika", once=True).awaitTermination()
+    assert sorted(float(r.price_usd) for r in S.stream_facts(store).collect()) == [1, 2]
+    assert sorted(r.response_id for r in store.table("raw_records").collect()) == [1, 2]
+
+
+def test_tickers_that_land_after_all_catalogs_are_held_against_the_polls_before(spark, tmp_path):
+    # The second poll's ticker for "old" is older than the first poll's newest, so it is late however the rows land.
+    tickers = [_ticker(1, 1, "abc", 1, "2025-03-04T01:00:00Z"), _ticker(2, 2, "abc", 2, "2025-03-04T02:00:00Z"), _ticker(3, 2, "old", 3, "2025-03-04T00:30:00Z")]
+    reports = []
+    for kind in ("parts", "whole"):
+        folder = tmp_path / kind
+        store = Warehouse(spark, f"{folder}/store")
+        store.ensure_tables()
+        for name in ("gecko_pages", "csv_drops"):
+            _land(spark, folder, name, [])
+        _land(spark, folder, "paprika_tickers", tickers if kind == "whole" else [])
+        _land(spark, folder, "paprika_catalog", _catalog(1, "abc", "old") + _catalog(2, "abc", "old"))
+        assert ContinuousIngest(spark, store, str(folder), once=True).run() == {}
+        if kind == "parts":
+            _land(spark, folder, "paprika_tickers", tickers)
+            assert ContinuousIngest(spark, store, str(folder), once=True).run() == {}
+        reports.append(sorted(tuple(map(as_utc, r)) for r in batch_report(store).collect()))
+    assert reports[0] == reports[1] == [
+        ("coinpaprika", 1, utc(2025, 3, 4, 1), 1, 1, 1, utc(2025, 3, 4, 1)),
+        ("coinpaprika", 2, utc(2025, 3, 4, 2), 1, 1, 1, utc(2025, 3, 4, 2)),
+    ]
+
+
+def test_feeds_go_on_while_another_fails_and_take_new_input_until_stopped(spark, tmp_path):
+    store = Warehouse(spark, f"{tmp_path}/store")
+    store.ensure_tables()
+    for name in schemas.LANDED:
+        _land(spark, tmp_path, name, [])
+    _land(spark, tmp_path, "gecko_pages", [page(1, 1, utc(2025, 3, 4, 1), [quote("abc", "Abc", 1, "2025-03-04T01:00:00Z")])])
+    _land(spark, tmp_path, "csv_drops", [(7, "a.csv", utc(2025, 3, 4), "symbol,name,price_usd\nABC,Abc,5\n")])
+    failures = []
+
+    def hook(step):
+        if step == "prices" and not failures:  # whichever feed gets there first fails once
+            failures.append(step)
+            raise RuntimeError("made up: the store was away")
+
+    service = ContinuousIngest(spark, store, str(tmp_path), interval="1 second", pause=0.1, hook=hook)
+    landed = []
+
+    def until():
+        done = {(r.source, r.batch_id) for r in batch_report(store).collect()} if store.pieces("market_data").current() else set()
+        if {("coingecko", 1), ("csv", 7)} <= done and not landed:
+            landed.append(_land(spark, tmp_path, "gecko_pages", [page(2, 1, utc(2025, 3, 4, 2), [quote("abc", "Abc", 2, "2025-03-04T02:00:00Z")])]))
+        return ("coingecko", 2) in done
+
+    errors = service.run(until)
+    assert sum(map(len, errors.values())) == 1 and "the store was away" in str(errors)
+    assert not [q for q in spark.streams.active]
+    assert sorted(float(r.price_usd) for r in S.stream_facts(store).collect()) == [1, 2, 5]
