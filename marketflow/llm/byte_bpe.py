@@ -6,6 +6,9 @@ and an encoding is right if all its neighbours are so. So the last token of a pr
 token ending there that may follow the last token of the prefix before it. The table of these
 tokens gives the encoding of every prefix, grows in place when bytes are appended, and stays
 valid before an edit and, once it agrees with the old table again, after it.
+
+``Prefixes`` keeps such a table for one string that grows or changes. For whole corpora, the tables of
+all distinct words in a batch are filled side by side (``bpe_tables``).
 """
 
 from __future__ import annotations
@@ -13,24 +16,20 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from functools import lru_cache
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
+from marketflow.llm.bpe_tables import PrefixTables
 from marketflow.llm.shared import with_columns
-from marketflow.llm.text_units import SPACE, units
-from marketflow.llm.words import slices
+from marketflow.llm.word_ids import BATCH_BYTES, SPACE, encode_texts, spread
+from marketflow.llm.words import slices, text_bytes
 
 #: Split pattern of the rank files; \s stands for Unicode white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Words whose ids a Python worker keeps, at about 200 bytes each, before it starts anew.
-KEPT_WORDS = 400_000
-KEPT_HEADS = 100_000
-#: Beginnings of words whose tables are kept have this many bytes, or up to four times as many.
-HEAD_BYTES = 4
 
 
 class BytePairs:
@@ -44,7 +43,6 @@ class BytePairs:
             self.tokens[rank] = token
         self._own: dict[int, bool] = {}
         self._follows: dict[int, bool] = {}
-        self._heads: dict[bytes, list[int]] = {}
 
     @classmethod
     def load(cls, lines: str) -> BytePairs:
@@ -96,21 +94,9 @@ class BytePairs:
         """Ids of one match of the split pattern; a piece that is a token itself is that token."""
         if (whole := self.ranks.get(piece)) is not None:
             return [whole]
-        return self.ids(piece, self._table(piece))
-
-    def _table(self, data: bytes) -> list[int]:
-        """The table of data, grown from those of its beginnings, which many words share."""
-        cut, kept = min((len(data) - 1) // HEAD_BYTES, 4) * HEAD_BYTES, None
-        while cut and (kept := self._heads.get(data[:cut])) is None:
-            cut -= HEAD_BYTES
-        last = kept.copy() if kept else []
-        while len(last) < 4 * HEAD_BYTES and len(last) + HEAD_BYTES < len(data):
-            self.extend(data, last, len(last) + HEAD_BYTES)
-            if len(self._heads) > KEPT_HEADS:
-                self._heads.clear()
-            self._heads[data[: len(last)]] = last.copy()
-        self.extend(data, last, len(data))
-        return last
+        last: list[int] = []
+        self.extend(piece, last, len(piece))
+        return self.ids(piece, last)
 
     def ids(self, data: bytes, last: list[int]) -> list[int]:
         """The encoding of data, read back from the end of its table."""
@@ -149,48 +135,93 @@ class Prefixes:
         return self.pairs.ids(self.data, self.last)
 
 
-class _Words(dict):
-    """Ids of words as bytes, worked out when first asked for."""
+#: Matches of more bytes have their tables filled one by one, as few are so long.
+LONG = 256
+
+_OTHER, _LETTER, _NUMBER, _ODD = range(4)
+
+
+class _Splitter:
+    """Cuts words into the matches of a split pattern."""
+
+    def __init__(self, pattern: str):
+        self.plain = pattern == PATTERN
+        self.pattern = regex.compile(pattern.replace(r"[^\s", f"[^{SPACE}").replace(r"\s", f"[{SPACE}]").replace(r"\S", f"[^{SPACE}]"))
+        # Kinds of characters up to U+FFFF. Words with odd ones are left to the pattern itself.
+        self.kind = np.zeros(1 << 16, np.int8)
+        every = "".join(map(chr, [*range(0xD800), *range(0xE000, 1 << 16)]))
+        for kind, which in ((_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}"), (_ODD, f"[{SPACE}']")):
+            self.kind[[ord(c) for c in regex.findall(which, every)]] = kind
+
+    def split(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All matches in the words, and how many each word has."""
+        data, offsets = text_bytes(words)
+        starts = np.flatnonzero((data & 0xC0) != 0x80)
+        at = np.append(data, np.zeros(2, np.uint8)).astype(np.int32)
+        a, b, c = at[starts], at[starts + 1] & 63, at[starts + 2] & 63
+        code = np.where(a < 0x80, a, np.where(a < 0xE0, (a & 31) << 6 | b, (a & 15) << 12 | b << 6 | c))
+        kind = np.where(a < 0xF0, self.kind[code], _ODD)
+        first = np.searchsorted(starts, offsets)  # first character of each word
+        head = first[:-1][np.diff(first) > 1]
+        head = head[a[head] == 32]
+        kind[head] = kind[head + 1]  # a space before a word is part of its first match
+        odd = np.concatenate([[0], np.cumsum(kind == _ODD)])
+        by_pattern = (np.diff(odd[first]) > 0) | (not self.plain)
+        cut = np.ones(len(starts), bool)
+        cut[1:] = kind[1:] != kind[:-1]
+        cut[first[:-1][np.diff(first) > 0]] = True
+        cut[np.repeat(by_pattern, np.diff(first))] = False
+        begins = starts[cut]
+        odd_words = np.flatnonzero(by_pattern)
+        found = [self.pattern.findall(w) for w in words.take(pa.array(odd_words)).to_pylist()]
+        sizes = [len(match.encode()) for matches in found for match in matches]
+        owner = np.repeat(odd_words, [len(matches) for matches in found])
+        # Matches make up a word, so each begins where the one before it ends.
+        ends = np.cumsum(sizes, dtype=np.int64)
+        word_ends = np.cumsum(np.diff(offsets)[odd_words])
+        more = ends - sizes + (offsets[odd_words] - word_ends + np.diff(offsets)[odd_words])[np.searchsorted(odd_words, owner)] if sizes else ends
+        begins = np.sort(np.concatenate([begins, more]))
+        matches = pa.StringArray.from_buffers(len(begins), pa.py_buffer(np.append(begins, len(data)).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data)))
+        return matches, np.diff(np.searchsorted(begins, offsets))
 
-    def __init__(self, pairs: BytePairs, pattern: str):
-        self.pairs, self.pattern = pairs, regex.compile(pattern.replace(r"[^\s", f"[^{SPACE}").replace(r"\s", f"[{SPACE}]").replace(r"\S", f"[^{SPACE}]"))
 
-    def __missing__(self, word: str) -> bytes:
-        letters = word.isalpha() or word[1:].isalpha() and word[0] == " "  # one match, as most words are
-        pieces = None if letters else self.pattern.findall(word)
-        if letters or len(pieces) == 1:
-            ids = self.pairs.encode(word.encode())
-            found = pack(f"<{len(ids)}I", *ids)
-        else:
-            found = b"".join(map(self.__getitem__, pieces))
-        self[word] = found
-        return found
+@lru_cache(2)
+def _tables(ranks: str) -> tuple[PrefixTables, BytePairs]:
+    """One pair for each vocabulary and Python worker."""
+    pairs = BytePairs.load(ranks)
+    return PrefixTables(pairs.ranks), pairs
 
 
-@lru_cache(2)
-def _words(ranks: str, pattern: str) -> _Words:
-    """One table for each vocabulary and Python worker."""
-    return _Words(BytePairs.load(ranks), pattern)
+_splitter = lru_cache(2)(_Splitter)
 
 
-def encode(docs: DataFrame, ranks: str, pattern: str = PATTERN, kept_words: int = KEPT_WORDS) -> DataFrame:
+def _encode_words(words: pa.Array, ranks: str, pattern: str) -> tuple[np.ndarray, np.ndarray]:
+    matches, n = _splitter(pattern).split(words)
+    tables, pairs = _tables(ranks)
+    is_long = pc.greater(pc.binary_length(matches), LONG).to_numpy(zero_copy_only=False)
+    ids, sizes = tables.encode(matches.filter(pa.array(~is_long)))
+    if is_long.any():
+        long = [np.array(pairs.encode(m.encode()), np.uint32) for m in matches.filter(pa.array(is_long)).to_pylist()]
+        place = np.argsort(np.concatenate([np.flatnonzero(~is_long), np.flatnonzero(is_long)]))
+        ids, sizes = spread(np.concatenate([ids, *long]), np.concatenate([sizes, [len(i) for i in long]]), place)
+    upto = np.concatenate([[0], np.cumsum(sizes)])
+    return ids, np.diff(upto[np.concatenate([[0], np.cumsum(n)])])
+
+
+def encode(docs: DataFrame, ranks: str, pattern: str = PATTERN) -> DataFrame:
     """docs, in its own columns, with the text as ids: a last column token_ids (array<int>).
 
-    ranks is the text of a rank file. Each match of the split pattern is encoded separately.
-    More kept_words save time where workers have the memory. A null text has no ids. An earlier column token_ids is replaced.
+    ranks is the text of a rank file. Each match of the split pattern is encoded separately. A null text
+    has no ids. An earlier column token_ids is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
     docs = docs.drop("token_ids")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _words(shared.value, pattern)
-        for batch in slices(batches, "text"):
-            if len(words) > kept_words:
-                words.clear()
-            found = [b"".join(map(words.__getitem__, units(t))) if t else b"" for t in batch.column("text").to_pylist()]
-            ends = np.cumsum([0, *map(len, found)]) // 4
-            ids = pa.ListArray.from_arrays(ends.astype(np.int32), np.frombuffer(b"".join(found), "<i4"))
-            yield pa.RecordBatch.from_arrays([*batch.columns, ids], [*batch.schema.names, "token_ids"])
+        for batch in slices(batches, "text", BATCH_BYTES):
+            ids, sizes = encode_texts(batch.column("text"), lambda words: _encode_words(words, shared.value, pattern))
+            lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), ids.view(np.int32))
+            yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "token_ids"])
 
     return docs.mapInArrow(scan, with_columns(docs, "token_ids array<int>"))
 
@@ -204,10 +235,15 @@ def decode(encoded: DataFrame, ranks: str) -> DataFrame:
     encoded = encoded.drop("decoded")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = _words(shared.value, PATTERN).pairs.tokens
         for batch in batches:
-            found = [None if ids is None else b"".join(map(tokens.__getitem__, ids.values.to_numpy().tolist())) for ids in batch.column("token_ids")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found, pa.binary())], [*batch.schema.names, "decoded"])
+            lists = batch.column("token_ids")
+            data, sizes = _tables(shared.value)[0].decode(lists.flatten().to_numpy())
+            upto = np.concatenate([[0], np.cumsum(sizes)])
+            n = np.where(lists.is_null().to_numpy(zero_copy_only=False), 0, np.diff(lists.offsets.to_numpy()))
+            ends = upto[np.concatenate([[0], np.cumsum(n)])].astype(np.int32)
+            found = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), pa.py_buffer(data)])
+            if lists.null_count:
+                found = pc.if_else(lists.is_valid(), found, None)
+            yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(scan, with_columns(encoded, "decoded binary"))
-

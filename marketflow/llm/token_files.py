@@ -18,50 +18,72 @@ and then renamed. A task that runs again writes the same files, so lost executor
 from __future__ import annotations
 
 import os
-import struct
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from marketflow.llm.text_units import units
+from marketflow.llm.word_ids import BATCH_BYTES, encode_texts, spread
 from marketflow.llm.word_packing import blocks_of, pack, unpack
 from marketflow.llm.words import slices
 
 #: Ids after which a file ends; a document is never split over files.
 FILE_IDS = 2_000_000
-#: Words whose ids a Python worker keeps, at about 200 bytes each, before it starts anew.
-KEPT_WORDS = 1_000_000
+#: Words that are encoded as one text.
+JOINED_WORDS = 4096
 _NAME = b"S8BTOKEN"
+_OTHER_SPACE = r"\t-\r\x{0085}\x{00A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
+#: White space besides one space before a word.
+_MORE_SPACE = rf"(?s)^.+[ {_OTHER_SPACE}]|^ ?$|^[{_OTHER_SPACE}]"
 
 
 @lru_cache(1)
 def _tokenizer(definition: str):
-    """The tokenizer and the ids of words met so far, once for each Python worker."""
+    """The tokenizer and its id of a line break, once for each Python worker."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task on each core already
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
-    return tokenizer, {}
+    return tokenizer, tokenizer.encode("\n", add_special_tokens=False).ids
 
 
-def _encode(texts: list[str | None], definition: str, end_id: int | None) -> tuple[np.ndarray, np.ndarray]:
+def _encode_words(words: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all words one after the other, and how many each has.
+
+    Most words are joined by line breaks and encoded as one text. No token crosses a single line
+    break beside letters, so its id tells where the words' ids end.
+    """
+    tokenizer, line_break = _tokenizer(definition)
+    alone = pc.match_substring_regex(words, _MORE_SPACE).to_numpy(zero_copy_only=False)
+    alone |= len(line_break) != 1
+    joined, single = np.flatnonzero(~alone), np.flatnonzero(alone)
+    texts = words.take(pa.array(joined)).to_pylist()
+    texts = ["\n".join(texts[k : k + JOINED_WORDS]) + "\n" for k in range(0, len(texts), JOINED_WORDS)]
+    found = [np.array(e.ids, np.uint32) for e in tokenizer.encode_batch_fast([*texts, *words.take(pa.array(single)).to_pylist()], add_special_tokens=False)]
+    ids = np.concatenate([np.zeros(0, np.uint32), *found[: len(texts)]])
+    ends = np.flatnonzero(ids == line_break[0])
+    if len(ends) != len(joined):
+        raise ValueError("the tokenizer joins line breaks with words")
+    sizes = np.zeros(len(words), np.int64)
+    sizes[joined] = np.diff(ends, prepend=-1) - 1
+    sizes[single] = [len(f) for f in found[len(texts) :]]
+    ids = np.concatenate([np.delete(ids, ends), *found[len(texts) :]])
+    order = np.concatenate([joined, single])
+    return spread(ids, sizes[order], np.argsort(order))[0], sizes
+
+
+def _encode(texts: pa.Array, definition: str, end_id: int | None) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts one after the other, and how many each text has."""
-    tokenizer, known = _tokenizer(definition)
-    if len(known) > KEPT_WORDS:
-        known.clear()
-    cut = [units(t) if t else [] for t in texts]
-    new = [word for word in set().union(*cut) if word not in known]
-    for word, found in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-        known[word] = struct.pack(f"<{len(found)}I", *found.ids)
-    end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
-    found = [b"".join(map(known.__getitem__, c)) + end for c in cut]
-    return np.frombuffer(b"".join(found), "<u4"), np.array([len(f) // 4 for f in found], np.int64)
+    ids, sizes = encode_texts(texts, lambda words: _encode_words(words, definition))
+    if end_id is not None:
+        ids, sizes = np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
+    return ids, sizes
 
 
 def _file(doc_ids: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> bytes:
@@ -104,13 +126,17 @@ def write_tokens(docs: DataFrame, tokenizer: str, folder: str, end_id: int | Non
             files.move(part, f"{root}/{name}")
             return pa.RecordBatch.from_pylist([{"file": name, "doc_count": len(sizes), "id_count": len(ids)}])
 
-        for batch in slices(batches, "text"):
-            ids, sizes = _encode(batch.column("text").to_pylist(), shared.value, end_id)
-            held.append((batch.column("doc_id").fill_null(-(2**63)).to_numpy(), ids, sizes))
-            n += len(ids)
-            if n >= file_ids:
-                yield written()
-                held, n, number = [], 0, number + 1
+        for batch in slices(batches, "text", BATCH_BYTES):
+            ids, sizes = _encode(batch.column("text"), shared.value, end_id)
+            doc_ids, ends, at = batch.column("doc_id").fill_null(-(2**63)).to_numpy(), np.cumsum(sizes), 0
+            while at < len(sizes):  # a file ends with the document that fills it
+                before = int(ends[at - 1]) if at else 0
+                to = min(int(np.searchsorted(ends, before + file_ids - n)) + 1, len(sizes))
+                held.append((doc_ids[at:to], ids[before : ends[to - 1]], sizes[at:to]))
+                n, at = n + int(ends[to - 1]) - before, to
+                if n >= file_ids:
+                    yield written()
+                    held, n, number = [], 0, number + 1
         if held:
             yield written()
 

@@ -51,8 +51,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose texts hold about SLICE_BYTES at most."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose texts hold about ``size`` bytes at most."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -60,7 +60,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
         at = 0
         while at < batch.num_rows:
             before = ends[at - 1] if at else 0
-            to = max(at + 1, int(np.searchsorted(ends, before + SLICE_BYTES, "right")))
+            to = max(at + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(at, to - at)
             at = to
 
@@ -102,14 +102,24 @@ class Words:
         return at, mix(total[at])
 
 
+class SpanHashes:
+    """Hashes of any spans of some bytes, after one pass over them."""
+
+    def __init__(self, data: np.ndarray, lower: bool = False):
+        power, self.inverse = _powers_to(len(data) + 1)
+        self.sums = np.zeros(len(data) + 1, np.uint64)
+        np.take(_LETTERS[_LOWER if lower else _SAME], data, out=self.sums[1:], mode="clip")
+        self.sums[1:] *= power[: len(data)]
+        np.cumsum(self.sums, out=self.sums)
+
+    def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        """Hash of the bytes in each span [start, end); an empty span has that of no bytes."""
+        return mix((self.sums[end] - self.sums[start]) * self.inverse[start])
+
+
 def span_hashes(data: np.ndarray, start: np.ndarray, end: np.ndarray, lower: bool = False) -> np.ndarray:
-    """Hash of the bytes in each span [start, end); an empty span has that of no bytes."""
-    power, inverse = _powers_to(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.take(_LETTERS[_LOWER if lower else _SAME], data, out=sums[1:], mode="clip")
-    sums[1:] *= power[: len(data)]
-    np.cumsum(sums, out=sums)
-    return mix((sums[end] - sums[start]) * inverse[start])
+    """Hash of the bytes in each span [start, end) of data."""
+    return SpanHashes(data, lower)(start, end)
 
 
 def repeats(row: np.ndarray, value: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
