@@ -20,17 +20,13 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 
 from marketflow.llm.bpe_tables import PrefixTables
 from marketflow.llm.shared import with_columns
-from marketflow.llm.word_ids import BATCH_BYTES, SPACE, encode_texts, spread
+from marketflow.llm.word_ids import BATCH_BYTES, PATTERN, encode_texts, spread
 from marketflow.llm.words import slices, text_bytes
 
-#: Split pattern of the rank files; \s stands for Unicode white space.
-PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 
 class BytePairs:
     """A vocabulary of byte strings with their ranks, which are also their ids."""
@@ -135,56 +131,11 @@ class Prefixes:
         return self.pairs.ids(self.data, self.last)
 
 
+#: Lists of ids that are decoded at once.
+DECODED_ROWS = 256
 #: Matches of more bytes have their tables filled one by one, as few are so long.
 LONG = 256
 
-_OTHER, _LETTER, _NUMBER, _ODD = range(4)
-
-
-class _Splitter:
-    """Cuts words into the matches of a split pattern."""
-
-    def __init__(self, pattern: str):
-        self.plain = pattern == PATTERN
-        self.pattern = regex.compile(pattern.replace(r"[^\s", f"[^{SPACE}").replace(r"\s", f"[{SPACE}]").replace(r"\S", f"[^{SPACE}]"))
-        # Kinds of characters up to U+FFFF. Words with odd ones are left to the pattern itself.
-        self.kind = np.zeros(1 << 16, np.int8)
-        every = "".join(map(chr, [*range(0xD800), *range(0xE000, 1 << 16)]))
-        for kind, which in ((_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}"), (_ODD, f"[{SPACE}']")):
-            self.kind[[ord(c) for c in regex.findall(which, every)]] = kind
-
-    def split(self, words: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """All matches in the words, and how many each word has."""
-        data, offsets = text_bytes(words)
-        starts = np.flatnonzero((data & 0xC0) != 0x80)
-        at = np.append(data, np.zeros(2, np.uint8)).astype(np.int32)
-        a, b, c = at[starts], at[starts + 1] & 63, at[starts + 2] & 63
-        code = np.where(a < 0x80, a, np.where(a < 0xE0, (a & 31) << 6 | b, (a & 15) << 12 | b << 6 | c))
-        kind = np.where(a < 0xF0, self.kind[code], _ODD)
-        first = np.searchsorted(starts, offsets)  # first character of each word
-        head = first[:-1][np.diff(first) > 1]
-        head = head[a[head] == 32]
-        kind[head] = kind[head + 1]  # a space before a word is part of its first match
-        odd = np.concatenate([[0], np.cumsum(kind == _ODD)])
-        by_pattern = (np.diff(odd[first]) > 0) | (not self.plain)
-        cut = np.ones(len(starts), bool)
-        cut[1:] = kind[1:] != kind[:-1]
-        cut[first[:-1][np.diff(first) > 0]] = True
-        cut[np.repeat(by_pattern, np.diff(first))] = False
-        begins = starts[cut]
-        odd_words = np.flatnonzero(by_pattern)
-        found = [self.pattern.findall(w) for w in words.take(pa.array(odd_words)).to_pylist()]
-        sizes = [len(match.encode()) for matches in found for match in matches]
-        owner = np.repeat(odd_words, [len(matches) for matches in found])
-        # Matches make up a word, so each begins where the one before it ends.
-        ends = np.cumsum(sizes, dtype=np.int64)
-        word_ends = np.cumsum(np.diff(offsets)[odd_words])
-        more = ends - sizes + (offsets[odd_words] - word_ends + np.diff(offsets)[odd_words])[np.searchsorted(odd_words, owner)] if sizes else ends
-        begins = np.sort(np.concatenate([begins, more]))
-        matches = pa.StringArray.from_buffers(len(begins), pa.py_buffer(np.append(begins, len(data)).astype(np.int32)), pa.py_buffer(np.ascontiguousarray(data)))
-        return matches, np.diff(np.searchsorted(begins, offsets))
-
-
 @lru_cache(2)
 def _tables(ranks: str) -> tuple[PrefixTables, BytePairs]:
     """One pair for each vocabulary and Python worker."""
@@ -192,11 +143,7 @@ def _tables(ranks: str) -> tuple[PrefixTables, BytePairs]:
     return PrefixTables(pairs.ranks), pairs
 
 
-_splitter = lru_cache(2)(_Splitter)
-
-
-def _encode_words(words: pa.Array, ranks: str, pattern: str) -> tuple[np.ndarray, np.ndarray]:
-    matches, n = _splitter(pattern).split(words)
+def _encode_matches(matches: pa.Array, ranks: str) -> tuple[np.ndarray, np.ndarray]:
     tables, pairs = _tables(ranks)
     is_long = pc.greater(pc.binary_length(matches), LONG).to_numpy(zero_copy_only=False)
     ids, sizes = tables.encode(matches.filter(pa.array(~is_long)))
@@ -204,8 +151,7 @@ def _encode_words(words: pa.Array, ranks: str, pattern: str) -> tuple[np.ndarray
         long = [np.array(pairs.encode(m.encode()), np.uint32) for m in matches.filter(pa.array(is_long)).to_pylist()]
         place = np.argsort(np.concatenate([np.flatnonzero(~is_long), np.flatnonzero(is_long)]))
         ids, sizes = spread(np.concatenate([ids, *long]), np.concatenate([sizes, [len(i) for i in long]]), place)
-    upto = np.concatenate([[0], np.cumsum(sizes)])
-    return ids, np.diff(upto[np.concatenate([[0], np.cumsum(n)])])
+    return ids, sizes
 
 
 def encode(docs: DataFrame, ranks: str, pattern: str = PATTERN) -> DataFrame:
@@ -219,7 +165,7 @@ def encode(docs: DataFrame, ranks: str, pattern: str = PATTERN) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", BATCH_BYTES):
-            ids, sizes = encode_texts(batch.column("text"), lambda words: _encode_words(words, shared.value, pattern))
+            ids, sizes = encode_texts(batch.column("text"), lambda matches: _encode_matches(matches, shared.value), pattern)
             lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), ids.view(np.int32))
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "token_ids"])
 
@@ -235,15 +181,16 @@ def decode(encoded: DataFrame, ranks: str) -> DataFrame:
     encoded = encoded.drop("decoded")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lists = batch.column("token_ids")
-            data, sizes = _tables(shared.value)[0].decode(lists.flatten().to_numpy())
-            upto = np.concatenate([[0], np.cumsum(sizes)])
-            n = np.where(lists.is_null().to_numpy(zero_copy_only=False), 0, np.diff(lists.offsets.to_numpy()))
-            ends = upto[np.concatenate([[0], np.cumsum(n)])].astype(np.int32)
-            found = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends), pa.py_buffer(data)])
-            if lists.null_count:
-                found = pc.if_else(lists.is_valid(), found, None)
-            yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, "decoded"])
+        tables = _tables(shared.value)[0]
+        for whole in batches:
+            for at in range(0, whole.num_rows, DECODED_ROWS):
+                batch = whole.slice(at, DECODED_ROWS)
+                lists = batch.column("token_ids")
+                data, sizes = tables.decode(lists.flatten().to_numpy())
+                upto = np.concatenate([[0], np.cumsum(sizes)])
+                ends = upto[np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))])]
+                found = pa.Array.from_buffers(pa.binary(), len(lists), [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
+                found = pc.if_else(lists.is_valid(), found, None) if lists.null_count else found
+                yield pa.RecordBatch.from_arrays([*batch.columns, found], [*batch.schema.names, "decoded"])
 
     return encoded.mapInArrow(scan, with_columns(encoded, "decoded binary"))

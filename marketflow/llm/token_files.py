@@ -53,10 +53,10 @@ def _tokenizer(definition: str):
     return tokenizer, tokenizer.encode("\n", add_special_tokens=False).ids
 
 
-def _encode_words(words: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray]:
-    """Ids of all words one after the other, and how many each has.
+def _encode_matches(words: pa.Array, definition: str) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all words or other matches one after the other, and how many each has.
 
-    Most words are joined by line breaks and encoded as one text. No token crosses a single line
+    Most are joined by line breaks and encoded as one text. No token crosses a single line
     break beside letters, so its id tells where the words' ids end.
     """
     tokenizer, line_break = _tokenizer(definition)
@@ -80,7 +80,7 @@ def _encode_words(words: pa.Array, definition: str) -> tuple[np.ndarray, np.ndar
 
 def _encode(texts: pa.Array, definition: str, end_id: int | None) -> tuple[np.ndarray, np.ndarray]:
     """Ids of all texts one after the other, and how many each text has."""
-    ids, sizes = encode_texts(texts, lambda words: _encode_words(words, definition))
+    ids, sizes = encode_texts(texts, lambda matches: _encode_matches(matches, definition))
     if end_id is not None:
         ids, sizes = np.insert(ids, np.cumsum(sizes), end_id), sizes + 1
     return ids, sizes
