@@ -28,7 +28,7 @@ _ENDS_P = CONTAINERS | BLOCKS
 
 @dataclass
 class Node:
-    """A container element. path is a hash of the tags and names from the page's root to it."""
+    """A container element, or a text block with names of its own. path is a hash of the tags and names from the page's root to it."""
 
     tag: str
     names: str
@@ -99,8 +99,8 @@ def read_page(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
             nodes[here].shape.append(tag)
             if tag in EMPTY:
                 continue
-            if tag in CONTAINERS:
-                names = " ".join(a or b or c for a, b, c in _NAMES.findall(match[3])).lower() if "=" in match[3] else ""
+            names = " ".join(a or b or c for a, b, c in _NAMES.findall(match[3])).lower() if "=" in match[3] and tag in _ENDS_P else ""
+            if tag in CONTAINERS or names:
                 path = nodes[here].path * 0x100000001B3 + crc32(f"{tag} {names}".encode()) + 1 & (1 << 63) - 1
                 nodes.append(Node(tag, names, path, here, bool(_HIDDEN.search(match[3]))))
                 here = len(nodes) - 1

@@ -12,12 +12,12 @@ number for each run and language.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, functions as F
 
 from marketflow.llm.shared import with_columns
@@ -30,7 +30,7 @@ SAMPLE_DOCS = 600
 #: Share of the sample that fits the temperature instead.
 KEPT_BACK = 5
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+_LETTER = regex.compile(r"\p{L}")
 _STEP = np.uint32(0x9E3779B1)
 
 

@@ -6,9 +6,10 @@ how labels follow each other. The best sequence of labels for a document is foun
 Viterbi algorithm, and the share of its words that are in content lines decides whether the
 document is kept.
 
-The weights are fitted on a bounded sample of documents with known quality: the lines of good
-documents count as content, those of bad documents as boilerplate. Lines of either kind in the
-wrong place are why transitions and a share over the whole document matter.
+The weights are fitted on a bounded sample of documents with known quality. The lines of good
+documents are content. A bad document may hold content too, so first each line is weighed by itself, and
+only those lines of bad documents that look unlike good ones count as boilerplate. The field is
+then fitted on labels that change inside documents.
 """
 
 from __future__ import annotations
@@ -124,20 +125,32 @@ class LineField:
         return 1 - bad / np.maximum(lines.n_words, 1)
 
 
-def fit(documents: list[tuple[np.ndarray, bool]], steps: int = 200, penalty: float = 1e-3) -> LineField:
-    """Fit by gradient ascent on the likelihood. documents: measures of the lines, and whether they are boilerplate."""
-    documents = sorted((d for d in documents if len(d[0])), key=lambda d: -len(d[0]))
+def fit(documents: list[tuple[np.ndarray, bool]]) -> LineField:
+    """The field fitted on documents: the measures of their lines, and whether they are bad."""
+    documents = [d for d in documents if len(d[0])]
     if len({bad for _, bad in documents}) < 2:  # nothing to tell apart: all is content
         return LineField(np.full(N_MEASURES, 0.0) - np.eye(N_MEASURES)[0], np.zeros((2, 2)))
+    alone = _fit([(line[None], np.array([int(bad)])) for m, bad in documents for line in m])
+    labels = []
+    for m, bad in documents:
+        score = m @ alone.weights
+        labels.append((bad & (score >= min(0.0, score.max()))).astype(int))  # something is wrong with a bad one
+    return _fit([(m, label) for (m, _), label in zip(documents, labels)])
+
+
+def _fit(documents: list[tuple[np.ndarray, np.ndarray]], steps: int = 200, penalty: float = 1e-3) -> LineField:
+    """Fit by gradient ascent on the likelihood. documents: measures of the lines, and a label for each."""
+    documents = sorted(documents, key=lambda d: -len(d[0]))
     x = np.concatenate([m for m, _ in documents])
     length = np.array([len(m) for m, _ in documents])
     start = np.concatenate([[0], np.cumsum(length)[:-1]])
-    label = np.repeat([int(b) for _, b in documents], length)
-    worth = np.array([CONTENT_WORTH, 1.0]) / np.bincount(label)
-    weight = np.repeat(worth[[int(b) for _, b in documents]] / worth.mean(), length)
+    label = np.concatenate([labels for _, labels in documents])
+    worth = np.array([CONTENT_WORTH, 1.0]) / np.maximum(np.bincount(label, minlength=2), 1)
+    weight = worth[label] / worth.mean()
     later = np.ones(len(x), bool)
     later[start] = False
-    seen = np.diag([weight[later & (label == k)].sum() for k in (0, 1)])  # labels do not change inside a document
+    after = np.flatnonzero(later)
+    seen = np.bincount(label[after - 1] * 2 + label[after], weight[after], 4).reshape(2, 2)
     rows = [start[: np.searchsorted(-length, -t, "left")] + t for t in range(length[0])]
     model = np.zeros(N_MEASURES + 4)
     speed, square = np.zeros_like(model), np.zeros_like(model)

@@ -1,18 +1,21 @@
 """Main text of web pages, found with a style tree for each site.
 
 The container elements of all pages of a host are merged by their path: tags, classes and ids
-from the root. At each path, pages agree or differ in what the element shows (its text) and how
-(the elements inside). The entropy of both over the pages that have the element, as a share of
-the most there could be, is its importance. Menus, notices and adverts look alike on every page
-and have little; articles have much. Branches with much less importance than the page as a
-whole are cut from each page.
-
-Copies of an article agree too, in the article itself. So pages with the same article count as one
-page, elements in the same surroundings count once, and what a page marks as its article is never
-cut for its importance.
-
-Elements whose tag or names say what they are (nav, footer, class "sidebar") are cut on any
-site, as many have too few pages to compare. Where a page marks its article, only that counts.
+from the root. Each path has an importance, from how it looks and what it says:
+
+* its layout counts by its entropy: articles are built in many ways, menus and notices in one;
+* its text counts by how little each block returns on other pages. The words of a menu may be mixed anew
+  on every page, but they return.
+
+The deepest element that holds most of the text that does not return is the site's main region. What lies
+outside it, has much less importance and much less such text is cut from each page.
+
+Pages with the same article count as one page, and what a page marks as its article is never cut for
+its importance.
+
+Elements whose tag or names say what they are (nav, footer, class "sidebar") are cut on any site, as
+many have too few pages to compare. Inside a marked article only adverts, forms, comments and the like are
+cut by name, so that its headings stay. Where a page marks its article, only that counts.
 """
 
 from __future__ import annotations
@@ -31,10 +34,12 @@ from marketflow.llm.words import slices
 
 #: Pages with different articles that must have an element before its importance is judged.
 MIN_PAGES = 5
-#: Importance, as a share of that of whole pages, below which a branch is cut.
-MIN_IMPORTANCE = 0.3
-#: Hosts with cut branches that may be broadcast, with about 1 KB each.
-BROADCAST_HOSTS = 10_000
+#: Importance, as a share of that of the main region, below which a branch is cut.
+MIN_IMPORTANCE = 0.6
+#: Share of a site's own text that its main region has at least.
+MAIN_SHARE = 0.5
+#: Paths of cut branches that may be broadcast, 8 bytes each.
+BROADCAST_PATHS = 1_000_000
 
 _NEVER_TEXT = {"head", "nav", "menu", "footer", "aside", "form", "dialog"}
 #: Words in classes, ids and roles of elements around an article.
@@ -43,50 +48,70 @@ _AROUND = re.compile(
     r"header|masthead|footer|contentinfo|cookies?|consent|gdpr|notice|notification|popup|modal|overlay|comments?|disqus|replies|"
     r"share|sharing|social|related|recommended|newsletter|subscribe|signup|login|search|widget|pagination|pager|toolbar|skip)(?=$|[\s_-])"
 )
+#: Words of these that are cut inside a marked article too.
+_WITHIN = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|cookies?|consent|gdpr|comments?|disqus|replies|share|sharing|related|recommended|newsletter|subscribe|signup|pagination|pager)(?=$|[\s_-])")
 _MAIN = {"article", "main"}
 
 
-def _marks(nodes: list[Node], cut: set[int]) -> tuple[list[bool], list[bool]]:
+def _marks(nodes: list[Node], cut: set[int], region: int | None) -> tuple[list[bool], list[bool]]:
     """For each container: whether it is outside the main text, and whether it is in a marked article."""
+    above = set()  # the region and what holds it, up to the root
+    for k in (k for k, node in enumerate(nodes) if node.path == region):
+        while k >= 0 and k not in above:
+            above.add(k)
+            k = nodes[k].parent
+    if above:
+        above.update(k for k, node in enumerate(nodes) if node.tag in ("html", "body"))
     out, low, main = [False], [False], [False]
-    for node in nodes[1:]:
-        around = node.tag in _NEVER_TEXT or node.tag == "header" and not main[node.parent] or node.hidden
-        named = node.tag not in ("html", "body", "article", "main") and bool(node.names) and bool(_AROUND.search(node.names))
+    for k, node in enumerate(nodes[1:], 1):
+        up = node.parent
+        around = node.tag in _NEVER_TEXT or node.tag == "header" and not main[up] or node.hidden
+        words = _WITHIN if main[up] else _AROUND
+        named = node.tag not in ("html", "body", "article", "main") and bool(node.names) and bool(words.search(node.names))
         named = named or node.tag == "article" and "comment" in node.names
-        out.append(out[node.parent] or around or named)
-        main.append(main[node.parent] or node.tag in _MAIN)
-        low.append(not main[-1] and (low[node.parent] or node.path in cut))
+        out.append(out[up] or around or named)
+        main.append(main[up] or node.tag in _MAIN)
+        # Where the region is known, branches beside it are cut or kept whole.
+        judged = not above or up in above and k not in above and nodes[up].path != region
+        low.append(not main[-1] and (low[up] or judged and node.path in cut))
     return [a or b for a, b in zip(out, low)], main
 
 
-def _article(nodes: list[Node], blocks: list[tuple[int, str]], cut: set[int]) -> str:
-    out, main = _marks(nodes, cut)
+def _article(nodes: list[Node], blocks: list[tuple[int, str]], cut: set[int], region: int | None = None) -> str:
+    out, main = _marks(nodes, cut, region)
     kept = [(main[k], text) for k, text in blocks if not out[k]]
     marked = any(m for m, _ in kept)
     return "\n".join(text for m, text in kept if m or not marked)
 
 
-def main_text(html: str | None, cut: set[int] = frozenset()) -> str:
-    """The text blocks of a page's article, one a line. cut: paths of branches that hold none of it."""
-    return _article(*read_page(html), cut) if html else ""
+def main_text(html: str | None, cut: set[int] = frozenset(), region: int | None = None) -> str:
+    """The text blocks of a page's article, one a line. cut: paths of branches that hold none of it, beside the region of that path."""
+    return _article(*read_page(html), cut, region) if html else ""
+
+
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=7).digest())
 
 
-def _features(html: str | None) -> list[tuple[int, int, int, int, int, int]]:
-    """For each container path of a page, 0 for the whole page: hashes of the page's article, its text, the path, the text around it, and its own text and elements."""
+def _features(html: str | None) -> list[tuple]:
+    """Hashes of the page's article, of each container path (0 for the whole page), and of what is there.
+
+    Rows are either a path's layout with its depth, or one of its text blocks with its characters.
+    """
     nodes, blocks = read_page(html or "")
-    own = [0] * len(nodes)
+    article = _hash(_article(nodes, blocks, set()) or "\n".join(text for _, text in blocks))
+    layout: dict[int, int] = {}
+    depth = [0] * len(nodes)
+    for k, node in enumerate(nodes):
+        depth[k] = depth[node.parent] + 1 if k else 0
+        layout[node.path] = crc32(" ".join(node.shape).encode(), layout.get(node.path, 0))
+    found = {(article, node.path, layout[node.path], depth[k], None) for k, node in enumerate(nodes)}
     for k, text in blocks:
-        own[k] = own[k] * 31 + crc32(text.encode()) + 1 & (1 << 62) - 1
-    for k in range(len(nodes) - 1, 0, -1):
-        own[nodes[k].parent] = own[nodes[k].parent] * 31 + own[k] & (1 << 62) - 1
-    found: dict[int, tuple[int, int, int]] = {}
-    for node, text in zip(nodes, own):
-        before = found.get(node.path, (0, 0, 0))
-        around = own[max(node.parent, 0)]
-        found[node.path] = (before[0] * 31 + around & (1 << 62) - 1, before[1] * 31 + text & (1 << 62) - 1, crc32(" ".join(node.shape).encode(), before[2]))
-    article = _article(nodes, blocks, set())
-    article = int.from_bytes(blake2b(article.encode(), digest_size=7).digest()) if article else own[0]
-    return [(article, own[0], path, *hashes) for path, hashes in found.items()]
+        block = _hash(text)
+        while k >= 0:
+            found.add((article, nodes[k].path, block, None, len(text)))
+            k = nodes[k].parent
+    return list(found)
 
 
 def _host() -> F.Column:
@@ -94,29 +119,33 @@ def _host() -> F.Column:
 
 
 def site_branches(pages: DataFrame) -> DataFrame:
-    """(host, cut): the paths of low importance of each host that has any."""
+    """(host, cut, region): the paths of low importance of each host that has any, and the path of its main region."""
+    columns = ["host", "article", "path", "what", "depth", "chars"]
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
-            rows = [(host, *hashes) for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()) for hashes in _features(html)]
-            columns = list(zip(*rows))
-            yield pa.RecordBatch.from_arrays([pa.array(columns[0], pa.string()), *(pa.array(c, pa.int64()) for c in columns[1:])], ["host", "article", "page", "path", "around", "text", "shape"])
-
-    seen = pages.where("html is not null").select(_host().alias("host"), "html").where("host <> ''").mapInArrow(scan, "host string, article long, page long, path long, around long, text long, shape long")
-    # One page speaks for all with its article.
-    once = seen.groupBy("host", "path", "article").agg(F.min(F.struct("page", "around", "text", "shape")).alias("of"))
-    both = once.select("host", "path", "of.around", "of.text", "of.shape").distinct().groupBy("host", "path", "text", "shape").count()
-    both = written(both, "style-tree")
-
-    def entropy(what: str) -> DataFrame:
-        n = both.groupBy("host", "path", what).agg(F.sum("count").alias("n"))
-        return n.groupBy("host", "path").agg(F.sum("n").alias("pages"), (F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")).alias(what))
-
-    nodes = entropy("text").join(entropy("shape").drop("pages"), ["host", "path"]).where(F.col("pages") >= MIN_PAGES)
-    nodes = nodes.select("host", "path", (F.greatest("text", "shape") / F.log("pages")).alias("importance"))
-    whole = nodes.where("path = 0").select("host", F.col("importance").alias("whole"))
-    low = nodes.where("path <> 0").join(whole, "host").where(F.col("importance") + 1e-9 < MIN_IMPORTANCE * F.col("whole"))
-    return low.groupBy("host").agg(F.collect_set("path").alias("cut"))
+            rows = [(host, *found) for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()) for found in _features(html)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64() if k else pa.string()) for k, c in enumerate(zip(*rows))], columns)
+
+    seen = pages.where("html is not null").select(_host().alias("host"), "html").where("host <> ''").mapInArrow(scan, "host string, article long, path long, what long, depth long, chars long")
+    # One page speaks for all with its article. Of its copies, the one with the smallest layout does.
+    once = seen.groupBy("host", "path", "article", F.when(F.col("depth").isNull(), F.col("what")).alias("block")).agg(F.min("what").alias("what"), F.min("depth").alias("depth"), F.min("chars").alias("chars"))
+    counts = written(once.groupBy("host", "path", "block", F.when(F.col("block").isNull(), F.col("what")).alias("layout")).agg(F.count("*").alias("n"), F.min("depth").alias("depth"), F.min("chars").alias("chars")), "style-tree")
+
+    n, chars = F.col("n"), F.col("n") * F.col("chars")
+    paths = counts.groupBy("host", "path").agg(
+        F.sum(F.when(F.col("block").isNull(), n)).alias("pages"), F.sum(F.when(F.col("block").isNull(), n * F.log(n))).alias("same_layout"), F.min("depth").alias("depth"),
+        F.coalesce(F.sum(chars), F.lit(0)).alias("chars"), F.coalesce(F.sum(chars * F.log(n)), F.lit(0.0)).alias("returning"),
+    ).where(F.col("pages") >= MIN_PAGES)
+    most = F.log("pages")
+    paths = paths.withColumn("own", F.col("chars") - F.col("returning") / most)  # characters, less as they return on more pages
+    layout = 1 - F.col("same_layout") / F.col("pages") / most
+    paths = paths.select("host", "path", "depth", "own", ((layout + F.when(F.col("chars") > 0, F.col("own") / F.col("chars")).otherwise(0)) / 2).alias("importance"))
+    whole = paths.where("path = 0").select("host", F.col("own").alias("all"))
+    paths = paths.where("path <> 0").join(whole, "host").withColumn("large", F.col("own") >= MAIN_SHARE * F.col("all"))
+    region = paths.where("large").groupBy("host").agg(F.max_by(F.struct("path", "importance", "own"), F.struct("depth", "own")).alias("region"))
+    low = paths.where("not large").join(region, "host").where((F.col("importance") + 1e-9 < MIN_IMPORTANCE * F.col("region.importance")) & (F.col("own") < MAIN_SHARE * F.col("region.own")))
+    return low.groupBy("host").agg(F.collect_set("path").alias("cut"), F.first("region.path").alias("region"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -127,15 +156,15 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """
     pages = pages.drop("text")
     branches = written(site_branches(pages), "site-branches")
-    small = branches.count() <= BROADCAST_HOSTS
-    branches = branches.withColumnRenamed("host", "_host").withColumnRenamed("cut", "_cut")
+    small = (branches.agg(F.sum(F.size("cut") + 10)).first()[0] or 0) <= BROADCAST_PATHS
+    branches = branches.withColumnsRenamed({"host": "_host", "cut": "_cut", "region": "_region"})
     known = pages.withColumn("_of_host", _host())
     known = known.join(F.broadcast(branches) if small else branches, known["_of_host"] == branches["_host"], "left").drop("_of_host", "_host")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
-            texts = [main_text(html, set(cut or ())) for html, cut in zip(batch.column("html").to_pylist(), batch.column("_cut").to_pylist())]
-            rest = batch.drop_columns(["_cut"])
+            texts = [main_text(html, set(cut or ()), region) for html, cut, region in zip(*(batch.column(c).to_pylist() for c in ("html", "_cut", "_region")))]
+            rest = batch.drop_columns(["_cut", "_region"])
             yield pa.RecordBatch.from_arrays([*rest.columns, pa.array(texts, pa.string())], [*rest.schema.names, "text"])
 
     return known.mapInArrow(scan, with_columns(pages, "text string"))

@@ -72,7 +72,7 @@ def _plain_text(kind: str, content: bytes) -> str | None:
     charset = _CHARSET.search(kind.encode()) or _CHARSET.search(content[:2048])
     try:
         text = content.decode(charset[1].decode() if charset else "utf-8", "replace")
-    except LookupError:
+    except (LookupError, ValueError):  # no such coding, or none for texts
         text = content.decode("utf-8", "replace")
     if "html" not in kind:
         return text
@@ -96,7 +96,7 @@ def derivatives(record: bytes) -> list[dict]:
     if not first.startswith("WARC/") or _value(source, "warc-type").lower() != "response" or not source_id:
         return []
     length = _value(source, "content-length")
-    block = block[: int(length)] if length.isdigit() else block.removesuffix(b"\r\n\r\n")
+    block = block[: int(length)] if length.isascii() and length.isdigit() else block.removesuffix(b"\r\n\r\n")
     status, http, body = _head(block)
     text = _plain_text(_value(http, "content-type").lower() or "text/html", _content(http, body))
     made = lambda kind: f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source_id} {kind}')}>"

@@ -46,6 +46,21 @@ def test_good_documents_stay(spark, data_dir):
     assert kept[1] > 0.995 and kept[0] < 0.2
 
 
+def test_lines_of_one_document_are_told_apart(spark):
+    # Made-up documents: bad ones hold good lines too.
+    prose = [f"The {a} went to the {b} and stayed there for a while." for a in ("fox", "man", "ship", "child") for b in ("river", "old town", "hill", "sea")]
+    junk = ["*** $$ WIN 1000 $$ *** !!! ||| ###", "<<<>>> | A | B | C | 99 || 88 ||", "$$$ FREE $$$ %% CLICK %% NOW !!!"]
+    rows = [(k, "\n".join(prose[(k + i) % 16] for i in range(8)), 1) for k in range(40)]
+    rows += [(100 + k, "\n".join([*(prose[(k + i) % 16] for i in range(4)), *(junk[(k + i) % 3] for i in range(4 + k % 8))]), 0) for k in range(40)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    field = line_quality.fit_on(df.drop("quality"), df.select("doc_id", "quality"))
+    mixed = "\n".join([*prose[:5], *junk, *prose[5:7]])
+    got = line_quality.line_quality(spark.createDataFrame([(1, mixed), (2, "\n".join(prose))], "doc_id long, text string"), field).orderBy("doc_id").collect()
+    words = lambda lines: sum(len(line.split()) for line in lines)
+    assert abs(got[0].content_share - words(prose[:7]) / words([*prose[:7], *junk])) < 1e-9
+    assert got[1].content_share == 1
+
+
 def test_without_labels_all_is_content(spark):
     docs = spark.createDataFrame([(1, "good words " * 20 + "x y z"), (2, None)], "doc_id long, text string")
     field = line_quality.fit_on(docs, spark.createDataFrame([], "doc_id long, quality int"))
@@ -57,7 +72,7 @@ def test_languages_of_held_out_documents(spark, data_dir):
     model = language_id.train(docs.where(~held_out()))
     right = language_id.identify(docs.where(held_out()), model).where("lang is not null").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0]
     assert right > 0.99
-    odd = spark.createDataFrame([(None,), ("",), ("12 !? 3",), ("é",), ("the of and is " * 30_000,)], "text string")
+    odd = spark.createDataFrame([(None,), ("",), ("12 ½ Ⅷ ² 3",), ("é",), ("the of and is " * 30_000,)], "text string")
     got = language_id.identify(odd, model).collect()
     assert [r.lang_pred for r in got[:3]] == ["und"] * 3 and [r.score for r in got[:3]] == [0.0] * 3
     assert got[4].lang_pred == "en" and all(0 <= r.score <= 1 for r in got)

@@ -2,6 +2,7 @@
 
 import gzip
 import json
+import random
 
 from pyspark.sql import Row, functions as F
 
@@ -18,6 +19,30 @@ def test_only_the_article_is_text():
     assert [main_text(x) for x in (None, "", "plain", "<p", "a<!--", "<p>a</div>b")] == ["", "", "plain", "", "a", "ab"]
 
 
+def test_names_inside_an_article_do_not_cost_it_its_headings():
+    page = """<article><header class="entry-header"><h1>Title</h1></header><div class="search"><p>How to search</p></div>
+    <p class="advert">Buy</p><div class="social share">Tell</div><p class="lead">Text</p><ol class="comments"><li>No</ol></article>"""
+    assert main_text(page) == "Title\nHow to search\nText"
+
+
+def test_menus_mixed_anew_on_every_page_are_cut_without_names_to_go_by(spark):
+    rng = random.Random(4)
+    words = [f"word{k}" for k in range(3000)]
+    menu = [f"Menu {k}" for k in range(40)]
+    rows, want = [], []
+    for i in range(60):
+        paragraphs = [" ".join(rng.sample(words, 30)) for _ in range(rng.randrange(1, 7))]
+        items = "".join(f"<div>{m}</div>" for m in rng.sample(menu, 5))
+        rows.append((i, "https://a.example/", f'<div class="q1">{items}</div><div class="q2"><h1>Page {i}</h1>{"".join(f"<p>{p}</p>" for p in paragraphs)}</div><div class="q3">Site {i % 9}</div>'))
+        want.append("\n".join([f"Page {i}", *paragraphs]))
+    frame = spark.createDataFrame(rows, "page_id long, url string, html string")
+    assert [r.text for r in extract_text(frame).orderBy("page_id").collect()] == want
+
+
+def test_one_very_long_page():
+    assert main_text("<div><p>a b</p>" * 50_000).count("\n") == 49_999
+
+
 def test_what_a_site_repeats_is_cut(spark):
     page = lambda i: f'<body><div class="x1">Same words here</div><div class="x2"><p>Text {i}</p><p>Shared</p></div></body>'
     rows = [(i, f"https://Site.example/{i}", page(i), "own") for i in range(8)]
@@ -63,6 +88,8 @@ def test_derived_records_point_to_their_response(spark):
     found = json.loads(about["record"].split(b"\r\n\r\n")[1])
     assert found["conversion"] == page["record_id"] and found["digest_matches"] is True and found["payload_digest"] == digest(body)
     assert ["X-Own", "a: b"] in found["headers"] and ["WARC-Target-URI", "http://a.example/"] in found["source"]
+    odd = derivatives(_response(b"HTTP/1.1 200 OK\r\nContent-Type: text/plain; charset=idna\r\n\r\na\xff", **{"Content-Length": "\u00b2"}))
+    assert [r["type"] for r in odd] == ["conversion", "metadata"]
     image = _response(b"HTTP/1.1 200 OK\r\nContent-Type: image/png\r\n\r\n\x89PNG")
     rows = [Row(record=r) for r in (image, None, b"", b"WARC/1.0\r\n\r\n", _response(http, **{"WARC-Type": "request"}), image)]
     assert [r.type for r in derive(spark.createDataFrame(rows, "record binary")).collect()] == ["metadata"] * 2
