@@ -72,7 +72,7 @@ def _marks(nodes: list[Node], cut: set[int], region: int | None) -> tuple[list[b
         out.append(out[up] or around or named)
         main.append(main[up] or node.tag in _MAIN)
         # Where the region is known, branches beside it are cut or kept whole.
-        judged = not above or up in above and k not in above and nodes[up].path != region
+        judged = not above or up in above and k not in above and (not region or nodes[up].path != region)
         low.append(not main[-1] and (low[up] or judged and node.path in cut))
     return [a or b for a, b in zip(out, low)], main
 
@@ -93,23 +93,29 @@ def _hash(text: str) -> int:
     return int.from_bytes(blake2b(text.encode(), digest_size=7).digest())
 
 
-def _features(html: str | None) -> list[tuple]:
+_ALL = {"", "html", "body"}  #: elements around everything
+
+
+def _features(html: str | None) -> list[tuple[int, int, int]]:
     """Hashes of the page's article, of each container path (0 for the whole page), and of what is there.
 
-    Rows are either a path's layout with its depth, or one of its text blocks with its characters.
+    What is there is a text block, with its number of characters in the low 16 bits, or (below 0) the
+    path's layout, with its depth in the low 8 bits.
     """
     nodes, blocks = read_page(html or "")
     article = _hash(_article(nodes, blocks, set()) or "\n".join(text for _, text in blocks))
     layout: dict[int, int] = {}
-    depth = [0] * len(nodes)
-    for k, node in enumerate(nodes):
-        depth[k] = depth[node.parent] + 1 if k else 0
-        layout[node.path] = crc32(" ".join(node.shape).encode(), layout.get(node.path, 0))
-    found = {(article, node.path, layout[node.path], depth[k], None) for k, node in enumerate(nodes)}
+    depth: list[int] = []
+    for node in nodes:
+        depth.append(depth[node.parent] + 1 if depth else 0)
+        if node.tag not in _ALL or not node.path:
+            layout[node.path] = crc32(" ".join(node.shape).encode(), layout.get(node.path, 0)) & ~255 | min(depth[-1], 255)
+    found = {(article, path, ~what) for path, what in layout.items()}
     for k, text in blocks:
-        block = _hash(text)
+        block = _hash(text) >> 9 << 16 | min(len(text), 65535)
         while k >= 0:
-            found.add((article, nodes[k].path, block, None, len(text)))
+            if nodes[k].path in layout:
+                found.add((article, nodes[k].path, block))
             k = nodes[k].parent
     return list(found)
 
@@ -118,34 +124,41 @@ def _host() -> F.Column:
     return F.lower(F.coalesce(F.regexp_extract("url", r"^[^:/?#]*:?//(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
 
 
+def _site() -> F.Column:
+    return F.xxhash64(_host())
+
+
 def site_branches(pages: DataFrame) -> DataFrame:
-    """(host, cut, region): the paths of low importance of each host that has any, and the path of its main region."""
-    columns = ["host", "article", "path", "what", "depth", "chars"]
+    """(site, cut, region): the paths of low importance of each host that has any, and the path of its main region. site is the host's hash."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
-            rows = [(host, *found) for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()) for found in _features(html)]
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64() if k else pa.string()) for k, c in enumerate(zip(*rows))], columns)
+            rows = [(site, *found) for site, html in zip(batch.column("site").to_pylist(), batch.column("html").to_pylist()) for found in _features(html)]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*rows)], ["site", "article", "path", "what"])
 
-    seen = pages.where("html is not null").select(_host().alias("host"), "html").where("host <> ''").mapInArrow(scan, "host string, article long, path long, what long, depth long, chars long")
-    # One page speaks for all with its article. Of its copies, the one with the smallest layout does.
-    once = seen.groupBy("host", "path", "article", F.when(F.col("depth").isNull(), F.col("what")).alias("block")).agg(F.min("what").alias("what"), F.min("depth").alias("depth"), F.min("chars").alias("chars"))
-    counts = written(once.groupBy("host", "path", "block", F.when(F.col("block").isNull(), F.col("what")).alias("layout")).agg(F.count("*").alias("n"), F.min("depth").alias("depth"), F.min("chars").alias("chars")), "style-tree")
+    seen = pages.where("html is not null").where(_host() != "").select(_site().alias("site"), "html").mapInArrow(scan, "site long, article long, path long, what long")
+    # One page speaks for all with its article. Of copies with several layouts, one counts.
+    once = seen.groupBy("site", "path", "article", F.greatest("what", F.lit(0)).alias("block")).agg(F.min("what").alias("what"))
+    counts = written(once.groupBy("site", "path", "what").agg(F.count("*").alias("n")), "style-tree")
+    is_block = F.col("what") >= 0
+    counts = counts.select("site", "path", "n", F.when(~is_block, F.bitwise_not("what").bitwiseAND(255)).alias("depth"), F.when(is_block, F.col("what").bitwiseAND(65535)).alias("chars"))
 
     n, chars = F.col("n"), F.col("n") * F.col("chars")
-    paths = counts.groupBy("host", "path").agg(
-        F.sum(F.when(F.col("block").isNull(), n)).alias("pages"), F.sum(F.when(F.col("block").isNull(), n * F.log(n))).alias("same_layout"), F.min("depth").alias("depth"),
+    paths = counts.groupBy("site", "path").agg(
+        F.sum(F.when(F.col("depth").isNotNull(), n)).alias("pages"), F.sum(F.when(F.col("depth").isNotNull(), n * F.log(n))).alias("same_layout"), F.min("depth").alias("depth"),
         F.coalesce(F.sum(chars), F.lit(0)).alias("chars"), F.coalesce(F.sum(chars * F.log(n)), F.lit(0.0)).alias("returning"),
     ).where(F.col("pages") >= MIN_PAGES)
     most = F.log("pages")
     paths = paths.withColumn("own", F.col("chars") - F.col("returning") / most)  # characters, less as they return on more pages
     layout = 1 - F.col("same_layout") / F.col("pages") / most
-    paths = paths.select("host", "path", "depth", "own", ((layout + F.when(F.col("chars") > 0, F.col("own") / F.col("chars")).otherwise(0)) / 2).alias("importance"))
-    whole = paths.where("path = 0").select("host", F.col("own").alias("all"))
-    paths = paths.where("path <> 0").join(whole, "host").withColumn("large", F.col("own") >= MAIN_SHARE * F.col("all"))
-    region = paths.where("large").groupBy("host").agg(F.max_by(F.struct("path", "importance", "own"), F.struct("depth", "own")).alias("region"))
-    low = paths.where("not large").join(region, "host").where((F.col("importance") + 1e-9 < MIN_IMPORTANCE * F.col("region.importance")) & (F.col("own") < MAIN_SHARE * F.col("region.own")))
-    return low.groupBy("host").agg(F.collect_set("path").alias("cut"), F.first("region.path").alias("region"))
+    text = F.when(F.col("chars") > 0, F.col("own") / F.col("chars")).otherwise(0)
+    # The root's layout says nothing.
+    paths = paths.select("site", "path", "depth", "own", F.when(F.col("path") == 0, text).otherwise((layout + text) / 2).alias("importance"))
+    whole = paths.where("path = 0").select("site", F.col("own").alias("all"))
+    paths = paths.join(whole, "site").withColumn("large", F.col("own") >= MAIN_SHARE * F.col("all"))
+    region = paths.where("large").groupBy("site").agg(F.max_by(F.struct("path", "importance", "own"), F.struct("depth", "own")).alias("region"))
+    low = paths.where("not large").join(region, "site").where((F.col("importance") + 1e-9 < MIN_IMPORTANCE * F.col("region.importance")) & (F.col("own") < MAIN_SHARE * F.col("region.own")))
+    return low.groupBy("site").agg(F.collect_set("path").alias("cut"), F.first("region.path").alias("region"))
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
@@ -157,9 +170,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     pages = pages.drop("text")
     branches = written(site_branches(pages), "site-branches")
     small = (branches.agg(F.sum(F.size("cut") + 10)).first()[0] or 0) <= BROADCAST_PATHS
-    branches = branches.withColumnsRenamed({"host": "_host", "cut": "_cut", "region": "_region"})
-    known = pages.withColumn("_of_host", _host())
-    known = known.join(F.broadcast(branches) if small else branches, known["_of_host"] == branches["_host"], "left").drop("_of_host", "_host")
+    branches = branches.withColumnsRenamed({"site": "_site", "cut": "_cut", "region": "_region"})
+    known = pages.withColumn("_of_site", _site())
+    known = known.join(F.broadcast(branches) if small else branches, known["_of_site"] == branches["_site"], "left").drop("_of_site", "_site")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "html"):
