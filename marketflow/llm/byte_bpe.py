@@ -164,7 +164,7 @@ def encode(docs: DataFrame, ranks: str, pattern: str = PATTERN) -> DataFrame:
     docs = docs.drop("token_ids")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", BATCH_BYTES):
+        for batch in slices(batches, "text", BATCH_BYTES // 4):  # tables need more room than the texts
             ids, sizes = encode_texts(batch.column("text"), lambda matches: _encode_matches(matches, shared.value), pattern)
             lists = pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32), ids.view(np.int32))
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "token_ids"])

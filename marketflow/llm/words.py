@@ -7,6 +7,7 @@ the cost is a few nanoseconds a byte and memory is bounded by the slice worked o
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -63,6 +64,14 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYT
             to = max(at + 1, int(np.searchsorted(ends, before + size, "right")))
             yield batch.slice(at, to - at)
             at = to
+    _give_back()
+
+
+def _give_back() -> None:
+    """Hand freed memory back to the system, as Python workers live on between stages."""
+    pa.default_memory_pool().release_unused()
+    if trim := getattr(ctypes.CDLL(None), "malloc_trim", None):
+        trim(0)
 
 
 def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
