@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketflow.operators.normalize import (
@@ -70,6 +70,16 @@ class Feed:
     def records(self, tables, mark, batch_ts) -> Built:
         return self.build(tables, mark, batch_ts)
 
+    def each(self, tables) -> Built:
+        """Records of many batches, each of them a run of its own.
+
+        Files are stamped from the time they were modified.  Other records without a time
+        of their own have a null timestamp, for the clock of their run.
+        """
+        if self.gate == FILE_GATE:
+            return self.build(tables, None, F.col("modified_at"))
+        return self.build(tables, None, F.lit(None).cast("timestamp"))
+
 
 def _landed(df: DataFrame) -> DataFrame:
     if "response_id" not in df.columns:  # only tickers are responses of their own
@@ -77,11 +87,18 @@ def _landed(df: DataFrame) -> DataFrame:
     return df.select(*LANDED_COLUMNS)
 
 
+def _spread(rows: DataFrame, batch_ts, *keys: str) -> DataFrame:
+    """Deal out the rows of many batches over all tasks: few bytes of JSON are much work to normalize."""
+    if not isinstance(batch_ts, Column):
+        return rows
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def market_records(tables, mark, batch_ts, pages: int = 3, source: str = "coingecko",
                    fields: FieldMap = MARKET_FIELDS) -> Built:
     """Quotes of the first ``pages`` pages of every poll, stopping at an empty page."""
     top = MP.top_market_pages(tables.table("gecko_pages"), pages)
-    items = MP.market_items(top)
+    items = MP.market_items(_spread(top, batch_ts, "poll", "page"))
     norm = normalize_json(items, "item", fields, batch_ts)
     tagged = tag(norm, source, "poll", "page", "pos", (F.col("poll"), F.col("page"), F.col("pos")))
     return Built(
@@ -100,7 +117,7 @@ def ticker_records(tables, mark, batch_ts, n: int = 100, source: str = "coinpapr
                    fields: FieldMap = TICKER_FIELDS) -> Built:
     """Tickers of the first ``n`` catalog entries of every poll, in (poll, position, response) order."""
     pairs = paired_tickers(tables.table("paprika_catalog"), tables.table("paprika_tickers"), n)
-    norm = normalize_json(pairs, "body", fields, batch_ts)
+    norm = normalize_json(_spread(pairs, batch_ts, "poll", "coin_ref"), "body", fields, batch_ts)
     tagged = tag(
         norm, source, "poll", None, "pos", (F.col("poll"), F.col("pos"), F.col("response_id"))
     )
@@ -110,7 +127,10 @@ def ticker_records(tables, mark, batch_ts, n: int = 100, source: str = "coinpapr
 
 
 def csv_records(tables, mark, batch_ts, source: str = "csv") -> Built:
-    """Rows of the file versions modified after the mark, in (modified_at, file_id, row) order."""
+    """Rows of the file versions modified after the mark, in (modified_at, file_id, row) order.
+
+    With a column as ``batch_ts`` each file is a run of its own.
+    """
     files = CSV.scan_modified_files(tables.table("csv_drops"), mark)
     count = files.count()
     tokens = CSV.csv_tokens(files)
@@ -118,7 +138,10 @@ def csv_records(tables, mark, batch_ts, source: str = "csv") -> Built:
         "file_id", "row", "modified_at", "header", "fields",
         *[CSV.column(c).alias(c) for c in CSV.CSV_COLUMNS],
     )
-    norm = normalize_text(rows, batch_ts)
+    if isinstance(batch_ts, Column):
+        norm = normalize_text(rows.withColumn("_run", F.col("file_id")), batch_ts, run="_run")
+    else:
+        norm = normalize_text(rows, batch_ts)
     tagged = tag(
         norm, source, "file_id", None, "row",
         (F.unix_micros("modified_at"), F.col("file_id"), F.col("row")),

@@ -3,9 +3,9 @@
 A micro-batch tells which of the feed's natural batches have new rows: polls of
 the market pages, polls of the coin catalog and its tickers, or CSV file
 versions.  Each of these batches is then read whole from the landed tables and
-given to the shared ingest job, in increasing order, with the batch's own clock
-(its greatest ``fetched_at``, or the file's ``modified_at``).  Only batch keys
-reach the driver, one after the other.
+run in increasing order with its own clock (its greatest ``fetched_at``, or the
+file's ``modified_at``).  New batches that arrive together are ingested in one
+pass (see ``together``), so catching up takes no more jobs than a single run.
 
 A batch may land in several parts.  When more of its rows arrive after it was
 run, it gets another run: the new records are held against the mark that earlier
@@ -26,7 +26,9 @@ fixed for a batch and must be movable back for replays.
 
 from __future__ import annotations
 
+import logging
 import os
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -35,12 +37,19 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marketflow import schemas
+from marketflow.functions import ids
 from marketflow.functions.times import utc_from_micros
 from marketflow.operators import checkpoints as CP
 from marketflow.operators import runs as R
 from marketflow.plans import feeds as FD
 from marketflow.plans import ingest as IG
+from marketflow.sources.pieces import Folders
 from marketflow.sources.tables import Landing, Warehouse, scratch_dir
+from marketflow.streaming import together as TG
+
+_LOG = logging.getLogger(__name__)
+# Notes in a micro-batch's folder that its batches failed together.
+APART = "one_by_one"
 
 
 class BatchFailed(RuntimeError):
@@ -83,26 +92,35 @@ STREAM_FEEDS = {
 }
 
 
-def _batches(micro: DataFrame, sf: StreamFeed, landing: Landing) -> Iterator[tuple]:
-    """(key, clock in epoch microseconds, landed rows) of every batch that a micro-batch adds to, in order.
+def _span(micro: DataFrame, sf: StreamFeed) -> tuple:
+    """The least and greatest batch key of a micro-batch."""
+    return tuple(micro.agg(F.min(sf.batch_key), F.max(sf.batch_key)).first())
+
+
+def _found(micro: DataFrame, sf: StreamFeed, landing: Landing, span: tuple) -> DataFrame:
+    """Key, clock in epoch microseconds, landed rows and order of every batch that a micro-batch adds to.
 
     Clock and rows are those of the whole batch as it has landed by now, not of
     the part that happens to arrive in this micro-batch.
     """
     keys = micro.select(sf.batch_key).distinct()
-    span = keys.agg(F.min(sf.batch_key), F.max(sf.batch_key)).first()
-    if span[0] is None:
-        return
     order = [f"_o{i}" for i in range(len(sf.order))]
     rows = [
         landing.table(name).where(F.col(sf.batch_key).between(*span))  # reaches the Parquet scan
         .select(sf.batch_key, F.col(sf.clock).alias("_clock"), *[F.col(c).alias(o) for c, o in zip(sf.order, order)])
         for name in sf.tables
     ]
-    found = reduce(DataFrame.unionByName, rows).join(keys, sf.batch_key, "left_semi").groupBy(sf.batch_key).agg(
-        F.unix_micros(F.max("_clock")).alias("us"), F.count("*").alias("n"), *[F.min(c).alias(c) for c in order]
+    return reduce(DataFrame.unionByName, rows).join(keys, sf.batch_key, "left_semi").groupBy(sf.batch_key).agg(
+        F.unix_micros(F.max("_clock")).alias("us"), F.count("*").alias("n"), F.struct(*[F.min(c).alias(c) for c in order]).alias("place")
     )
-    for row in found.orderBy(*order).toLocalIterator():
+
+
+def _batches(micro: DataFrame, sf: StreamFeed, landing: Landing) -> Iterator[tuple]:
+    """(key, clock in epoch microseconds, landed rows) of every batch that a micro-batch adds to, in order."""
+    span = _span(micro, sf)
+    if span[0] is None:
+        return
+    for row in _found(micro, sf, landing, span).orderBy("place").toLocalIterator():
         yield row[0], row["us"], row["n"]
 
 
@@ -139,11 +157,67 @@ def sweep_open_runs(wh: Warehouse, source: str, now) -> None:
         wh.append("run_events", events)
 
 
-def process_micro_batch(wh: Warehouse, landing: Landing, sf: StreamFeed, micro: DataFrame,
-                        hook: Callable[[str], None] = IG._no_hook,
-                        clock: Callable = IG.utc_now) -> list[IG.RunResult]:
-    """Run the feed's ingest job on every batch of one micro-batch, in order."""
-    results = []
+def process_micro_batch(wh: Warehouse, landing: Landing, sf: StreamFeed, micro: DataFrame, staging: str,
+                        hook: Callable[[str], None] = IG._no_hook, clock: Callable = IG.utc_now) -> None:
+    """Ingest every batch of one micro-batch, in order.
+
+    Several batches that are all new are taken together.  If that fails they are run one by one,
+    so that only the batch at fault fails.  ``staging`` is a folder of this micro-batch alone.
+    """
+    folders, own = Folders(wh.spark), False
+    together = APART not in folders.names(staging)
+    if together and not TG.is_staged(wh, staging):
+        own = together = _stage_together(wh, landing, sf, micro, staging)
+    if together:
+        try:
+            if not TG.has_finished(wh, staging):
+                TG.write_data(wh, sf.feed, staging, hook)
+        except IG.Crash:
+            raise
+        except Exception:
+            _LOG.exception("%s: batches failed together and are run one by one", sf.feed.source)
+            folders.write_text(f"{staging}/{APART}", "")
+        else:
+            TG.close_runs(wh, sf.feed, staging, clock, hook)
+            if own:
+                folders.remove(staging)
+            return
+    _one_by_one(wh, landing, sf, micro, hook, clock)
+
+
+def _stage_together(wh: Warehouse, landing: Landing, sf: StreamFeed, micro: DataFrame, staging: str) -> bool:
+    """Stage the micro-batch's batches for one pass; False if they have to be run one by one."""
+    span = _span(micro, sf)
+    if span[0] is None or span[0] == span[1]:
+        return False
+    spark, source = wh.spark, sf.feed.source
+    run_id = ids.long_id(F.lit("run"), F.lit(source), F.lit(0), F.concat_ws("#", sf.batch_key, "n"))  # as _run_id
+    folder = f"{staging}/{uuid.uuid4().hex}"
+    _found(micro, sf, landing, span).select(
+        F.lit(source).alias("source"), F.col(sf.batch_key).alias("batch_id"), run_id.alias("run_id"),
+        F.timestamp_micros("us").alias("started_at"), "place",
+    ).coalesce(1).write.parquet(folder)
+    batches = spark.read.parquet(folder)
+    events = wh.appended("run_events", schemas.RUN_EVENTS)
+    if events is not None:  # a batch that has run already is finished, or has grown since
+        done = events.where((F.col("source_name") == source) & (F.col("status") == R.SUCCESS))
+        if not done.join(batches, "batch_id", "left_semi").isEmpty():
+            return False
+
+    def landed(some: DataFrame) -> FD.FrameTables:
+        keys = some.select(F.col("batch_id").alias(sf.batch_key))
+        tables = {name: landing.table(name).where(F.col(sf.batch_key).between(*span)) for name in sf.tables}
+        return FD.FrameTables({name: table.join(keys, sf.batch_key, "left_semi") for name, table in tables.items()})
+
+    try:
+        TG.stage(wh, sf.feed, batches, landed, staging)
+    except Exception:
+        _LOG.exception("%s: batches could not be read together and are run one by one", source)
+        return False
+    return True
+
+
+def _one_by_one(wh: Warehouse, landing: Landing, sf: StreamFeed, micro: DataFrame, hook, clock) -> None:
     for key, us, rows in _batches(micro, sf, landing):
         source = sf.feed.source
         run_id = _run_id(source, key, rows)
@@ -151,10 +225,8 @@ def process_micro_batch(wh: Warehouse, landing: Landing, sf: StreamFeed, micro:
             wh, FD.FrameTables(sf.landed(landing, key)), sf.feed, utc_from_micros(us), run_id=run_id, clock=clock,
             batch_id=key, earlier=_earlier(wh, source, key, run_id), hook=hook,
         )
-        results.append(result)
         if result.status != R.SUCCESS:
             raise BatchFailed(f"{sf.feed.source} batch {key}: {result.error}")
-    return results
 
 
 def start_stream(spark: SparkSession, wh: Warehouse, folder: str, source: str, *,
@@ -167,18 +239,16 @@ def start_stream(spark: SparkSession, wh: Warehouse, folder: str, source: str, *
     failed first, since no run of this feed can still be live.
     """
     sf = STREAM_FEEDS[source]
-    landing = Landing(spark, folder)
+    landing, progress = Landing(spark, folder), wh.path(f"_streams/{source}")
     sweep_open_runs(wh, sf.feed.source, clock())
     # The stream only says which batches have new rows; the rows are read from the landed tables.
     arrivals = [_stream_source(spark, folder, name).select(sf.batch_key) for name in sf.tables]
     stream = reduce(DataFrame.unionByName, arrivals)
 
     def each(micro: DataFrame, epoch_id: int) -> None:
-        process_micro_batch(wh, landing, sf, micro, hook=hook, clock=clock)
+        process_micro_batch(wh, landing, sf, micro, f"{progress}/staged/{epoch_id}", hook=hook, clock=clock)
 
-    writer = stream.writeStream.foreachBatch(each).option(
-        "checkpointLocation", wh.path(f"_streams/{source}")
-    )
+    writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", progress)
     if max_files:
         writer = writer.option("maxFilesPerTrigger", max_files)
     writer = writer.trigger(availableNow=True) if once else writer.trigger(processingTime=interval)
