@@ -101,7 +101,10 @@ def batch_report(wh: Warehouse) -> DataFrame:
     Counts are summed over the runs of a batch that landed in parts.  mark is the source's high-water
     mark after the batch, from what it and the batches before it have set.
     """
-    events = wh.appended("run_events", schemas.RUN_EVENTS).where("batch_id is not null and event = 'finish'")
+    events = wh.appended("run_events", schemas.RUN_EVENTS)
+    if events is None:  # no run has begun yet
+        events = wh.spark.createDataFrame([], schemas.RUN_EVENTS)
+    events = events.where("batch_id is not null and event = 'finish'")
     done = events.where(F.col("status") == R.SUCCESS).dropDuplicates(["run_id"])
     facts = wh.facts("market_data").where("run_id is not null").groupBy("run_id").agg(F.count("*").alias("appended"))
     batches = done.join(facts, "run_id", "left").groupBy(F.col("source_name").alias("source"), "batch_id").agg(
