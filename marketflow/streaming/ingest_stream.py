@@ -170,7 +170,8 @@ def process_micro_batch(wh: Warehouse, landing: Landing, sf: StreamFeed, micro:
         own = together = _stage_together(wh, landing, sf, micro, staging)
     if together:
         try:
-            if not TG.has_finished(wh, staging):
+            finished = TG.has_finished(wh, staging)
+            if not finished:
                 TG.write_data(wh, sf.feed, staging, hook)
         except IG.Crash:
             raise
@@ -178,7 +179,7 @@ def process_micro_batch(wh: Warehouse, landing: Landing, sf: StreamFeed, micro:
             _LOG.exception("%s: batches failed together and are run one by one", sf.feed.source)
             folders.write_text(f"{staging}/{APART}", "")
         else:
-            TG.close_runs(wh, sf.feed, staging, clock, hook)
+            TG.close_runs(wh, sf.feed, staging, finished, clock, hook)
             if own:
                 folders.remove(staging)
             return

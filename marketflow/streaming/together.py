@@ -8,7 +8,8 @@ checkpoint row.  What a run hands to the next one follows from the batches' orde
 * a coin keeps its last name, and the clock of the last run that changed it.
 
 So every table gets one write for all batches, in the order in which a single run writes.  All that
-is to be written is staged first.  A redo goes on from there, and every write is safe to repeat.
+is to be written is staged first, and each table is noted there once it is written.  A redo goes on
+with the first table that is not noted; as a stop may come before the note, every write is safe to repeat.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ from marketflow.sources.tables import Warehouse
 
 MEASURES = ("price_usd", "market_cap_usd", "volume_24h_usd", "price_change_24h")
 NOTE = "complete.json"
+WRITTEN = "written"
 
 
 def _with_marks(batches: DataFrame, start) -> DataFrame:
@@ -92,36 +94,50 @@ def is_staged(wh: Warehouse, staging: str) -> bool:
 
 
 def write_data(wh: Warehouse, feed: Feed, staging: str, hook: Callable[[str], None]) -> None:
-    """Write all that the staged batches' runs write, up to their finish."""
-    spark, note = wh.spark, json.loads(Folders(wh.spark).read_text(f"{staging}/{NOTE}"))
+    """Write all that the staged batches' runs write, up to their finish; a redo leaves out the tables noted as written."""
+    spark, folders = wh.spark, Folders(wh.spark)
+    note = json.loads(folders.read_text(f"{staging}/{NOTE}"))
+    written = f"{note['folder']}/{WRITTEN}"
+    before = folders.names(written)
     batches = spark.read.parquet(f"{note['folder']}/batches")
     wh.append("run_events", R.start_events(batches))
     hook("run_start")
 
+    def write(table: str, rows: Callable[[], DataFrame], arranged: bool = False) -> None:
+        if table not in before:
+            wh.append(table, rows(), arranged)
+            hook(table)
+            folders.write_text(f"{written}/{table}", "")
+
     rows = _gated(spark.read.parquet(f"{note['folder']}/records"), batches)
+    write("raw_records", lambda: _new_raw_rows(wh, feed, rows, batches), arranged=True)
+    write("coins", lambda: M.coin_changes_in_turn(wh.coins(), M.accepted(rows)))
+    facts = spark.read.parquet(f"{note['folder']}/facts")
+    span = None if note["span"][0] is None else ([feed.source], *map(utc_from_micros, note["span"]))
+    write("market_data", lambda: _new_facts(wh, "market_data", facts, span))
+    write("prices", lambda: _new_facts(wh, "prices", facts, span))
+
+
+def _new_raw_rows(wh: Warehouse, feed: Feed, rows: DataFrame, batches: DataFrame) -> DataFrame:
+    """The raw rows of the runs that have none yet."""
     first, last = map(utc_from_micros, batches.agg(F.unix_micros(F.min("started_at")), F.unix_micros(F.max("started_at"))).first())
     landed = wh.appended("raw_records", schemas.RAW_RECORDS, ([feed.source], first, last))
     fresh = rows if landed is None else rows.join(landed.select("run_id").distinct(), "run_id", "left_anti")
-    wh.append("raw_records", IG._raw_rows(fresh, F.col("started_at"), F.col("run_id")), arranged=True)
-    hook("raw_records")
+    return IG._raw_rows(fresh, F.col("started_at"), F.col("run_id"))
 
-    wh.append("coins", M.coin_changes_in_turn(wh.coins(), M.accepted(rows)))
-    hook("coins")
 
-    facts = spark.read.parquet(f"{note['folder']}/facts")
-    span = None if note["span"][0] is None else ([feed.source], *map(utc_from_micros, note["span"]))
-    for table in ("market_data", "prices"):
-        new = facts if span is None else M.anti_join_existing(facts, M.stored_keys_near(wh.facts(table, span=span), facts, span))
-        id_col, *columns = schemas.STORED[table].names
-        wh.append(table, new.select(ids.fact_row_id(table).alias(id_col), *columns, "run_id"))
-        hook(table)
+def _new_facts(wh: Warehouse, table: str, facts: DataFrame, span: tuple | None) -> DataFrame:
+    """The facts whose key the table does not hold yet."""
+    new = facts if span is None else M.anti_join_existing(facts, M.stored_keys_near(wh.facts(table, span=span), facts, span))
+    id_col, *columns = schemas.STORED[table].names
+    return new.select(ids.fact_row_id(table).alias(id_col), *columns, "run_id")
 
 
-def close_runs(wh: Warehouse, feed: Feed, staging: str, clock: Callable, hook: Callable[[str], None]) -> None:
-    """Finish the staged batches' runs and store their marks, as far as that is not done."""
+def close_runs(wh: Warehouse, feed: Feed, staging: str, finished: bool, clock: Callable, hook: Callable[[str], None]) -> None:
+    """Finish the staged batches' runs, unless they are ``finished``, and store their marks if that is not done."""
     note = json.loads(Folders(wh.spark).read_text(f"{staging}/{NOTE}"))
     batches = wh.spark.read.parquet(f"{note['folder']}/batches")
-    if not has_finished(wh, staging):
+    if not finished:
         wh.append("run_events", R.finish_events(batches, clock()))
         hook("run_finish")
     checkpoints = wh.table("etl_checkpoints")

@@ -93,6 +93,21 @@ def test_a_pass_stopped_after_every_write_leaves_the_same(spark, made, one_by_on
     assert _left(store) == one_by_one[source]
 
 
+def test_a_redo_goes_on_with_the_table_written_last(spark, made, one_by_one, tmp_path):
+    store, writes = _store(spark, tmp_path), []
+
+    def hook(step):
+        writes.append(step)
+        if writes == list(WRITES[:4]):
+            raise IG.Crash(step)
+
+    with pytest.raises(Exception, match="Crash"):
+        S.start_stream(spark, store, made, "coingecko", hook=hook).awaitTermination()
+    S.start_stream(spark, store, made, "coingecko", hook=hook).awaitTermination()
+    assert writes[4:] == ["run_start", *WRITES[3:]]
+    assert _left(store) == one_by_one["coingecko"]
+
+
 def test_only_the_batch_at_fault_fails(spark, made, one_by_one, tmp_path):
     store, writes = _store(spark, tmp_path), []
 
